@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.stats import histogram, quantiles
 from eventlens.operators.gaps import with_gaps
 from eventlens.schema import EVENT_COLUMNS
+from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, FLAT_EVENTS_SQL, with_sql
 
 
 def missing_profile(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
@@ -197,3 +198,160 @@ def long_gaps_over_percentile(gaps: DataFrame, p: float = 0.99) -> DataFrame:
 
 def gap_histogram(gaps: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(gaps, "time_diff_hours", bins)
+
+
+# SQL twins (DuckDB) of the audit reports, for tests.
+MISSING_PROFILE_SQL = with_sql(FLAT_EVENTS_SQL) + """
+SELECT 'id' AS column, count(*) FILTER (WHERE id IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE id IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'time' AS column, count(*) FILTER (WHERE time IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE time IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'place' AS column, count(*) FILTER (WHERE place IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE place IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'magnitude' AS column, count(*) FILTER (WHERE magnitude IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE magnitude IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'mag_type' AS column, count(*) FILTER (WHERE mag_type IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE mag_type IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'felt' AS column, count(*) FILTER (WHERE felt IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE felt IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'tsunami' AS column, count(*) FILTER (WHERE tsunami IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE tsunami IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'sig' AS column, count(*) FILTER (WHERE sig IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE sig IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'status' AS column, count(*) FILTER (WHERE status IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE status IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'latitude' AS column, count(*) FILTER (WHERE latitude IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE latitude IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'longitude' AS column, count(*) FILTER (WHERE longitude IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE longitude IS NULL) / count(*) AS missing_pct FROM flat
+UNION ALL SELECT 'depth' AS column, count(*) FILTER (WHERE depth IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE depth IS NULL) / count(*) AS missing_pct FROM flat
+"""
+
+DUPLICATE_PROFILE_SQL = with_sql(FLAT_EVENTS_SQL) + """
+SELECT 'whole_row' AS check, count(*) - (SELECT count(*) FROM (SELECT DISTINCT id, time, place, magnitude, mag_type, felt, tsunami, sig, status, latitude, longitude, depth FROM flat)) AS duplicates FROM flat
+UNION ALL SELECT 'id', count(*) - (SELECT count(*) FROM (SELECT DISTINCT id FROM flat)) FROM flat
+UNION ALL SELECT 'time', count(*) - (SELECT count(*) FROM (SELECT DISTINCT time FROM flat)) FROM flat
+"""
+
+OBSERVED_PERIOD_SQL = with_sql(FLAT_EVENTS_SQL) + """
+SELECT min(time) AS first_time, max(time) AS last_time FROM flat
+"""
+
+RULE_VIOLATIONS_SQL = with_sql(FLAT_EVENTS_SQL) + """
+SELECT 'magnitude_negative' AS rule, count(*) FILTER (WHERE magnitude < 0) AS violations FROM flat
+UNION ALL SELECT 'depth_negative', count(*) FILTER (WHERE depth < 0) FROM flat
+UNION ALL SELECT 'latitude_out_of_range', count(*) FILTER (WHERE latitude < -90 OR latitude > 90) FROM flat
+UNION ALL SELECT 'longitude_out_of_range', count(*) FILTER (WHERE longitude < -180 OR longitude > 180) FROM flat
+UNION ALL SELECT 'time_invalid', count(*) FILTER (WHERE time IS NULL) FROM flat
+"""
+
+RULE_VIOLATIONS_DASHBOARD_SQL = with_sql(DASHBOARD_EVENTS_SQL) + """
+SELECT 'magnitude_negative' AS rule, count(*) FILTER (WHERE magnitude < 0) AS violations FROM dash
+UNION ALL SELECT 'depth_negative', count(*) FILTER (WHERE depth < 0) FROM dash
+"""
+
+
+def _outlier_sql(source_cte: str, source: str, variables: Sequence[str]) -> str:
+    long = "\nUNION ALL ".join(
+        f"SELECT '{v}' AS variable, CAST({v} AS DOUBLE) AS value FROM {source} WHERE {v} IS NOT NULL"
+        for v in variables
+    )
+    return with_sql(source_cte, f"long AS ({long})") + """
+, q AS (
+  SELECT variable, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM long GROUP BY variable)
+SELECT q.variable, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_limit, q3 + 1.5 * (q3 - q1) AS upper_limit,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN long USING (variable)
+GROUP BY q.variable, q1, q3
+"""
+
+
+OUTLIER_AUDIT_SQL = _outlier_sql(FLAT_EVENTS_SQL, "flat", ["magnitude", "depth", "felt", "sig", "latitude", "longitude"])
+OUTLIER_AUDIT_DASHBOARD_SQL = _outlier_sql(DASHBOARD_EVENTS_SQL, "dash", ["magnitude", "depth"])
+
+# Gaps over all events: time order, nulls last, ties by ingestion order.
+EVENT_GAPS_CTE = """
+gaps AS (
+  SELECT *, CASE WHEN time IS NULL THEN NULL ELSE
+           (epoch_us(time) - epoch_us(lag(time) OVER (ORDER BY time ASC NULLS LAST, fetched_at, fetch_id, pos))) / 3.6e9
+         END AS time_diff_hours
+  FROM flat)"""
+
+EVENT_GAPS_SQL = with_sql(FLAT_EVENTS_SQL, EVENT_GAPS_CTE) + """
+SELECT id, time, magnitude, place, fetch_id, pos, time_diff_hours FROM gaps
+"""
+
+EVENT_GAPS_BY_REGION_SQL = with_sql(DASHBOARD_EVENTS_SQL) + """
+SELECT region, id, time, fetch_id, pos,
+       CASE WHEN time IS NULL THEN NULL ELSE
+         (epoch_us(time) - epoch_us(lag(time) OVER (PARTITION BY region ORDER BY time ASC NULLS LAST, fetched_at, fetch_id, pos))) / 3.6e9
+       END AS time_diff_hours
+FROM dash
+"""
+
+GAP_STATISTICS_SQL = with_sql(FLAT_EVENTS_SQL, EVENT_GAPS_CTE) + """
+, g AS (SELECT time_diff_hours AS v FROM gaps WHERE time_diff_hours IS NOT NULL)
+SELECT 'count' AS statistic, CAST(count(v) AS DOUBLE) AS value FROM g
+UNION ALL SELECT 'mean', avg(v) FROM g
+UNION ALL SELECT 'std', stddev_samp(v) FROM g
+UNION ALL SELECT 'min', min(v) FROM g
+UNION ALL SELECT '25%', quantile_cont(v, 0.25) FROM g
+UNION ALL SELECT '50%', quantile_cont(v, 0.5) FROM g
+UNION ALL SELECT '75%', quantile_cont(v, 0.75) FROM g
+UNION ALL SELECT 'max', max(v) FROM g
+"""
+
+LONG_GAPS_P99_SQL = with_sql(FLAT_EVENTS_SQL, EVENT_GAPS_CTE) + """
+SELECT time, time_diff_hours, magnitude, place FROM gaps
+WHERE time_diff_hours > (SELECT quantile_cont(time_diff_hours, 0.99) FROM gaps WHERE time_diff_hours IS NOT NULL)
+"""
+
+LONG_GAPS_24H_SQL = with_sql(DASHBOARD_EVENTS_SQL) + """
+, g AS (
+  SELECT *, CASE WHEN time IS NULL THEN NULL ELSE
+           (epoch_us(time) - epoch_us(lag(time) OVER (ORDER BY time ASC NULLS LAST, fetched_at, fetch_id, pos))) / 3.6e9
+         END AS time_diff_hours
+  FROM dash)
+SELECT id, place, magnitude, depth, latitude, longitude, time, tsunami, region, time_diff_hours
+FROM g WHERE time_diff_hours > 24
+"""
+
+
+def histogram_sql(values_sql: str, bins: int) -> str:
+    """Brute-force twin of ``histogram``: every value is tested against the
+    edges of every bin.  ``values_sql`` is a query with one column ``v``."""
+    return f"""
+WITH vals AS ({values_sql}),
+r AS (
+  SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM vals WHERE v IS NOT NULL HAVING count(v) > 0),
+b AS (
+  SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / {bins}) AS lower, lo + i * ((hi - lo) / {bins}) AS upper, hi
+  FROM r, range(1, {bins} + 1) t(i))
+SELECT bin, lower, upper, count(v) AS count
+FROM b LEFT JOIN vals ON vals.v >= b.lower AND (vals.v < b.upper OR (b.bin = {bins} AND vals.v <= b.hi))
+GROUP BY bin, lower, upper
+"""
+
+
+GAP_HISTOGRAM_SQL = histogram_sql(
+    with_sql(FLAT_EVENTS_SQL, EVENT_GAPS_CTE) + "SELECT time_diff_hours AS v FROM gaps WHERE time_diff_hours IS NOT NULL", 50
+)
+
+
+def _box_sql(variables: Sequence[str]) -> str:
+    long = "\nUNION ALL ".join(
+        f"SELECT '{v}' AS variable, CAST({v} AS DOUBLE) AS value FROM treated WHERE {v} IS NOT NULL" for v in variables
+    )
+    return with_sql(
+        DASHBOARD_EVENTS_SQL,
+        """
+treated AS (
+  SELECT * FROM dash WHERE magnitude IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND depth IS NOT NULL
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND magnitude >= 0 AND depth >= 0)""",
+        f"long AS ({long})",
+    ) + """
+, q AS (
+  SELECT variable, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+  FROM long GROUP BY variable)
+SELECT q.variable, q1, median, q3,
+       min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1)) AS lower_whisker,
+       max(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS fliers
+FROM q JOIN long USING (variable)
+GROUP BY q.variable, q1, median, q3
+"""
+
+
+BOX_STATISTICS_SQL = _box_sql(["magnitude", "depth", "latitude", "longitude", "tsunami"])

@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.series import daily_filled, daily_spine
+from eventlens.operators.series import _DASHBOARD_SERIES, _SERIES, daily_filled, daily_spine
 
 FULL_DESCRIBE = ["quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "total_felt", "avg_sig"]
 DASHBOARD_DESCRIBE = ["quake_count", "avg_magnitude", "max_magnitude", "avg_depth"]
@@ -193,3 +193,164 @@ def region_anomalies(rollup_by_region: DataFrame, threshold: float = 3.0) -> Dat
         .where(F.abs("z") > threshold)
         .select("region", "date", "quake_count", "z")
     )
+
+
+# SQL twins (DuckDB) of the exploration reports, for tests.
+DESCRIBE_FULL_SQL = _SERIES + """
+SELECT 'quake_count' AS variable, avg(quake_count) AS mean, quantile_cont(quake_count, 0.5) AS median, stddev_samp(quake_count) AS std, CAST(min(quake_count) AS DOUBLE) AS min, CAST(max(quake_count) AS DOUBLE) AS max, max(quake_count) - min(quake_count) AS amplitude FROM series
+UNION ALL SELECT 'avg_magnitude' AS variable, avg(avg_magnitude) AS mean, quantile_cont(avg_magnitude, 0.5) AS median, stddev_samp(avg_magnitude) AS std, CAST(min(avg_magnitude) AS DOUBLE) AS min, CAST(max(avg_magnitude) AS DOUBLE) AS max, max(avg_magnitude) - min(avg_magnitude) AS amplitude FROM series
+UNION ALL SELECT 'max_magnitude' AS variable, avg(max_magnitude) AS mean, quantile_cont(max_magnitude, 0.5) AS median, stddev_samp(max_magnitude) AS std, CAST(min(max_magnitude) AS DOUBLE) AS min, CAST(max(max_magnitude) AS DOUBLE) AS max, max(max_magnitude) - min(max_magnitude) AS amplitude FROM series
+UNION ALL SELECT 'avg_depth' AS variable, avg(avg_depth) AS mean, quantile_cont(avg_depth, 0.5) AS median, stddev_samp(avg_depth) AS std, CAST(min(avg_depth) AS DOUBLE) AS min, CAST(max(avg_depth) AS DOUBLE) AS max, max(avg_depth) - min(avg_depth) AS amplitude FROM series
+UNION ALL SELECT 'total_felt' AS variable, avg(total_felt) AS mean, quantile_cont(total_felt, 0.5) AS median, stddev_samp(total_felt) AS std, CAST(min(total_felt) AS DOUBLE) AS min, CAST(max(total_felt) AS DOUBLE) AS max, max(total_felt) - min(total_felt) AS amplitude FROM series
+UNION ALL SELECT 'avg_sig' AS variable, avg(avg_sig) AS mean, quantile_cont(avg_sig, 0.5) AS median, stddev_samp(avg_sig) AS std, CAST(min(avg_sig) AS DOUBLE) AS min, CAST(max(avg_sig) AS DOUBLE) AS max, max(avg_sig) - min(avg_sig) AS amplitude FROM series
+"""
+DESCRIBE_DASHBOARD_SQL = _DASHBOARD_SERIES + """
+SELECT 'quake_count' AS variable, avg(quake_count) AS mean, quantile_cont(quake_count, 0.5) AS median, stddev_samp(quake_count) AS std, CAST(min(quake_count) AS DOUBLE) AS min, CAST(max(quake_count) AS DOUBLE) AS max FROM dseries
+UNION ALL SELECT 'avg_magnitude' AS variable, avg(avg_magnitude) AS mean, quantile_cont(avg_magnitude, 0.5) AS median, stddev_samp(avg_magnitude) AS std, CAST(min(avg_magnitude) AS DOUBLE) AS min, CAST(max(avg_magnitude) AS DOUBLE) AS max FROM dseries
+UNION ALL SELECT 'max_magnitude' AS variable, avg(max_magnitude) AS mean, quantile_cont(max_magnitude, 0.5) AS median, stddev_samp(max_magnitude) AS std, CAST(min(max_magnitude) AS DOUBLE) AS min, CAST(max(max_magnitude) AS DOUBLE) AS max FROM dseries
+UNION ALL SELECT 'avg_depth' AS variable, avg(avg_depth) AS mean, quantile_cont(avg_depth, 0.5) AS median, stddev_samp(avg_depth) AS std, CAST(min(avg_depth) AS DOUBLE) AS min, CAST(max(avg_depth) AS DOUBLE) AS max FROM dseries
+"""
+CORRELATION_FULL_SQL = _SERIES + """
+SELECT 'quake_count' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) THEN 1.0 END AS corr FROM series
+UNION ALL SELECT 'quake_count' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(quake_count, avg_magnitude) END AS corr FROM series
+UNION ALL SELECT 'quake_count' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(quake_count, max_magnitude) END AS corr FROM series
+UNION ALL SELECT 'quake_count' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(quake_count, avg_depth) END AS corr FROM series
+UNION ALL SELECT 'quake_count' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND tsunami_count IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE quake_count IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE quake_count IS NOT NULL AND tsunami_count IS NOT NULL) THEN corr(quake_count, tsunami_count) END AS corr FROM series
+UNION ALL SELECT 'quake_count' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND total_felt IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE quake_count IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE quake_count IS NOT NULL AND total_felt IS NOT NULL) THEN corr(quake_count, total_felt) END AS corr FROM series
+UNION ALL SELECT 'quake_count' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_sig IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE quake_count IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE quake_count IS NOT NULL AND avg_sig IS NOT NULL) THEN corr(quake_count, avg_sig) END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) THEN corr(avg_magnitude, quake_count) END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) THEN 1.0 END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(avg_magnitude, max_magnitude) END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(avg_magnitude, avg_depth) END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE avg_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE avg_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) THEN corr(avg_magnitude, tsunami_count) END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND total_felt IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE avg_magnitude IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE avg_magnitude IS NOT NULL AND total_felt IS NOT NULL) THEN corr(avg_magnitude, total_felt) END AS corr FROM series
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_sig IS NOT NULL) THEN corr(avg_magnitude, avg_sig) END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) THEN corr(max_magnitude, quake_count) END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(max_magnitude, avg_magnitude) END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) THEN 1.0 END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(max_magnitude, avg_depth) END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE max_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE max_magnitude IS NOT NULL AND tsunami_count IS NOT NULL) THEN corr(max_magnitude, tsunami_count) END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND total_felt IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE max_magnitude IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE max_magnitude IS NOT NULL AND total_felt IS NOT NULL) THEN corr(max_magnitude, total_felt) END AS corr FROM series
+UNION ALL SELECT 'max_magnitude' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_sig IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE max_magnitude IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE max_magnitude IS NOT NULL AND avg_sig IS NOT NULL) THEN corr(max_magnitude, avg_sig) END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) THEN corr(avg_depth, quake_count) END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(avg_depth, avg_magnitude) END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(avg_depth, max_magnitude) END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) THEN 1.0 END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND tsunami_count IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE avg_depth IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE avg_depth IS NOT NULL AND tsunami_count IS NOT NULL) THEN corr(avg_depth, tsunami_count) END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND total_felt IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE avg_depth IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE avg_depth IS NOT NULL AND total_felt IS NOT NULL) THEN corr(avg_depth, total_felt) END AS corr FROM series
+UNION ALL SELECT 'avg_depth' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE avg_depth IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_depth IS NOT NULL AND avg_sig IS NOT NULL) THEN corr(avg_depth, avg_sig) END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND quake_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE tsunami_count IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE tsunami_count IS NOT NULL AND quake_count IS NOT NULL) THEN corr(tsunami_count, quake_count) END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND avg_magnitude IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE tsunami_count IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE tsunami_count IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(tsunami_count, avg_magnitude) END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND max_magnitude IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE tsunami_count IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE tsunami_count IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(tsunami_count, max_magnitude) END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND avg_depth IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE tsunami_count IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE tsunami_count IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(tsunami_count, avg_depth) END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND tsunami_count IS NOT NULL) THEN 1.0 END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND total_felt IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE tsunami_count IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE tsunami_count IS NOT NULL AND total_felt IS NOT NULL) THEN corr(tsunami_count, total_felt) END AS corr FROM series
+UNION ALL SELECT 'tsunami_count' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE tsunami_count IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND avg_sig IS NOT NULL) < max(tsunami_count) FILTER (WHERE tsunami_count IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE tsunami_count IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE tsunami_count IS NOT NULL AND avg_sig IS NOT NULL) THEN corr(tsunami_count, avg_sig) END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND quake_count IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE total_felt IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE total_felt IS NOT NULL AND quake_count IS NOT NULL) THEN corr(total_felt, quake_count) END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND avg_magnitude IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE total_felt IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE total_felt IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(total_felt, avg_magnitude) END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND max_magnitude IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE total_felt IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE total_felt IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(total_felt, max_magnitude) END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND avg_depth IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE total_felt IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE total_felt IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(total_felt, avg_depth) END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND tsunami_count IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE total_felt IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE total_felt IS NOT NULL AND tsunami_count IS NOT NULL) THEN corr(total_felt, tsunami_count) END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND total_felt IS NOT NULL) THEN 1.0 END AS corr FROM series
+UNION ALL SELECT 'total_felt' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE total_felt IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(total_felt) FILTER (WHERE total_felt IS NOT NULL AND avg_sig IS NOT NULL) < max(total_felt) FILTER (WHERE total_felt IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE total_felt IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE total_felt IS NOT NULL AND avg_sig IS NOT NULL) THEN corr(total_felt, avg_sig) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND quake_count IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE avg_sig IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE avg_sig IS NOT NULL AND quake_count IS NOT NULL) THEN corr(avg_sig, quake_count) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE avg_sig IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_sig IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(avg_sig, avg_magnitude) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND max_magnitude IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE avg_sig IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE avg_sig IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(avg_sig, max_magnitude) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE avg_sig IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_sig IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(avg_sig, avg_depth) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'tsunami_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND tsunami_count IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND tsunami_count IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND tsunami_count IS NOT NULL) AND min(tsunami_count) FILTER (WHERE avg_sig IS NOT NULL AND tsunami_count IS NOT NULL) < max(tsunami_count) FILTER (WHERE avg_sig IS NOT NULL AND tsunami_count IS NOT NULL) THEN corr(avg_sig, tsunami_count) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'total_felt' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND total_felt IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND total_felt IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND total_felt IS NOT NULL) AND min(total_felt) FILTER (WHERE avg_sig IS NOT NULL AND total_felt IS NOT NULL) < max(total_felt) FILTER (WHERE avg_sig IS NOT NULL AND total_felt IS NOT NULL) THEN corr(avg_sig, total_felt) END AS corr FROM series
+UNION ALL SELECT 'avg_sig' AS var_a, 'avg_sig' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_sig IS NOT NULL AND avg_sig IS NOT NULL) >= 2 AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_sig IS NOT NULL) AND min(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_sig IS NOT NULL) < max(avg_sig) FILTER (WHERE avg_sig IS NOT NULL AND avg_sig IS NOT NULL) THEN 1.0 END AS corr FROM series
+"""
+CORRELATION_DASHBOARD_SQL = _DASHBOARD_SERIES + """
+SELECT 'quake_count' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND quake_count IS NOT NULL) THEN 1.0 END AS corr FROM dseries
+UNION ALL SELECT 'quake_count' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE quake_count IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(quake_count, avg_magnitude) END AS corr FROM dseries
+UNION ALL SELECT 'quake_count' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE quake_count IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(quake_count, max_magnitude) END AS corr FROM dseries
+UNION ALL SELECT 'quake_count' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) < max(quake_count) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE quake_count IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(quake_count, avg_depth) END AS corr FROM dseries
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE avg_magnitude IS NOT NULL AND quake_count IS NOT NULL) THEN corr(avg_magnitude, quake_count) END AS corr FROM dseries
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) THEN 1.0 END AS corr FROM dseries
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(avg_magnitude, max_magnitude) END AS corr FROM dseries
+UNION ALL SELECT 'avg_magnitude' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_magnitude IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(avg_magnitude, avg_depth) END AS corr FROM dseries
+UNION ALL SELECT 'max_magnitude' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE max_magnitude IS NOT NULL AND quake_count IS NOT NULL) THEN corr(max_magnitude, quake_count) END AS corr FROM dseries
+UNION ALL SELECT 'max_magnitude' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(max_magnitude, avg_magnitude) END AS corr FROM dseries
+UNION ALL SELECT 'max_magnitude' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND max_magnitude IS NOT NULL) THEN 1.0 END AS corr FROM dseries
+UNION ALL SELECT 'max_magnitude' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(max_magnitude) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE max_magnitude IS NOT NULL AND avg_depth IS NOT NULL) THEN corr(max_magnitude, avg_depth) END AS corr FROM dseries
+UNION ALL SELECT 'avg_depth' AS var_a, 'quake_count' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) AND min(quake_count) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) < max(quake_count) FILTER (WHERE avg_depth IS NOT NULL AND quake_count IS NOT NULL) THEN corr(avg_depth, quake_count) END AS corr FROM dseries
+UNION ALL SELECT 'avg_depth' AS var_a, 'avg_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) AND min(avg_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) < max(avg_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND avg_magnitude IS NOT NULL) THEN corr(avg_depth, avg_magnitude) END AS corr FROM dseries
+UNION ALL SELECT 'avg_depth' AS var_a, 'max_magnitude' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) AND min(max_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) < max(max_magnitude) FILTER (WHERE avg_depth IS NOT NULL AND max_magnitude IS NOT NULL) THEN corr(avg_depth, max_magnitude) END AS corr FROM dseries
+UNION ALL SELECT 'avg_depth' AS var_a, 'avg_depth' AS var_b, CASE WHEN count(*) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) >= 2 AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) AND min(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) < max(avg_depth) FILTER (WHERE avg_depth IS NOT NULL AND avg_depth IS NOT NULL) THEN 1.0 END AS corr FROM dseries
+"""
+
+
+def _season_sql(prefix: str, src: str, by: str) -> str:
+    return prefix + f"""
+SELECT {by}, avg(quake_count) AS mean_count, stddev_samp(quake_count) AS std_count, count(*) AS days
+FROM {src} GROUP BY {by}"""
+
+
+SEASON_MONTH_SQL = _season_sql(_SERIES, "series", "month")
+SEASON_WEEKDAY_SQL = _season_sql(_SERIES, "series", "day_of_week")
+SEASON_MONTH_DASHBOARD_SQL = _season_sql(_DASHBOARD_SERIES, "dseries", "month")
+SEASON_WEEKDAY_DASHBOARD_SQL = _season_sql(_DASHBOARD_SERIES, "dseries", "day_of_week")
+
+
+def _anomalies_sql(prefix: str, src: str) -> str:
+    return prefix + f"""
+, z AS (
+  SELECT *, CASE WHEN min(quake_count) OVER () < max(quake_count) OVER ()
+                 THEN (quake_count - avg(quake_count) OVER ()) / stddev_pop(quake_count) OVER () END AS quake_count_zscore
+  FROM {src})
+SELECT * FROM z WHERE abs(quake_count_zscore) > 3"""
+
+
+ANOMALOUS_DAYS_SQL = _anomalies_sql(_SERIES, "series")
+ANOMALOUS_DAYS_DASHBOARD_SQL = _anomalies_sql(_DASHBOARD_SERIES, "dseries")
+
+TOP_DAYS_SQL = _SERIES + "SELECT * FROM series ORDER BY quake_count DESC, date LIMIT 15"
+TOP_DAYS_DASHBOARD_SQL = _DASHBOARD_SERIES + "SELECT * FROM dseries ORDER BY quake_count DESC, date LIMIT 15"
+
+
+def _decomposition_sql(prefix: str, src: str) -> str:
+    """Centred moving average with half weights at both ends, written term by term."""
+    return prefix + f"""
+, o AS (
+  SELECT date, CAST(quake_count AS DOUBLE) AS observed, row_number() OVER (ORDER BY date) - 1 AS t,
+         count(*) OVER () AS n
+  FROM {src}),
+tr AS (
+  SELECT *, CASE WHEN t >= 15 AND t <= n - 16 THEN
+           (0.5 * lag(observed, 15) OVER (ORDER BY date)
+            + sum(observed) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)
+            + 0.5 * lead(observed, 15) OVER (ORDER BY date)) / 30 END AS trend,
+         t % 30 AS phase
+  FROM o WHERE n >= 60),
+ph AS (SELECT phase, avg(observed - trend) AS s FROM tr GROUP BY phase),
+se AS (SELECT phase, s - avg(s) OVER () AS seasonal FROM ph)
+SELECT date, observed, trend, seasonal, observed - trend - seasonal AS resid
+FROM tr JOIN se USING (phase)"""
+
+
+DECOMPOSITION_SQL = _decomposition_sql(_SERIES, "series")
+DECOMPOSITION_DASHBOARD_SQL = _decomposition_sql(_DASHBOARD_SERIES, "dseries")
+
+REGION_ROLLUP_SQL = """
+rrollup AS (
+  SELECT CASE WHEN place IS NULL THEN 'Desconhecido' ELSE string_split(place, ', ')[-1] END AS region,
+         CAST(time AS DATE) AS date, count(*) AS quake_count, avg(magnitude) AS avg_magnitude,
+         max(magnitude) AS max_magnitude, avg(depth) AS avg_depth, sum(tsunami) AS tsunami_count
+  FROM treated GROUP BY 1, 2)"""
+
+DAILY_ROLLUP_BY_REGION_SQL = _SERIES.rstrip() + "," + REGION_ROLLUP_SQL + "\nSELECT * FROM rrollup"
+
+REGION_ANOMALIES_SQL = _SERIES.rstrip() + "," + REGION_ROLLUP_SQL + """,
+rspine AS (
+  SELECT region, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM rrollup GROUP BY region),
+rfilled AS (
+  SELECT s.region, s.date, coalesce(r.quake_count, 0) AS quake_count
+  FROM rspine s LEFT JOIN rrollup r USING (region, date)),
+rz AS (
+  SELECT region, date, quake_count,
+         CASE WHEN min(quake_count) OVER w < max(quake_count) OVER w
+              THEN (quake_count - avg(quake_count) OVER w) / stddev_pop(quake_count) OVER w END AS z
+  FROM rfilled WINDOW w AS (PARTITION BY region))
+SELECT * FROM rz WHERE abs(z) > 3"""

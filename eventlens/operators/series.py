@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_day
+from eventlens.operators.treat import TREAT_STEPS_SQL, TREATED_DASHBOARD_SQL
+from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, FLAT_EVENTS_SQL, with_sql
 
 ROLLUP_COLUMNS = [
     "quake_count",
@@ -231,3 +233,161 @@ def dashboard_series(treated_dashboard: DataFrame) -> DataFrame:
     s = calendar_features(moving_averages(s), weekend=False)
     s = standardised(s, DASHBOARD_SCALED, nulls_as_zero=True)
     return s.select(*DASHBOARD_SERIES_COLUMNS)
+
+
+# SQL twins (DuckDB) of the daily series, for tests.  ``treated`` is the full
+# treatment (see ``TREAT_STEPS_SQL``); each CTE is one stage.
+SERIES_STAGES_SQL = """
+rollup AS (
+  SELECT CAST(time AS DATE) AS date, count(id) AS quake_count, avg(magnitude) AS avg_magnitude,
+         max(magnitude) AS max_magnitude, avg(depth) AS avg_depth, sum(tsunami) AS tsunami_count,
+         sum(felt) AS total_felt, avg(sig) AS avg_sig
+  FROM treated WHERE time IS NOT NULL GROUP BY 1),
+spine AS (
+  SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM rollup),
+filled AS (
+  SELECT s.date, coalesce(r.quake_count, 0) AS quake_count, r.avg_magnitude, r.max_magnitude, r.avg_depth,
+         coalesce(r.tsunami_count, 0) AS tsunami_count, coalesce(r.total_felt, 0) AS total_felt, r.avg_sig
+  FROM spine s LEFT JOIN rollup r USING (date)),
+interp AS (
+  SELECT date, quake_count, tsunami_count, total_felt,
+         CASE WHEN avg_magnitude IS NOT NULL THEN avg_magnitude
+              WHEN last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN avg_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN avg_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN avg_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS avg_magnitude,
+         CASE WHEN max_magnitude IS NOT NULL THEN max_magnitude
+              WHEN last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN max_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN max_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN max_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS max_magnitude,
+         CASE WHEN avg_depth IS NOT NULL THEN avg_depth
+              WHEN last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN avg_depth IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN avg_depth IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN avg_depth IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS avg_depth,
+         CASE WHEN avg_sig IS NOT NULL THEN avg_sig
+              WHEN last_value(avg_sig IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(avg_sig IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(avg_sig IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(avg_sig IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(avg_sig IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(avg_sig IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN avg_sig IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN avg_sig IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN avg_sig IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS avg_sig
+  FROM filled),
+series AS (
+  SELECT date, quake_count, avg_magnitude, max_magnitude, avg_depth, tsunami_count, total_felt, avg_sig,
+         avg(quake_count) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS quake_count_ma7,
+         avg(quake_count) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS quake_count_ma30,
+         avg_magnitude / nullif(lag(avg_magnitude) OVER (ORDER BY date), 0) - 1 AS avg_magnitude_pct_change,
+         month(date) AS month, isodow(date) - 1 AS day_of_week,
+         CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         CASE WHEN CAST(quake_count AS DOUBLE) IS NULL THEN NULL
+              WHEN min(CAST(quake_count AS DOUBLE)) OVER () = max(CAST(quake_count AS DOUBLE)) OVER () THEN 0.0
+              ELSE (CAST(quake_count AS DOUBLE) - avg(CAST(quake_count AS DOUBLE)) OVER ()) / stddev_pop(CAST(quake_count AS DOUBLE)) OVER () END AS quake_count_z,
+         CASE WHEN CAST(avg_magnitude AS DOUBLE) IS NULL THEN NULL
+              WHEN min(CAST(avg_magnitude AS DOUBLE)) OVER () = max(CAST(avg_magnitude AS DOUBLE)) OVER () THEN 0.0
+              ELSE (CAST(avg_magnitude AS DOUBLE) - avg(CAST(avg_magnitude AS DOUBLE)) OVER ()) / stddev_pop(CAST(avg_magnitude AS DOUBLE)) OVER () END AS avg_magnitude_z,
+         CASE WHEN CAST(max_magnitude AS DOUBLE) IS NULL THEN NULL
+              WHEN min(CAST(max_magnitude AS DOUBLE)) OVER () = max(CAST(max_magnitude AS DOUBLE)) OVER () THEN 0.0
+              ELSE (CAST(max_magnitude AS DOUBLE) - avg(CAST(max_magnitude AS DOUBLE)) OVER ()) / stddev_pop(CAST(max_magnitude AS DOUBLE)) OVER () END AS max_magnitude_z,
+         CASE WHEN CAST(avg_depth AS DOUBLE) IS NULL THEN NULL
+              WHEN min(CAST(avg_depth AS DOUBLE)) OVER () = max(CAST(avg_depth AS DOUBLE)) OVER () THEN 0.0
+              ELSE (CAST(avg_depth AS DOUBLE) - avg(CAST(avg_depth AS DOUBLE)) OVER ()) / stddev_pop(CAST(avg_depth AS DOUBLE)) OVER () END AS avg_depth_z,
+         CASE WHEN CAST(total_felt AS DOUBLE) IS NULL THEN NULL
+              WHEN min(CAST(total_felt AS DOUBLE)) OVER () = max(CAST(total_felt AS DOUBLE)) OVER () THEN 0.0
+              ELSE (CAST(total_felt AS DOUBLE) - avg(CAST(total_felt AS DOUBLE)) OVER ()) / stddev_pop(CAST(total_felt AS DOUBLE)) OVER () END AS total_felt_z,
+         CASE WHEN CAST(avg_sig AS DOUBLE) IS NULL THEN NULL
+              WHEN min(CAST(avg_sig AS DOUBLE)) OVER () = max(CAST(avg_sig AS DOUBLE)) OVER () THEN 0.0
+              ELSE (CAST(avg_sig AS DOUBLE) - avg(CAST(avg_sig AS DOUBLE)) OVER ()) / stddev_pop(CAST(avg_sig AS DOUBLE)) OVER () END AS avg_sig_z
+  FROM interp)"""
+
+_SERIES = with_sql(FLAT_EVENTS_SQL, TREAT_STEPS_SQL, SERIES_STAGES_SQL)
+
+DAILY_ROLLUP_SQL = _SERIES + "SELECT * FROM rollup"
+DAILY_SPINE_SQL = _SERIES + """
+SELECT s.date, r.date IS NOT NULL AS has_events FROM spine s LEFT JOIN rollup r USING (date)"""
+DAILY_FILLED_SQL = _SERIES + "SELECT * FROM filled"
+DAILY_INTERPOLATED_SQL = _SERIES + """
+SELECT date, quake_count, avg_magnitude, max_magnitude, avg_depth, tsunami_count, total_felt, avg_sig FROM interp"""
+MOVING_AVERAGES_SQL = _SERIES + "SELECT date, quake_count, quake_count_ma7, quake_count_ma30 FROM series"
+PCT_CHANGE_SQL = _SERIES + "SELECT date, avg_magnitude, avg_magnitude_pct_change FROM series"
+CALENDAR_FEATURES_SQL = _SERIES + "SELECT date, month, day_of_week, is_weekend FROM series"
+SCALED_DAILY_SQL = _SERIES + """
+SELECT date, quake_count_z, avg_magnitude_z, max_magnitude_z, avg_depth_z, total_felt_z, avg_sig_z FROM series"""
+FULL_SERIES_SQL = _SERIES + "SELECT * FROM series"
+
+DASHBOARD_SERIES_STAGES_SQL = """
+drollup AS (
+  SELECT CAST(time AS DATE) AS date, count(id) AS quake_count, avg(magnitude) AS avg_magnitude,
+         max(magnitude) AS max_magnitude, avg(depth) AS avg_depth, coalesce(sum(tsunami), 0) AS tsunami_count
+  FROM dtreated WHERE time IS NOT NULL GROUP BY 1),
+dfilled AS (
+  SELECT s.date, coalesce(r.quake_count, 0) AS quake_count, r.avg_magnitude, r.max_magnitude, r.avg_depth,
+         coalesce(r.tsunami_count, 0) AS tsunami_count
+  FROM (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM drollup) s
+  LEFT JOIN drollup r USING (date)),
+dinterp AS (
+  SELECT date, quake_count, tsunami_count,
+         CASE WHEN avg_magnitude IS NOT NULL THEN avg_magnitude
+              WHEN last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(avg_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN avg_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN avg_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN avg_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS avg_magnitude,
+         CASE WHEN max_magnitude IS NOT NULL THEN max_magnitude
+              WHEN last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(max_magnitude IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN max_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN max_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN max_magnitude IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS max_magnitude,
+         CASE WHEN avg_depth IS NOT NULL THEN avg_depth
+              WHEN last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NULL THEN NULL
+              WHEN first_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) IS NULL THEN last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   + (first_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - last_value(avg_depth IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   * (date - last_value(CASE WHEN avg_depth IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                   / (first_value(CASE WHEN avg_depth IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                      - last_value(CASE WHEN avg_depth IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         END AS avg_depth
+  FROM dfilled),
+dseries AS (
+  SELECT date, quake_count, avg_magnitude, max_magnitude, avg_depth, tsunami_count,
+         avg(quake_count) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS quake_count_ma7,
+         avg(quake_count) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS quake_count_ma30,
+         month(date) AS month, isodow(date) - 1 AS day_of_week,
+         CASE WHEN coalesce(CAST(quake_count AS DOUBLE), 0.0) IS NULL THEN NULL
+              WHEN min(coalesce(CAST(quake_count AS DOUBLE), 0.0)) OVER () = max(coalesce(CAST(quake_count AS DOUBLE), 0.0)) OVER () THEN 0.0
+              ELSE (coalesce(CAST(quake_count AS DOUBLE), 0.0) - avg(coalesce(CAST(quake_count AS DOUBLE), 0.0)) OVER ()) / stddev_pop(coalesce(CAST(quake_count AS DOUBLE), 0.0)) OVER () END AS quake_count_z,
+         CASE WHEN coalesce(CAST(avg_magnitude AS DOUBLE), 0.0) IS NULL THEN NULL
+              WHEN min(coalesce(CAST(avg_magnitude AS DOUBLE), 0.0)) OVER () = max(coalesce(CAST(avg_magnitude AS DOUBLE), 0.0)) OVER () THEN 0.0
+              ELSE (coalesce(CAST(avg_magnitude AS DOUBLE), 0.0) - avg(coalesce(CAST(avg_magnitude AS DOUBLE), 0.0)) OVER ()) / stddev_pop(coalesce(CAST(avg_magnitude AS DOUBLE), 0.0)) OVER () END AS avg_magnitude_z,
+         CASE WHEN coalesce(CAST(max_magnitude AS DOUBLE), 0.0) IS NULL THEN NULL
+              WHEN min(coalesce(CAST(max_magnitude AS DOUBLE), 0.0)) OVER () = max(coalesce(CAST(max_magnitude AS DOUBLE), 0.0)) OVER () THEN 0.0
+              ELSE (coalesce(CAST(max_magnitude AS DOUBLE), 0.0) - avg(coalesce(CAST(max_magnitude AS DOUBLE), 0.0)) OVER ()) / stddev_pop(coalesce(CAST(max_magnitude AS DOUBLE), 0.0)) OVER () END AS max_magnitude_z,
+         CASE WHEN coalesce(CAST(avg_depth AS DOUBLE), 0.0) IS NULL THEN NULL
+              WHEN min(coalesce(CAST(avg_depth AS DOUBLE), 0.0)) OVER () = max(coalesce(CAST(avg_depth AS DOUBLE), 0.0)) OVER () THEN 0.0
+              ELSE (coalesce(CAST(avg_depth AS DOUBLE), 0.0) - avg(coalesce(CAST(avg_depth AS DOUBLE), 0.0)) OVER ()) / stddev_pop(coalesce(CAST(avg_depth AS DOUBLE), 0.0)) OVER () END AS avg_depth_z
+  FROM dinterp)"""
+
+_DASHBOARD_SERIES = with_sql(DASHBOARD_EVENTS_SQL, TREATED_DASHBOARD_SQL, DASHBOARD_SERIES_STAGES_SQL)
+DASHBOARD_SERIES_SQL = _DASHBOARD_SERIES + "SELECT * FROM dseries"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.stats import quantiles
 from eventlens.schema import EVENT_COLUMNS, INGEST_COLUMNS, PLACE_MISSING, TEXT_MISSING
+from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, FLAT_EVENTS_SQL, with_sql
 
 FLAT_COLUMNS = [*EVENT_COLUMNS, *INGEST_COLUMNS]
 REQUIRED = ["magnitude", "latitude", "longitude", "depth"]
@@ -126,3 +127,64 @@ def treat(raw: DataFrame) -> DataFrame:
 def treat_dashboard(dashboard: DataFrame) -> DataFrame:
     """Dashboard treatment: required values present and in range; nothing else."""
     return dashboard.dropna(subset=REQUIRED).where(F.expr(RANGE_RULE))
+
+
+# SQL twins (DuckDB) of the treatment steps, for tests.  Each CTE is one step.
+TREAT_STEPS_SQL = """
+t_time AS (SELECT * FROM flat WHERE time IS NOT NULL),
+t_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id, time, place, magnitude, mag_type, felt, tsunami, sig, status, latitude, longitude, depth
+      ORDER BY fetched_at, fetch_id, pos) AS rn
+    FROM t_time) WHERE rn = 1),
+t_id AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id, pos) AS rn FROM t_rows)
+  WHERE rn = 1),
+t_required AS (
+  SELECT * FROM t_id
+  WHERE magnitude IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND depth IS NOT NULL),
+t_imputed AS (
+  SELECT id, time, coalesce(place, 'Local não informado') AS place, magnitude,
+         coalesce(mag_type, 'não informado') AS mag_type, CAST(coalesce(felt, 0) AS BIGINT) AS felt,
+         coalesce(tsunami, 0) AS tsunami,
+         coalesce(CAST(sig AS DOUBLE), (SELECT quantile_cont(sig, 0.5) FROM t_required)) AS sig,
+         coalesce(status, 'não informado') AS status, latitude, longitude, depth, fetch_id, pos, fetched_at
+  FROM t_required),
+treated AS (
+  SELECT id, time, place, magnitude, mag_type, felt, tsunami, sig, status, latitude, longitude, depth
+  FROM t_imputed
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND magnitude >= 0 AND depth >= 0)"""
+
+_FLAT_AND_STEPS = with_sql(FLAT_EVENTS_SQL, TREAT_STEPS_SQL)
+
+DROP_MISSING_TIME_SQL = _FLAT_AND_STEPS + "SELECT * FROM t_time"
+DROP_DUPLICATE_ROWS_SQL = _FLAT_AND_STEPS + "SELECT * FROM t_rows"
+KEEP_FIRST_PER_ID_SQL = _FLAT_AND_STEPS + "SELECT * FROM t_id"
+DROP_MISSING_REQUIRED_SQL = _FLAT_AND_STEPS + "SELECT * FROM t_required"
+FILL_DEFAULTS_SQL = _FLAT_AND_STEPS + """
+SELECT id, time, coalesce(place, 'Local não informado') AS place, magnitude,
+       coalesce(mag_type, 'não informado') AS mag_type, CAST(coalesce(felt, 0) AS BIGINT) AS felt,
+       coalesce(tsunami, 0) AS tsunami, sig, coalesce(status, 'não informado') AS status,
+       latitude, longitude, depth, fetch_id, pos, fetched_at
+FROM t_required"""
+IMPUTE_SIG_SQL = _FLAT_AND_STEPS + """
+SELECT id, time, place, magnitude, mag_type, felt, tsunami,
+       coalesce(CAST(sig AS DOUBLE), (SELECT quantile_cont(sig, 0.5) FROM t_required)) AS sig,
+       status, latitude, longitude, depth, fetch_id, pos, fetched_at
+FROM t_required"""
+KEEP_VALID_RANGE_SQL = _FLAT_AND_STEPS + """
+SELECT * FROM t_required
+WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND magnitude >= 0 AND depth >= 0"""
+TREATED_EVENTS_SQL = _FLAT_AND_STEPS + "SELECT * FROM treated"
+TREATMENT_REDUCTION_SQL = _FLAT_AND_STEPS + """
+SELECT r.n AS raw_rows, t.n AS treated_rows, r.n - t.n AS removed, 100.0 * (r.n - t.n) / nullif(r.n, 0) AS removed_pct
+FROM (SELECT count(*) AS n FROM flat) r, (SELECT count(*) AS n FROM treated) t"""
+
+TREATED_DASHBOARD_SQL = """
+dtreated AS (
+  SELECT id, place, magnitude, depth, latitude, longitude, time, tsunami, region FROM dash
+  WHERE magnitude IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND depth IS NOT NULL
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND magnitude >= 0 AND depth >= 0)"""
+TREAT_DASHBOARD_SQL = with_sql(DASHBOARD_EVENTS_SQL, TREATED_DASHBOARD_SQL) + "SELECT * FROM dtreated"

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import mag_color, utc_day
+from eventlens.operators.audit import histogram_sql
+from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, DEFAULT_VIEW_SQL, with_sql
 
 BROADCAST_FILTER_ROWS = 100_000
 
@@ -175,3 +177,69 @@ def detail_table(view: DataFrame) -> DataFrame:
         "place",
         "tsunami",
     )
+
+
+# SQL twins (DuckDB) of the dashboard views, for tests.
+_DASH = with_sql(DASHBOARD_EVENTS_SQL)
+_VIEW = with_sql(DASHBOARD_EVENTS_SQL, DEFAULT_VIEW_SQL)
+
+REGION_SQL = _DASH + "SELECT fetch_id, pos, place, region FROM dash"
+REGION_DOMAIN_SQL = _DASH + "SELECT region, count(*) AS events FROM dash GROUP BY region"
+FILTER_BOUNDS_SQL = _DASH + """
+SELECT min(CAST(time AS DATE)) AS min_date, max(CAST(time AS DATE)) AS max_date,
+       min(magnitude) AS min_magnitude, max(magnitude) AS max_magnitude,
+       min(depth) AS min_depth, max(depth) AS max_depth
+FROM dash"""
+MAG_CLASS_SQL = _DASH + """
+SELECT fetch_id, pos, magnitude,
+       CASE WHEN magnitude IS NULL THEN NULL WHEN magnitude < 3 THEN 'Micro' WHEN magnitude < 4 THEN 'Pequeno'
+            WHEN magnitude < 5 THEN 'Moderado' WHEN magnitude < 6 THEN 'Grande'
+            WHEN magnitude < 7 THEN 'Muito grande' ELSE 'Terrível' END AS mag_class
+FROM dash"""
+MAG_COLOR_SQL = _DASH + """
+SELECT fetch_id, pos, magnitude,
+       CASE WHEN magnitude IS NULL THEN NULL WHEN magnitude < 3 THEN 'blue' WHEN magnitude < 4 THEN 'green'
+            WHEN magnitude < 5 THEN 'orange' WHEN magnitude < 6 THEN 'red' ELSE 'darkred' END AS color
+FROM dash"""
+KPI_DEFAULT_VIEW_SQL = _VIEW + """
+SELECT count(*) AS events, avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude,
+       avg(depth) AS avg_depth, coalesce(sum(tsunami), 0) AS tsunamis
+FROM dview"""
+MAP_CENTER_SQL = _VIEW + "SELECT avg(latitude) AS center_lat, avg(longitude) AS center_lon FROM dview"
+GEO_SCATTER_SQL = _VIEW + """
+SELECT fetch_id, pos, longitude, latitude, magnitude AS size, depth AS color_value FROM dview"""
+DETAIL_TABLE_SQL = _VIEW + """
+SELECT strftime(time, '%Y-%m-%d %H:%M:%S') AS time_text, magnitude, depth, latitude, longitude, region, place, tsunami
+FROM dview ORDER BY time DESC, fetched_at, fetch_id, pos"""
+
+FILTER_EVENTS_CTE = """
+fe AS (
+  SELECT f.filter_id, d.fetch_id, d.pos, d.id, d.time, d.magnitude, d.depth, d.latitude, d.longitude,
+         d.tsunami, d.region
+  FROM dash d JOIN view_filters f
+    ON list_contains(f.regions, d.region)
+   AND CAST(d.time AS DATE) BETWEEN f.date_from AND f.date_to
+   AND d.magnitude BETWEEN f.mag_min AND f.mag_max
+   AND d.depth BETWEEN f.depth_min AND f.depth_max)"""
+_FE = with_sql(DASHBOARD_EVENTS_SQL, FILTER_EVENTS_CTE)
+
+FILTER_EVENTS_SQL = _FE + "SELECT * FROM fe"
+SAVED_FILTER_KPIS_SQL = _FE + """
+SELECT f.filter_id, count(fe.filter_id) AS events, avg(fe.magnitude) AS avg_magnitude,
+       max(fe.magnitude) AS max_magnitude, avg(fe.depth) AS avg_depth, coalesce(sum(fe.tsunami), 0) AS tsunamis
+FROM view_filters f LEFT JOIN fe USING (filter_id)
+GROUP BY f.filter_id"""
+FILTERED_DAILY_SQL = _FE + """
+SELECT filter_id, CAST(time AS DATE) AS date, count(magnitude) AS events, avg(magnitude) AS avg_magnitude,
+       max(magnitude) AS max_magnitude, coalesce(sum(tsunami), 0) AS tsunamis
+FROM fe WHERE filter_id IN (SELECT filter_id FROM fe GROUP BY filter_id HAVING count(*) >= 2)
+GROUP BY 1, 2"""
+TOP_REGIONS_SQL = _FE + """
+SELECT filter_id, rank, region, events FROM (
+  SELECT filter_id, region, count(*) AS events,
+         row_number() OVER (PARTITION BY filter_id ORDER BY count(*) DESC, region) AS rank
+  FROM fe GROUP BY filter_id, region)
+WHERE rank <= 15"""
+
+MAGNITUDE_HISTOGRAM_SQL = histogram_sql(_VIEW + "SELECT magnitude AS v FROM dview", 30)
+DEPTH_HISTOGRAM_SQL = histogram_sql(_VIEW + "SELECT depth AS v FROM dview", 30)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from eventlens import schema
 from eventlens.operators import audit, explore, series, treat
+from eventlens.operators.explore import _anomalies_sql
+from eventlens.operators.series import _DASHBOARD_SERIES, _SERIES
 from eventlens.sources import feed
 
 FULL_ARTIFACTS = [
@@ -186,3 +188,35 @@ def before_after(art: Artifacts) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# SQL twins (DuckDB) of the summary rows and the treatment report, for tests.
+def _summary_sql(prefix: str, src: str, raw: str, treated: str) -> str:
+    anomalies = _anomalies_sql(prefix, src).split("SELECT * FROM z WHERE", 1)
+    zcte = anomalies[0][len(prefix):]
+    return prefix + zcte + f"""
+SELECT (SELECT count(*) FROM {raw}) AS raw_rows, (SELECT count(*) FROM {treated}) AS treated_rows,
+       min(date) AS first_day, max(date) AS last_day, count(*) AS days,
+       count(*) FILTER (WHERE abs(quake_count_zscore) > 3) AS anomalous_days,
+       avg(quake_count) AS mean_daily, quantile_cont(quake_count, 0.5) AS median_daily,
+       CAST(max(quake_count) AS DOUBLE) AS max_daily
+FROM z"""
+
+
+FULL_SUMMARY_SQL = _summary_sql(_SERIES, "series", "flat", "treated")
+DASHBOARD_SUMMARY_SQL = _summary_sql(_DASHBOARD_SERIES, "dseries", "dash", "dtreated")
+
+_EVENT_COLUMNS_SQL = "id, time, place, magnitude, mag_type, felt, tsunami, sig, status, latitude, longitude, depth"
+
+
+def _stage_sql(stage: str, source: str) -> str:
+    missing = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in schema.EVENT_COLUMNS)
+    return f"""
+SELECT '{stage}' AS stage, 'rows' AS metric, count(*) AS value FROM {source}
+UNION ALL SELECT '{stage}', 'columns', 12
+UNION ALL SELECT '{stage}', 'missing_cells', {missing} FROM {source}
+UNION ALL SELECT '{stage}', 'distinct_first_column', count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) FROM {source}"""
+
+
+BEFORE_AFTER_SQL = _SERIES + _stage_sql("before", "flat") + "\nUNION ALL" + _stage_sql("after", "treated")
+RAW_EVENTS_SQL = feed.with_sql(feed.FLAT_EVENTS_SQL) + "SELECT * FROM flat"

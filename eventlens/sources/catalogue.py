@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.plans.batches import BatchLog, chunks, pending_units
-from eventlens.sources.feed import flat_events, read_table
+from eventlens.sources.feed import FLAT_EVENTS_SQL, flat_events, read_table, with_sql
 
 CATALOGUE_COLUMNS = [
     "id",
@@ -138,3 +138,20 @@ def source_window(
     if oldest_first:
         out = out.orderBy("time", "id")
     return out.limit(limit) if limit is not None else out
+
+
+# SQL twins (DuckDB) for tests: the newest version per id, recomputed at once.
+CURRENT_CATALOGUE_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT f.*, epoch_ms(q.properties.updated) AS updated,
+           row_number() OVER (PARTITION BY f.id
+                              ORDER BY q.properties.updated DESC, f.fetched_at DESC, f.fetch_id DESC, f.pos DESC) AS rn
+    FROM flat f JOIN (SELECT DISTINCT fetch_id, pos, properties FROM quake_feed) q USING (fetch_id, pos))
+  WHERE rn = 1)"""
+_COLUMNS_SQL = "id, time, updated, place, magnitude, mag_type, felt, tsunami, sig, status, latitude, longitude, depth, fetch_id"
+CATALOGUE_SQL = with_sql(FLAT_EVENTS_SQL, CURRENT_CATALOGUE_CTE) + f"SELECT {_COLUMNS_SQL} FROM cur"
+SOURCE_WINDOW_FULL_SQL = with_sql(FLAT_EVENTS_SQL, CURRENT_CATALOGUE_CTE) + f"""
+SELECT {_COLUMNS_SQL} FROM cur
+WHERE time >= TIMESTAMP '2018-01-01 00:00:00' AND time <= TIMESTAMP '2025-12-31 00:00:00' AND magnitude >= 2.5
+ORDER BY time, id LIMIT 20000"""

@@ -120,3 +120,48 @@ def ingest(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     events = raw_events(spark, data_dir).select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
     events.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+# SQL twins of the flat projections (DuckDB dialect, over the ``quake_feed``
+# table), used by tests as common table expressions of independent queries.
+FLAT_EVENTS_SQL = """
+flat AS (
+  SELECT feature_id AS id,
+         epoch_ms(properties.time) AS time,
+         properties.place AS place,
+         CASE WHEN isnan(properties.mag) THEN NULL ELSE properties.mag END AS magnitude,
+         properties.magType AS mag_type,
+         properties.felt AS felt,
+         properties.tsunami AS tsunami,
+         properties.sig AS sig,
+         properties.status AS status,
+         CASE WHEN isnan(geometry.coordinates[2]) THEN NULL ELSE geometry.coordinates[2] END AS latitude,
+         CASE WHEN isnan(geometry.coordinates[1]) THEN NULL ELSE geometry.coordinates[1] END AS longitude,
+         CASE WHEN isnan(geometry.coordinates[3]) THEN NULL ELSE geometry.coordinates[3] END AS depth,
+         fetch_id, pos, fetched_at
+  FROM quake_feed)"""
+
+DASHBOARD_EVENTS_SQL = """
+dash AS (
+  SELECT properties.ids AS id,
+         properties.place AS place,
+         CASE WHEN isnan(properties.mag) THEN NULL ELSE properties.mag END AS magnitude,
+         CASE WHEN len(geometry.coordinates) = 2 THEN 0.0E0
+              WHEN isnan(geometry.coordinates[3]) THEN NULL ELSE geometry.coordinates[3] END AS depth,
+         CASE WHEN isnan(geometry.coordinates[2]) THEN NULL ELSE geometry.coordinates[2] END AS latitude,
+         CASE WHEN isnan(geometry.coordinates[1]) THEN NULL ELSE geometry.coordinates[1] END AS longitude,
+         epoch_ms(properties.time) AS time,
+         properties.tsunami AS tsunami,
+         CASE WHEN properties.place IS NULL THEN 'Desconhecido'
+              ELSE string_split(properties.place, ', ')[-1] END AS region,
+         fetch_id, pos, fetched_at
+  FROM quake_feed)"""
+
+DEFAULT_VIEW_SQL = """
+dview AS (
+  SELECT * FROM dash WHERE time IS NOT NULL AND magnitude IS NOT NULL AND depth IS NOT NULL)"""
+
+
+def with_sql(*ctes: str) -> str:
+    """``WITH`` clause joining the given common table expressions."""
+    return "WITH " + ",".join(ctes) + "\n"

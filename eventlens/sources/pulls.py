@@ -29,3 +29,14 @@ def pull_validation(pulls: DataFrame, feed: DataFrame) -> DataFrame:
         ((F.col("http_status") == 200) & (positions == F.col("claimed_count").cast("long")))
         .alias("complete"),
     )
+
+
+# SQL twin (DuckDB) for tests.
+PULL_VALIDATION_SQL = """
+SELECT p.fetch_id, p.http_status, p.claimed_count,
+       coalesce(q.delivered_rows, 0) AS delivered_rows, coalesce(q.distinct_positions, 0) AS distinct_positions,
+       p.http_status = 200 AND coalesce(q.distinct_positions, 0) = p.claimed_count AS complete
+FROM feed_pulls p
+LEFT JOIN (SELECT fetch_id, count(*) AS delivered_rows, count(DISTINCT pos) AS distinct_positions
+           FROM quake_feed GROUP BY fetch_id) q USING (fetch_id)
+"""

@@ -9,9 +9,10 @@ order statistics in two passes that Spark distributes:
    wanted rank (``percentile_approx`` with relative rank error ``1/ACCURACY``,
    widened by three error bounds on each side; a group too small for that
    margin to cover two ranks uses its whole range);
-2. the exact number of values below ``a`` and the distinct values inside the
-   bracket with their multiplicities (a hot value collapses to one row in the
-   map-side partial aggregation), then a cumulative count over that small set.
+2. one aggregation giving the number of values below ``a`` and every distinct
+   value inside the bracket with its multiplicity (a hot value collapses to one
+   row in the map-side partial aggregation), then a cumulative count over that
+   small set.
 
 The order statistics at ``floor(r)`` and ``ceil(r)``, ``r = p * (n - 1)``, are
 interpolated linearly, the definition pandas, numpy and DuckDB share.  A guard
@@ -95,28 +96,22 @@ def quantiles(
         ),
     ).withColumn("r", F.col("p") * (F.col("n") - 1))
     # The bracket table has (groups x quantiles) rows, a size fixed by the caller.
-    joined = base.join(F.broadcast(per_prob), gkeys)
-    below = joined.groupBy(*gkeys, "qi").agg(F.count_if(F.col("_v") < F.col("a")).alias("below"))
-    cands = (
-        joined.where(F.col("_v").between(F.col("a"), F.col("b")))
-        .groupBy(*gkeys, "qi", "_v")
-        .agg(F.count(F.lit(1)).alias("c"))
+    joined = base.join(F.broadcast(per_prob), gkeys).where(F.col("_v") <= F.col("b"))
+    # Pass 2: one aggregation counts the values below the bracket (key null)
+    # and every distinct value inside it.
+    marks = joined.select(
+        *gkeys, "qi", "r", F.when(F.col("_v") >= F.col("a"), F.col("_v")).alias("_c")
     )
-    w = Window.partitionBy(*gkeys, "qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        cands.withColumn("cum", F.sum("c").over(w))
-        .join(below, [*gkeys, "qi"])
-        .join(per_prob.select(*gkeys, "qi", "r"), [*gkeys, "qi"])
-        .withColumn("rank_end", F.col("below") + F.col("cum") - 1)
-        .withColumn("lo", F.floor("r"))
-        .withColumn("hi", F.ceil("r"))
-    )
-    picked = ranked.groupBy(*gkeys, "qi").agg(
-        F.first("r").alias("r"),
-        F.first("below").alias("below"),
+    counts = marks.groupBy(*gkeys, "qi", "r", "_c").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*gkeys, "qi").orderBy(F.asc_nulls_first("_c")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("rank_end", F.sum("c").over(w) - 1)
+    lo, hi = F.floor("r"), F.ceil("r")
+    inside = F.col("_c").isNotNull()
+    picked = ranked.groupBy(*gkeys, "qi", "r").agg(
+        F.coalesce(F.sum(F.when(~inside, F.col("c"))), F.lit(0)).alias("below"),
         F.max("rank_end").alias("last_rank"),
-        F.min(F.when(F.col("rank_end") >= F.col("lo"), F.col("_v"))).alias("v_lo"),
-        F.min(F.when(F.col("rank_end") >= F.col("hi"), F.col("_v"))).alias("v_hi"),
+        F.min(F.when(inside & (F.col("rank_end") >= lo), F.col("_c"))).alias("v_lo"),
+        F.min(F.when(inside & (F.col("rank_end") >= hi), F.col("_c"))).alias("v_hi"),
     )
     guard = F.assert_true(
         (F.col("below") <= F.floor("r")) & (F.col("last_rank") >= F.ceil("r")),

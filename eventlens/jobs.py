@@ -23,7 +23,7 @@ from eventlens.functions.columns import region as region_expr
 from eventlens.functions.stats import histogram
 from eventlens.operators import audit, explore, series, treat, views
 from eventlens.plans import incremental, profiles
-from eventlens.session import job_dir, prepare
+from eventlens.session import checkpointed, job_dir, prepare
 from eventlens.sources import catalogue, feed, lines, pulls
 from eventlens.streaming import landed
 
@@ -141,8 +141,13 @@ def event_gaps_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select("region", "id", "time", "fetch_id", "pos", "time_diff_hours")
 
 
+def _stored_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event gaps stored once: the statistics read them in several passes."""
+    return checkpointed(event_gaps(spark, data_dir))
+
+
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.gap_statistics(event_gaps(spark, data_dir))
+    return audit.gap_statistics(_stored_gaps(spark, data_dir))
 
 
 def gap_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def gap_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_gaps_p99(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.long_gaps_over_percentile(event_gaps(spark, data_dir), 0.99)
+    return audit.long_gaps_over_percentile(_stored_gaps(spark, data_dir), 0.99)
 
 
 def long_gaps_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,14 +163,14 @@ def long_gaps_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.gap_histogram(event_gaps(spark, data_dir), 50)
+    return audit.gap_histogram(_stored_gaps(spark, data_dir), 50)
 
 
 # ---------------------------------------------------------------- treatment
 
 
 def _steps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return treat.treat_steps(_raw(spark, data_dir).drop("src_file", "src_row"))
+    return treat.treat_steps(_raw(spark, data_dir).drop("src_file", "src_row"), checkpointed)
 
 
 def treat_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +202,7 @@ def treat_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _treated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return treat.treat(_raw(spark, data_dir))
+    return treat.treat(_raw(spark, data_dir), checkpointed)
 
 
 def treated_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,12 +233,16 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_rollup(_treated(spark, data_dir))
 
 
+def _stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(daily_rollup(spark, data_dir))
+
+
 def daily_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.daily_spine(daily_rollup(spark, data_dir))
+    return series.daily_spine(_stored_rollup(spark, data_dir))
 
 
 def daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    rollup = daily_rollup(spark, data_dir)
+    rollup = _stored_rollup(spark, data_dir)
     return series.daily_filled(series.daily_spine(rollup), rollup)
 
 
@@ -258,26 +267,29 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled = series.standardised(daily_interpolated(spark, data_dir), series.SCALED_COLUMNS)
+    scaled = series.standardised(checkpointed(daily_interpolated(spark, data_dir)), series.SCALED_COLUMNS)
     return scaled.select("date", *[c + "_z" for c in series.SCALED_COLUMNS])
 
 
 def _full_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.full_series(_treated(spark, data_dir))
+    """The full daily series, stored once for the reports that read it."""
+    return checkpointed(series.full_series(_treated(spark, data_dir), checkpointed))
 
 
 def daily_series_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treated daily series (artifact 09), written and read back."""
     root = _root(spark, "daily_series_full", data_dir)
-    return profiles.Artifacts(spark, root).write("09_daily_series", _full_series(spark, data_dir))
+    daily = series.full_series(_treated(spark, data_dir), checkpointed)
+    return profiles.Artifacts(spark, root).write("09_daily_series", daily)
 
 
 def _dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.dashboard_series(treated_events_dashboard(spark, data_dir))
+    """The dashboard daily series, stored once for the reports that read it."""
+    return checkpointed(series.dashboard_series(treated_events_dashboard(spark, data_dir), checkpointed))
 
 
 def daily_series_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dashboard_series(spark, data_dir)
+    return series.dashboard_series(treated_events_dashboard(spark, data_dir), checkpointed)
 
 
 def daily_rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +356,7 @@ def anomalous_days_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalous_days_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.region_anomalies(daily_rollup_by_region(spark, data_dir))
+    return explore.region_anomalies(checkpointed(daily_rollup_by_region(spark, data_dir)))
 
 
 def decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +393,7 @@ def report_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     art = profiles.Artifacts(spark, _root(spark, "report", data_dir))
     raw = art.write("01_raw_events", feed.raw_events(spark, data_dir).drop("src_file", "src_row"))
-    art.write("08_treated_events", treat.treat(raw))
+    art.write("08_treated_events", treat.treat(raw, checkpointed))
     return profiles.before_after(art)
 
 

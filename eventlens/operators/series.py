@@ -11,7 +11,7 @@ partitioned by the key as well.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -208,30 +208,39 @@ DASHBOARD_SERIES_COLUMNS = [
 ]
 
 
-def interpolated_series(treated: DataFrame) -> DataFrame:
-    """Rollup on the gap-free spine, zero-filled and interpolated."""
-    rollup = daily_rollup(treated)
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def interpolated_series(treated: DataFrame, stage: Stage = _identity) -> DataFrame:
+    """Rollup on the gap-free spine, zero-filled and interpolated.
+
+    ``stage`` stores the rollup (one row per day), which the spine, the fill
+    and the interpolation all read; the event-level work then runs once."""
+    rollup = stage(daily_rollup(treated))
     spine = daily_spine(rollup)
     return daily_interpolated(daily_filled(spine, rollup))
 
 
-def full_series(treated: DataFrame) -> DataFrame:
+def full_series(treated: DataFrame, stage: Stage = _identity) -> DataFrame:
     """The full profile's daily series from treated events."""
-    s = interpolated_series(treated)
-    s = pct_change(moving_averages(s))
-    s = calendar_features(s)
-    s = standardised(s, SCALED_COLUMNS)
+    s = interpolated_series(treated, stage)
+    s = calendar_features(pct_change(moving_averages(s)))
+    s = standardised(stage(s), SCALED_COLUMNS)
     return s.select(*FULL_SERIES_COLUMNS)
 
 
-def dashboard_series(treated_dashboard: DataFrame) -> DataFrame:
+def dashboard_series(treated_dashboard: DataFrame, stage: Stage = _identity) -> DataFrame:
     """The dashboard profile's daily series from its treated events."""
-    rollup = dashboard_rollup(treated_dashboard)
+    rollup = stage(dashboard_rollup(treated_dashboard))
     spine = daily_spine(rollup)
     s = daily_filled(spine, rollup, counts=["quake_count", "tsunami_count"])
     s = daily_interpolated(s, columns=["avg_magnitude", "max_magnitude", "avg_depth"])
     s = calendar_features(moving_averages(s), weekend=False)
-    s = standardised(s, DASHBOARD_SCALED, nulls_as_zero=True)
+    s = standardised(stage(s), DASHBOARD_SCALED, nulls_as_zero=True)
     return s.select(*DASHBOARD_SERIES_COLUMNS)
 
 

@@ -12,7 +12,7 @@ reduced in every task before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,28 +99,39 @@ def keep_valid_range(events: DataFrame) -> DataFrame:
     return events.where(F.expr(RANGE_RULE))
 
 
-def treat_steps(raw: DataFrame) -> dict[str, DataFrame]:
-    """Every intermediate of the full treatment, by step name."""
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def treat_steps(raw: DataFrame, stage: Stage = _identity) -> dict[str, DataFrame]:
+    """Every intermediate of the full treatment, by step name.
+
+    ``stage`` stores the rows kept by step 4, which feed both the sig median
+    and the remaining steps (for example ``eventlens.session.checkpointed``)."""
     steps = {}
     steps["time"] = drop_missing_time(raw)
     steps["dedup_rows"] = drop_duplicate_rows(steps["time"])
     steps["dedup_id"] = keep_first_per_id(steps["dedup_rows"])
-    steps["required"] = drop_missing_required(steps["dedup_id"])
+    steps["required"] = stage(drop_missing_required(steps["dedup_id"]))
     filled = fill_defaults(steps["required"])
     steps["imputed"] = impute_sig(filled)
     steps["treated"] = keep_valid_range(steps["imputed"])
     return steps
 
 
-def treat(raw: DataFrame) -> DataFrame:
+def treat(raw: DataFrame, stage: Stage = _identity) -> DataFrame:
     """Full-profile treatment: the twelve event columns of the surviving rows.
 
     Whole-row deduplication is implied by keeping the first row per id (the
     first row of an id is the first of its whole-row group), so the chain skips
-    that shuffle; ``drop_duplicate_rows`` remains for its own report.
+    that shuffle; ``drop_duplicate_rows`` remains for its own report.  ``stage``
+    stores the rows kept by step 4, read by the median and by the later steps.
     """
     kept = keep_first_per_id(drop_missing_time(raw))
-    required = drop_missing_required(kept)
+    required = stage(drop_missing_required(kept))
     return keep_valid_range(impute_sig(fill_defaults(required))).select(*EVENT_COLUMNS)
 
 

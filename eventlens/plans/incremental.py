@@ -161,7 +161,7 @@ def rollup_pulls(
     spark: SparkSession,
     data_dir: str,
     root: str,
-    pulls_per_batch: int = 64,
+    pulls_per_batch: int = 128,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Fold every pull not processed yet into the stored daily table, in

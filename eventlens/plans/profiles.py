@@ -9,6 +9,9 @@ artifact, not from the raw feed.  A re-run overwrites every artifact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from eventlens import schema
 from eventlens.operators import audit, explore, series, treat
 from eventlens.operators.explore import _anomalies_sql
 from eventlens.operators.series import _DASHBOARD_SERIES, _SERIES
+from eventlens.session import checkpointed
 from eventlens.sources import feed
 
 FULL_ARTIFACTS = [
@@ -92,9 +96,15 @@ def summary(raw: DataFrame, treated: DataFrame, daily: DataFrame, anomalies: Dat
     )
 
 
-def _gap_stage(art: Artifacts, events: DataFrame, name: str) -> DataFrame:
-    """Event gaps once, stored as a working table shared by two reports."""
-    return art.write(f"_work/{name}", events)
+def _concurrently(*tasks: Callable[[], object]) -> list:
+    """Run independent stages as concurrent Spark jobs.
+
+    Most artifacts depend only on the raw or the treated table; submitting
+    them together lets the scheduler fill executors that a single small job
+    would leave idle.  The first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
@@ -102,21 +112,37 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
 
     Fails at the decomposition when the daily series has under 60 days."""
     art = Artifacts(spark, out_root)
-    raw = art.write("01_raw_events", feed.raw_events(spark, data_dir).select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS))
-    art.write("02_missing", audit.missing_profile(raw))
-    art.write("03_duplicates", audit.duplicate_profile(raw))
-    gaps = _gap_stage(art, audit.event_gaps(feed.raw_events(spark, data_dir)), "gaps")
-    art.write("04_gap_statistics", audit.gap_statistics(gaps))
-    art.write("05_long_gaps", audit.long_gaps_over_percentile(gaps))
-    art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES))
-    art.write("07_inconsistencies", audit.rule_violations(raw))
-    treated = art.write("08_treated_events", treat.treat(raw))
-    daily = art.write("09_daily_series", series.full_series(treated))
-    art.write("10_descriptive_statistics", explore.describe(daily, explore.FULL_DESCRIBE))
-    art.write("11_correlations", explore.correlation(daily, explore.FULL_CORR))
-    anomalies = art.write("12_anomalous_days", explore.anomalous_days(daily))
-    art.write("13_decomposition", explore.decomposition(daily, on_short="fail"))
-    art.write("14_top_days", explore.top_days(daily))
+    events = feed.raw_events(spark, data_dir)
+    raw = art.write("01_raw_events", events.select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS))
+
+    def gap_reports() -> None:
+        gaps = art.write("_work/gaps", audit.event_gaps(events))
+        _concurrently(
+            lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps)),
+            lambda: art.write("05_long_gaps", audit.long_gaps_over_percentile(gaps)),
+        )
+
+    def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:
+        treated = art.write("08_treated_events", treat.treat(raw, checkpointed))
+        daily = art.write("09_daily_series", series.full_series(treated, checkpointed))
+        results = _concurrently(
+            lambda: art.write("10_descriptive_statistics", explore.describe(daily, explore.FULL_DESCRIBE)),
+            lambda: art.write("11_correlations", explore.correlation(daily, explore.FULL_CORR)),
+            lambda: art.write("12_anomalous_days", explore.anomalous_days(daily)),
+            lambda: art.write("13_decomposition", explore.decomposition(daily, on_short="fail")),
+            lambda: art.write("14_top_days", explore.top_days(daily)),
+        )
+        return treated, daily, results[2]
+
+    results = _concurrently(
+        lambda: art.write("02_missing", audit.missing_profile(raw)),
+        lambda: art.write("03_duplicates", audit.duplicate_profile(raw)),
+        lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES)),
+        lambda: art.write("07_inconsistencies", audit.rule_violations(raw)),
+        gap_reports,
+        treatment,
+    )
+    treated, daily, anomalies = results[-1]
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 
@@ -125,23 +151,44 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
 
     A series too short to decompose skips that artifact without failing."""
     art = Artifacts(spark, out_root)
-    raw = art.write("01_raw_events", feed.raw_dashboard_events(spark, data_dir).drop("src_file", "src_row"))
-    art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS))
-    art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS))
-    gaps = _gap_stage(art, audit.with_gaps(feed.raw_dashboard_events(spark, data_dir)), "gaps")
-    art.write("04_gap_statistics", audit.gap_statistics(gaps))
-    art.write("05_long_gaps", long_gaps_24h(gaps))
-    art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD))
-    art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD))
-    treated = art.write("08_treated_events", treat.treat_dashboard(raw).select(*schema.DASHBOARD_COLUMNS))
-    daily = art.write("09_daily_series", series.dashboard_series(treated))
-    art.write("10_descriptive_statistics", explore.describe(daily, explore.DASHBOARD_DESCRIBE, amplitude=False))
-    art.write("11_correlations", explore.correlation(daily, explore.DASHBOARD_CORR))
-    anomalies = art.write("12_anomalous_days", explore.anomalous_days(daily))
-    decomposition = explore.decomposition(daily, on_short="empty")
-    if daily.count() >= 60:
-        art.write("13_decomposition", decomposition)
-    art.write("14_top_days", explore.top_days(daily))
+    events = feed.raw_dashboard_events(spark, data_dir)
+    raw = art.write("01_raw_events", events.drop("src_file", "src_row"))
+
+    def gap_reports() -> None:
+        gaps = art.write("_work/gaps", audit.with_gaps(events).drop("src_file", "src_row"))
+        _concurrently(
+            lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps)),
+            lambda: art.write("05_long_gaps", long_gaps_24h(gaps)),
+        )
+
+    def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:
+        treated = art.write("08_treated_events", treat.treat_dashboard(raw).select(*schema.DASHBOARD_COLUMNS))
+        daily = art.write("09_daily_series", series.dashboard_series(treated, checkpointed))
+
+        def decomposition() -> None:
+            if daily.count() >= 60:
+                art.write("13_decomposition", explore.decomposition(daily, on_short="empty"))
+
+        results = _concurrently(
+            lambda: art.write(
+                "10_descriptive_statistics", explore.describe(daily, explore.DASHBOARD_DESCRIBE, amplitude=False)
+            ),
+            lambda: art.write("11_correlations", explore.correlation(daily, explore.DASHBOARD_CORR)),
+            lambda: art.write("12_anomalous_days", explore.anomalous_days(daily)),
+            decomposition,
+            lambda: art.write("14_top_days", explore.top_days(daily)),
+        )
+        return treated, daily, results[2]
+
+    results = _concurrently(
+        lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS)),
+        lambda: art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS)),
+        lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD)),
+        lambda: art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD)),
+        gap_reports,
+        treatment,
+    )
+    treated, daily, anomalies = results[-1]
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 

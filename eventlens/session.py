@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -47,3 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for one job's tables under the shared folder."""
     return "/".join([shared_dir(spark), "eventlens", *parts])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and
+    continue from the stored rows.
+
+    Used where one result feeds several passes (a median and the rows it
+    fills, a daily series and its statistics): the passes read the stored rows
+    instead of recomputing the shuffles behind them, and a lost executor
+    recovers from the stored copy.  One write job, unlike an RDD checkpoint,
+    which computes its input a second time to save it.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

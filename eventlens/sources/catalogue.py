@@ -95,7 +95,7 @@ def upsert_pulls(
     spark: SparkSession,
     data_dir: str,
     root: str,
-    pulls_per_batch: int = 64,
+    pulls_per_batch: int = 128,
     compact_every: int = 16,
     max_batches: int | None = None,
 ) -> DataFrame:

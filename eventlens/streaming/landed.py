@@ -9,7 +9,7 @@ and a restart give the same final tables.
 
 * ``daily_distinct``: per-day rollup of events counted once per id, the first
   valid timed line of an id (in landing order) deciding its values.  Each batch
-  stores its new first lines (partitioned by day) and rewrites only the days it
+  stores its new first lines (clustered by day) and rewrites only the days it
   changed; readers keep the latest row per day.
 * ``latest_versions``: current catalogue of the newest line per id, merged
   batch by batch in a keyed store.
@@ -133,7 +133,9 @@ class DailyDistinct:
             cand = joined.where(F.col("_pk").isNull() | (F.struct(*LINE_ORDER) < F.col("_pk")))
             moved = cand.where(F.col("_pd").isNotNull()).select(F.col("_pd").alias("day"))
             cand = cand.drop("_pk", "_pd")
-        cand.write.mode("overwrite").partitionBy("day").parquet(self.log.part("kept", batch))
+        # Clustered by day inside each file, so the per-day rereads below skip
+        # row groups by their day statistics.
+        cand.sortWithinPartitions("day").write.mode("overwrite").parquet(self.log.part("kept", batch))
         touched = cand.select("day") if moved is None else cand.select("day").unionByName(moved)
         days = [r["day"] for r in touched.distinct().collect()]
         if days:

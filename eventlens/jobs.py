@@ -83,18 +83,19 @@ def pull_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _parsed_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    prepare(spark)
+    return lines.store(spark, feed.read_table(spark, data_dir, "feed_lines"), _root(spark, "feed_lines", data_dir))
+
+
 def feed_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid landed lines as flat events; invalid ones are stored in quarantine."""
-    prepare(spark)
-    valid, _ = lines.parse_and_store(
-        spark, feed.read_table(spark, data_dir, "feed_lines"), _root(spark, "feed_lines", data_dir)
-    )
-    return valid
+    return _parsed_lines(spark, data_dir)[0]
 
 
 def feed_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare(spark)
-    return lines.quarantine(lines.classify(feed.read_table(spark, data_dir, "feed_lines")))
+    """The stored quarantine side of line parsing."""
+    return _parsed_lines(spark, data_dir)[1]
 
 
 # ---------------------------------------------------------------- audit

@@ -84,7 +84,13 @@ def _reason(body: Column, doc: Column, v: Column) -> Column:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields and ``reason`` (null when valid)."""
+    """Every line with its parsed fields and ``reason`` (null when valid).
+
+    The two parses sit in their own projection, referenced many times by the
+    checks, so each line is parsed once.  Filtering on ``reason`` directly
+    would let the optimizer push the checks below that projection and parse
+    again per check: ``store`` writes the classified lines once and the two
+    outcomes are read back from storage."""
     body = F.col("body")
     doc = F.from_json(body, DOCUMENT_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     staged = lines.select("file_name", "line_no", "landed_at", "body", doc.alias("doc"), F.try_parse_json(body).alias("v"))
@@ -124,26 +130,28 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def parse_and_store(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+def store(
+    spark: SparkSession, lines: DataFrame, out_root: str, extra: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Parse once and write both outcomes in one pass, partitioned by outcome;
-    returns (valid events, quarantine) read back from storage."""
-    classified = classify(lines)
+    returns (valid events, quarantine) read back from storage.  ``extra`` names
+    further ``properties`` fields to keep on valid rows."""
     doc = F.col("doc")
-    stored = classified.select(
+    stored = classify(lines).select(
         "file_name",
         "line_no",
         "landed_at",
         *_flat(doc),
+        *[doc["properties"][e].alias(e) for e in extra],
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
         "reason",
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     stored.write.mode("overwrite").partitionBy("outcome").parquet(out_root)
-    back = spark.read.parquet(out_root)
-    valid = back.where(F.col("outcome") == "valid").select(*PARSED_COLUMNS)
+    schema = T.StructType(
+        [f for f in stored.schema.fields if f.name != "outcome"] + [T.StructField("outcome", T.StringType())]
+    )
+    back = spark.read.schema(schema).parquet(out_root)
+    valid = back.where(F.col("outcome") == "valid").select(*PARSED_COLUMNS, *extra)
     bad = back.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
     return valid, bad
-
-
-# Fields of ``properties`` beyond the flat event that some consumers need.
-EXTRA_PROPERTIES = [f.name for f in PROPERTIES.fields if f.name in ("updated",)]

@@ -26,6 +26,7 @@ from eventlens.plans.batches import BatchLog
 from eventlens.schema import FEED_LINES
 from eventlens.sources.catalogue import Catalogue
 from eventlens.sources.lines import classify, valid_events
+from eventlens.sources.lines import store as store_lines
 from eventlens.functions.columns import utc_day
 
 LINE_ORDER = ["landed_at", "file_name", "line_no"]
@@ -82,9 +83,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, stop_after: int | None = N
             raise
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
+def _first_lines(events: DataFrame) -> DataFrame:
     """Valid timed lines reduced to the first line of every id in landing order."""
-    events = valid_events(classify(lines)).where(F.col("time").isNotNull())
+    events = events.where(F.col("time").isNotNull())
     payload = ["day", "magnitude", "depth", "tsunami", *LINE_ORDER]
     firsts = events.withColumn("day", utc_day("time")).groupBy("id").agg(
         F.min_by(F.struct(*payload), F.struct(*LINE_ORDER)).alias("_r")
@@ -118,8 +119,9 @@ class DailyDistinct:
 
     def handle(self, batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
+        events, _ = store_lines(self.spark, batch_df, self.log.part("lines", batch))
         staged = self.log.part("staging", batch)
-        _first_lines(batch_df).write.mode("overwrite").parquet(staged)
+        _first_lines(events).write.mode("overwrite").parquet(staged)
         cand = self.spark.read.parquet(staged)
         prev_rows = self.log.read("kept", batch - 1)
         moved = None
@@ -172,10 +174,10 @@ def daily_distinct(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Run (or resume) the per-day distinct-event stream; return the table."""
-    store = DailyDistinct(spark, root)
+    daily = DailyDistinct(spark, root)
     stream = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    _run(stream, store.handle, f"{root}/checkpoint", stop_after)
-    table = store.table()
+    _run(stream, daily.handle, f"{root}/checkpoint", stop_after)
+    table = daily.table()
     if table is None:
         return spark.createDataFrame(
             [],
@@ -194,18 +196,17 @@ def latest_versions(
 ) -> DataFrame:
     """Run (or resume) the streaming upsert of the newest line per id."""
     order = ["_has_updated", "updated", *LINE_ORDER]
-    store = Catalogue(spark, root, order_by=order)
+    keyed = Catalogue(spark, root, order_by=order)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        events = valid_events(classify(batch_df), extra=("updated",)).withColumn(
-            "updated", F.timestamp_millis("updated")
-        )
+        events, _ = store_lines(spark, batch_df, keyed.log.part("lines", batch_id + 1), extra=("updated",))
+        events = events.withColumn("updated", F.timestamp_millis("updated"))
         rows = events.withColumn("_has_updated", F.col("updated").isNotNull())
-        store.merge(batch_id + 1, rows.select("id", *[c for c in rows.columns if c != "id"]), [batch_id])
+        keyed.merge(batch_id + 1, rows.select("id", *[c for c in rows.columns if c != "id"]), [batch_id])
 
     stream = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
     _run(stream, handle, f"{root}/checkpoint", stop_after)
-    current = store.current()
+    current = keyed.current()
     if current is None:
         return spark.createDataFrame(
             [],

@@ -67,15 +67,30 @@ class BatchLog:
         return df if keep_batch else df.drop("batch")
 
 
-def pending_units(units: DataFrame, log: BatchLog) -> list[int]:
-    """Unit ids (column ``unit``, ordered by ``order``) not yet committed.
+def pending_units(units: DataFrame, log: BatchLog) -> list[tuple[int, int]]:
+    """(unit id, rows) of units (columns ``unit``, ``order``, ``rows``) not yet
+    committed, in ``order``.
 
-    The list holds one id per pending unit (pull or file), never data rows.
+    The list holds one small entry per pending unit (pull or file), never data rows.
     """
     done = log.committed().select("unit")
     todo = units.join(done, "unit", "left_anti").orderBy("order", "unit")
-    return [int(r["unit"]) for r in todo.select("unit").collect()]
-
-
-def chunks(items: Sequence[int], size: int) -> list[list[int]]:
-    return [list(items[i : i + size]) for i in range(0, len(items), size)]
+    return [(int(r["unit"]), int(r["rows"])) for r in todo.select("unit", "rows").collect()]
+
+
+def batches(units: Sequence[tuple[int, int]], max_rows: int, max_units: int | None = None) -> list[list[int]]:
+    """Consecutive groups of units holding at most ``max_rows`` rows (a larger
+    unit forms its own group) and at most ``max_units`` units."""
+    groups: list[list[int]] = []
+    current: list[int] = []
+    rows = 0
+    for unit, n in units:
+        full = current and (rows + n > max_rows or (max_units is not None and len(current) >= max_units))
+        if full:
+            groups.append(current)
+            current, rows = [], 0
+        current.append(unit)
+        rows += n
+    if current:
+        groups.append(current)
+    return groups

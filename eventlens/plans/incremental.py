@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_day
 from eventlens.operators.treat import RANGE_RULE, REQUIRED
-from eventlens.plans.batches import BatchLog, chunks, pending_units
+from eventlens.plans.batches import BatchLog, batches, pending_units
 from eventlens.sources.feed import flat_events, read_table
 
 DAILY_COLUMNS = [
@@ -161,18 +161,23 @@ def rollup_pulls(
     spark: SparkSession,
     data_dir: str,
     root: str,
-    pulls_per_batch: int = 128,
+    pulls_per_batch: int | None = None,
+    rows_per_batch: int = 5_000_000,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Fold every pull not processed yet into the stored daily table, in
-    ingestion order, and return the table.  ``max_batches`` stops early as a
+    ingestion order, and return the table.  A batch holds consecutive pulls
+    with at most ``rows_per_batch`` delivered rows (and ``pulls_per_batch``
+    pulls); the stored table is exact after every batch.  ``max_batches`` stops early as a
     crash would; the next call resumes after the last committed batch."""
     feed = read_table(spark, data_dir, "quake_feed")
     store = IncrementalRollup(spark, root)
-    units = feed.groupBy(F.col("fetch_id").alias("unit")).agg(F.min("fetched_at").alias("order"))
+    units = feed.groupBy(F.col("fetch_id").alias("unit")).agg(
+        F.min("fetched_at").alias("order"), F.count(F.lit(1)).alias("rows")
+    )
     todo = pending_units(units, store.log)
     batch = store.log.last_batch()
-    for i, group in enumerate(chunks(todo, pulls_per_batch)):
+    for i, group in enumerate(batches(todo, rows_per_batch, pulls_per_batch)):
         if max_batches is not None and i >= max_batches:
             break
         batch += 1

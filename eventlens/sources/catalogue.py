@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans.batches import BatchLog, chunks, pending_units
+from eventlens.plans.batches import BatchLog, batches, pending_units
 from eventlens.sources.feed import FLAT_EVENTS_SQL, flat_events, read_table, with_sql
 
 CATALOGUE_COLUMNS = [
@@ -95,20 +95,24 @@ def upsert_pulls(
     spark: SparkSession,
     data_dir: str,
     root: str,
-    pulls_per_batch: int = 128,
+    pulls_per_batch: int | None = None,
+    rows_per_batch: int = 5_000_000,
     compact_every: int = 16,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Merge every pull of ``quake_feed`` not merged yet, in ingestion order,
-    ``pulls_per_batch`` pulls per batch, and return the current catalogue.
+    and return the current catalogue.  A batch holds consecutive pulls with at
+    most ``rows_per_batch`` delivered rows (and ``pulls_per_batch`` pulls).
 
     ``max_batches`` stops early (as a crash would); a later call resumes."""
     feed = read_table(spark, data_dir, "quake_feed")
     store = Catalogue(spark, root, compact_every)
-    units = feed.groupBy(F.col("fetch_id").alias("unit")).agg(F.min("fetched_at").alias("order"))
+    units = feed.groupBy(F.col("fetch_id").alias("unit")).agg(
+        F.min("fetched_at").alias("order"), F.count(F.lit(1)).alias("rows")
+    )
     todo = pending_units(units, store.log)
     batch = store.log.last_batch()
-    for i, group in enumerate(chunks(todo, pulls_per_batch)):
+    for i, group in enumerate(batches(todo, rows_per_batch, pulls_per_batch)):
         if max_batches is not None and i >= max_batches:
             break
         batch += 1

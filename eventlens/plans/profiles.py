@@ -2,10 +2,10 @@
 each result written as a named artifact under one output root.
 
 Artifacts are Parquet folders named ``01_raw_events`` .. ``15_summary``.
-Independent stages run as concurrent jobs; a stage that builds on another
-reads it back from its written artifact (treated events, daily series), which
-cuts the lineage there: a lost executor recomputes from the last artifact, not
-from the raw feed.  A re-run overwrites every artifact.
+Stages read their inputs back from the written artifacts (raw, treated and
+daily tables), which cuts the lineage there: a lost executor recomputes from
+the last artifact, not from the raw feed.  Independent stages run as
+concurrent jobs.  A re-run overwrites every artifact.
 """
 
 from __future__ import annotations
@@ -115,9 +115,7 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
     Fails at the decomposition when the daily series has under 60 days."""
     art = Artifacts(spark, out_root)
     events = feed.raw_events(spark, data_dir)
-    # Every first-level stage projects the feed itself, so none waits for the
-    # raw artifact; the projection reads only the nested fields it needs.
-    raw = events.select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
+    raw = art.write("01_raw_events", events.select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS))
 
     def gap_reports() -> None:
         gaps = art.write("_work/gaps", audit.event_gaps(events))
@@ -139,7 +137,6 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         return treated, daily, results[2]
 
     results = _concurrently(
-        lambda: art.write("01_raw_events", raw),
         lambda: art.write("02_missing", audit.missing_profile(raw)),
         lambda: art.write("03_duplicates", audit.duplicate_profile(raw)),
         lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES)),
@@ -157,7 +154,7 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
     A series too short to decompose skips that artifact without failing."""
     art = Artifacts(spark, out_root)
     events = feed.raw_dashboard_events(spark, data_dir)
-    raw = events.drop("src_file", "src_row")
+    raw = art.write("01_raw_events", events.drop("src_file", "src_row"))
 
     def gap_reports() -> None:
         gaps = art.write("_work/gaps", audit.with_gaps(events).drop("src_file", "src_row"))
@@ -186,7 +183,6 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
         return treated, daily, results[2]
 
     results = _concurrently(
-        lambda: art.write("01_raw_events", raw),
         lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS)),
         lambda: art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS)),
         lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD)),

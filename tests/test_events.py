@@ -129,3 +129,33 @@ def test_filters_pass_exact_regions_and_inclusive_ranges(spark, scratch):
     assert kpis[2]["events"] == 0 and kpis[2]["avg_magnitude"] is None and kpis[2]["tsunamis"] == 0
     assert pd.isna(kpis[3]["max_magnitude"])
     assert spark.read.parquet(f"{folder}/view_filters.parquet").where(F.size("regions") == 0).count() == 1
+
+
+def test_geojson_documents_null_safe(spark, scratch):
+    # A made-up two-feature document: one complete, one with null time, null
+    # magnitude and null geometry; written once per line and once pretty-printed.
+    doc = (
+        '{"type":"FeatureCollection","metadata":{"generated":1,"count":2,"status":200},"features":['
+        '{"type":"Feature","id":"aa1","properties":{"time":1704067200000,"mag":2.7,"place":"5 km W of Q, Zed",'
+        '"tsunami":1,"sig":50,"ids":",aa1,bb2,"},"geometry":{"type":"Point","coordinates":[-70.5,-33.1,12.0]}},'
+        '{"type":"Feature","id":"aa2","properties":{"time":null,"mag":null,"place":null},"geometry":null}]}'
+    )
+    from eventlens.sources.geojson import read_event_documents
+
+    with open(f"{scratch}/one.json", "w") as fh:
+        fh.write(doc + "\n")
+    os_pretty = f"{scratch}/pretty"
+    import os
+
+    os.makedirs(os_pretty)
+    with open(f"{os_pretty}/doc.json", "w") as fh:
+        fh.write(doc.replace(",", ",\n"))
+    for path, multi in ((f"{scratch}/one.json", False), (os_pretty, True)):
+        rows = {r["id"]: r for r in read_event_documents(spark, path, multi_line=multi).collect()}
+        assert set(rows) == {"aa1", "aa2"}
+        a, b = rows["aa1"], rows["aa2"]
+        assert (a["latitude"], a["longitude"], a["depth"], a["magnitude"]) == (-33.1, -70.5, 12.0, 2.7)
+        assert a["time"] == dt.datetime(2024, 1, 1)
+        assert b["time"] is None and b["magnitude"] is None and b["latitude"] is None
+    dash = {r["id"]: r for r in read_event_documents(spark, f"{scratch}/one.json", profile="dashboard").collect()}
+    assert dash[",aa1,bb2,"]["region"] == "Zed" and dash[None]["region"] == "Desconhecido"

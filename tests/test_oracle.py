@@ -89,9 +89,13 @@ PAIRS = {
 
 ORDERED = {"table_export"}
 
+# The copy with nulls, repeated rows and repeated keys checks every job; the
+# smallest regular tables check the jobs whose inputs differ most from it.
+ON_SMALL = ["event_gaps", "treated_events", "daily_series_full", "decomposition", "full_profile_run", "filter_events"]
+CASES = [("odd", n) for n in sorted(PAIRS)] + [("sf0.001", n) for n in ON_SMALL]
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(PAIRS))
+
+@pytest.mark.parametrize("folder,name", CASES)
 def test_job_equals_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     result = getattr(jobs, name)(spark, data_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +85,11 @@ def pull_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the landed lines into a fresh pair of tables for this call, so a
+    later call never replaces files an earlier result still reads."""
     prepare(spark)
-    return lines.store(spark, feed.read_table(spark, data_dir, "feed_lines"), _root(spark, "feed_lines", data_dir))
+    out = f"{_root(spark, 'feed_lines', data_dir)}/{uuid.uuid4().hex}"
+    return lines.store(spark, feed.read_table(spark, data_dir, "feed_lines"), out)
 
 
 def feed_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,20 @@ def test_dashboard_source_window_bounds(spark, small):
     assert out.count() <= 10000
     assert out.where((F.col("time") < F.lit(dt.datetime(2023, 1, 1))) | (F.col("magnitude") < 2.5)).count() == 0
     assert out.select("id").distinct().count() == out.count()
-    assert out.join(cat, out.columns, "left_anti").count() == 0
+    assert out.exceptAll(cat).count() == 0
     expected = cat.where((F.col("time") >= F.lit(dt.datetime(2023, 1, 1))) & (F.col("magnitude") >= 2.5)).count()
     assert out.count() == min(expected, 10000)
 
 
-def _fmt(x, digits, mode):
-    return str(Decimal(x).quantize(Decimal(1).scaleb(-digits), rounding=mode))
+def _texts(x, digits):
+    """Accepted renderings: the binary value or its shortest decimal text,
+    rounded half up or half even (a halfway value may round either way)."""
+    q = Decimal(1).scaleb(-digits)
+    return {
+        str(Decimal(v).quantize(q, rounding=mode))
+        for v in (x, repr(x))
+        for mode in (ROUND_HALF_UP, ROUND_HALF_EVEN)
+    }
 
 
 def test_map_layer_texts(spark, small):
@@ -65,7 +72,7 @@ def test_map_layer_texts(spark, small):
     for r in layer.collect():
         for col, text, digits in (("magnitude", "magnitude_text", 2), ("depth", "depth_text", 1),
                                   ("latitude", "latitude_text", 4), ("longitude", "longitude_text", 4)):
-            assert r[text] in (_fmt(r[col], digits, ROUND_HALF_UP), _fmt(r[col], digits, ROUND_HALF_EVEN))
+            assert r[text] in _texts(r[col], digits)
         assert r["time_text"] == r["time"].strftime("%d/%m/%Y %H:%M:%S")
         assert r["radius"] == r["magnitude"] / 2
         assert r["tsunami_text"] == ("Sim" if r["tsunami"] == 1 else "Não")

@@ -97,34 +97,38 @@ def daily_filled(
     )
 
 
-def _interpolate(c: str, keys: Sequence[str]) -> Column:
-    point = F.when(F.col(c).isNotNull(), F.struct(F.col("date").alias("d"), F.col(c).alias("v")))
-    # Both frames grow from the start of an ordering (forward for the previous
-    # known day, backward for the next one), which Spark evaluates in one pass;
-    # a frame running to UNBOUNDED FOLLOWING would be recomputed per row.
-    before = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
-    prev = F.last(point, ignorenulls=True).over(before)
-    nxt = F.last(point, ignorenulls=True).over(after)
-    span = F.datediff(nxt["d"], prev["d"])
-    linear = prev["v"] + (nxt["v"] - prev["v"]) * F.datediff(F.col("date"), prev["d"]) / span
-    return (
-        F.when(F.col(c).isNotNull(), F.col(c))
-        .when(prev.isNull(), F.lit(None).cast("double"))
-        .when(nxt.isNull(), prev["v"])
-        .otherwise(linear)
-    )
-
-
 def daily_interpolated(
     filled: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = MEAN_COLUMNS
 ) -> DataFrame:
     """Nulls between two known days take the straight line between them in
-    calendar days; leading nulls stay, trailing ones take the last value."""
-    return filled.select(
-        *[_interpolate(c, keys).alias(c) if c in columns else F.col(c) for c in filled.columns]
+    calendar days; leading nulls stay, trailing ones take the last value.
+
+    The nearest known (day, value) before and after every day come from two
+    windows that both grow from the start of an ordering (forward and
+    backward), which Spark evaluates in one pass each; a frame running to
+    UNBOUNDED FOLLOWING would be recomputed for every row."""
+    before = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*keys).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    known = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("date").alias("d"), F.col(c).alias("v"))) for c in columns}
+    neighbours = filled.select(
+        "*",
+        *[F.last(known[c], ignorenulls=True).over(before).alias(f"_p_{c}") for c in columns],
+        *[F.last(known[c], ignorenulls=True).over(after).alias(f"_n_{c}") for c in columns],
     )
 
+    def fill(c: str) -> Column:
+        prev, nxt = F.col(f"_p_{c}"), F.col(f"_n_{c}")
+        span = F.datediff(nxt["d"], prev["d"])
+        linear = prev["v"] + (nxt["v"] - prev["v"]) * F.datediff(F.col("date"), prev["d"]) / span
+        return (
+            F.when(F.col(c).isNotNull(), F.col(c))
+            .when(prev.isNull(), F.lit(None).cast("double"))
+            .when(nxt.isNull(), prev["v"])
+            .otherwise(linear)
+        )
+
+    return neighbours.select(*[fill(c).alias(c) if c in columns else F.col(c) for c in filled.columns])
+
 
 def moving_averages(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("date")

@@ -109,6 +109,8 @@ def test_stream_latest_versions_resume(spark, small, scratch):
 
 
 def test_line_validity_partitions_every_line(spark):
+    # Made-up landed lines: valid, quoted number, empty, truncated, numeric id,
+    # fractional integer, two coordinates, array, non-object properties, numeric place.
     lines = spark.createDataFrame(
         [
             ("f", 1, dt.datetime(2025, 7, 1), '{"type":"Feature","id":"a","properties":{"time":1751385518135,"mag":3.2,"place":"x, Y"},"geometry":{"type":"Point","coordinates":[1.0,2.0,3.0]}}'),

@@ -2,9 +2,10 @@
 each result written as a named artifact under one output root.
 
 Artifacts are Parquet folders named ``01_raw_events`` .. ``15_summary``.
-Stages read their inputs back from the written artifacts (raw, treated and
-daily tables), which cuts the lineage there: a lost executor recomputes from
-the last artifact, not from the raw feed.  Independent stages run as
+Stages read their inputs back from the written artifacts they build on (raw
+events for the audits, treated events for the daily series, the daily series
+for its exploration), which cuts the lineage there: a lost executor recomputes
+from the last artifact, not from the raw feed.  Independent branches run as
 concurrent jobs.  A re-run overwrites every artifact.
 """
 
@@ -112,10 +113,24 @@ def _concurrently(*tasks: Callable[[], object]) -> list:
 def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Full profile over every delivered row; returns the summary row.
 
-    Fails at the decomposition when the daily series has under 60 days."""
+    Three branches run concurrently: the raw artifact and the audits read
+    from it, the gap reports, and the treatment with the daily series and its
+    exploration (which projects the feed itself instead of waiting for the
+    raw artifact).  Fails at the decomposition when the daily series has under
+    60 days."""
     art = Artifacts(spark, out_root)
     events = feed.raw_events(spark, data_dir)
-    raw = art.write("01_raw_events", events.select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS))
+    flat = events.select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
+
+    def audits() -> DataFrame:
+        raw = art.write("01_raw_events", flat)
+        _concurrently(
+            lambda: art.write("02_missing", audit.missing_profile(raw)),
+            lambda: art.write("03_duplicates", audit.duplicate_profile(raw)),
+            lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES)),
+            lambda: art.write("07_inconsistencies", audit.rule_violations(raw)),
+        )
+        return raw
 
     def gap_reports() -> None:
         gaps = art.write("_work/gaps", audit.event_gaps(events))
@@ -125,7 +140,7 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         )
 
     def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:
-        treated = art.write("08_treated_events", treat.treat(raw, checkpointed))
+        treated = art.write("08_treated_events", treat.treat(flat, checkpointed))
         daily = art.write("09_daily_series", series.full_series(treated, checkpointed))
         results = _concurrently(
             lambda: art.write("10_descriptive_statistics", explore.describe(daily, explore.FULL_DESCRIBE)),
@@ -136,25 +151,28 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         )
         return treated, daily, results[2]
 
-    results = _concurrently(
-        lambda: art.write("02_missing", audit.missing_profile(raw)),
-        lambda: art.write("03_duplicates", audit.duplicate_profile(raw)),
-        lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES)),
-        lambda: art.write("07_inconsistencies", audit.rule_violations(raw)),
-        gap_reports,
-        treatment,
-    )
-    treated, daily, anomalies = results[-1]
+    raw, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 
 def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Dashboard profile over every delivered row; returns the summary row.
 
-    A series too short to decompose skips that artifact without failing."""
+    Branches run as in the full profile.  A series too short to decompose
+    skips that artifact without failing."""
     art = Artifacts(spark, out_root)
     events = feed.raw_dashboard_events(spark, data_dir)
-    raw = art.write("01_raw_events", events.drop("src_file", "src_row"))
+    flat = events.drop("src_file", "src_row")
+
+    def audits() -> DataFrame:
+        raw = art.write("01_raw_events", flat)
+        _concurrently(
+            lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS)),
+            lambda: art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS)),
+            lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD)),
+            lambda: art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD)),
+        )
+        return raw
 
     def gap_reports() -> None:
         gaps = art.write("_work/gaps", audit.with_gaps(events).drop("src_file", "src_row"))
@@ -164,7 +182,7 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
         )
 
     def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:
-        treated = art.write("08_treated_events", treat.treat_dashboard(raw).select(*schema.DASHBOARD_COLUMNS))
+        treated = art.write("08_treated_events", treat.treat_dashboard(flat).select(*schema.DASHBOARD_COLUMNS))
         daily = art.write("09_daily_series", series.dashboard_series(treated, checkpointed))
 
         def decomposition() -> None:
@@ -182,15 +200,7 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
         )
         return treated, daily, results[2]
 
-    results = _concurrently(
-        lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS)),
-        lambda: art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS)),
-        lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD)),
-        lambda: art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD)),
-        gap_reports,
-        treatment,
-    )
-    treated, daily, anomalies = results[-1]
+    raw, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.columns import nan_to_null
-from eventlens.schema import FEATURE_DOCUMENT, PROPERTIES
+from eventlens.schema import FEATURE_DOCUMENT
 
 CORRUPT = "_corrupt_record"
 DOCUMENT_WITH_CORRUPT = T.StructType([*FEATURE_DOCUMENT.fields, T.StructField(CORRUPT, T.StringType())])
 
-# JSON paths that must hold a string, or be null/absent when optional.
-REQUIRED_STRINGS = ["$.id"]
+# JSON paths that must hold a string or be null/absent (``$.id`` must be a string).
 OPTIONAL_STRINGS = [
     "$.type",
     "$.properties.place",

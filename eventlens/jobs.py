@@ -36,14 +36,14 @@ def _root(spark: SparkSession, name: str, data_dir: str) -> str:
     return job_dir(spark, spark.sparkContext.applicationId, name, token)
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw(spark: SparkSession, data_dir: str, identity: bool = False) -> DataFrame:
     prepare(spark)
-    return feed.raw_events(spark, data_dir)
+    return feed.raw_events(spark, data_dir, identity)
 
 
-def _dash(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dash(spark: SparkSession, data_dir: str, identity: bool = False) -> DataFrame:
     prepare(spark)
-    return feed.raw_dashboard_events(spark, data_dir)
+    return feed.raw_dashboard_events(spark, data_dir, identity)
 
 
 def _filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,11 +138,11 @@ def audit_outliers_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.event_gaps(_raw(spark, data_dir))
+    return audit.event_gaps(_raw(spark, data_dir, identity=True))
 
 
 def event_gaps_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    gaps = audit.with_gaps(_dash(spark, data_dir), keys=["region"])
+    gaps = audit.with_gaps(_dash(spark, data_dir, identity=True), keys=["region"])
     return gaps.select("region", "id", "time", "fetch_id", "pos", "time_diff_hours")
 
 
@@ -164,7 +164,7 @@ def long_gaps_p99(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_gaps_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.long_gaps_24h(audit.with_gaps(_dash(spark, data_dir)))
+    return profiles.long_gaps_24h(audit.with_gaps(_dash(spark, data_dir, identity=True)))
 
 
 def hist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def hist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _steps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return treat.treat_steps(_raw(spark, data_dir).drop("src_file", "src_row"), checkpointed)
+    return treat.treat_steps(_raw(spark, data_dir), checkpointed)
 
 
 def treat_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +397,7 @@ def report_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment report rebuilt from the stored raw and treated artifacts."""
     prepare(spark)
     art = profiles.Artifacts(spark, _root(spark, "report", data_dir))
-    raw = art.write("01_raw_events", feed.raw_events(spark, data_dir).drop("src_file", "src_row"))
+    raw = art.write("01_raw_events", feed.raw_events(spark, data_dir))
     art.write("08_treated_events", treat.treat(raw, checkpointed))
     return profiles.before_after(art)
 

@@ -119,8 +119,8 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
     raw artifact).  Fails at the decomposition when the daily series has under
     60 days."""
     art = Artifacts(spark, out_root)
-    events = feed.raw_events(spark, data_dir)
-    flat = events.select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
+    events = feed.raw_events(spark, data_dir, identity=True)
+    flat = feed.raw_events(spark, data_dir).select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
 
     def audits() -> DataFrame:
         raw = art.write("01_raw_events", flat)
@@ -161,8 +161,8 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
     Branches run as in the full profile.  A series too short to decompose
     skips that artifact without failing."""
     art = Artifacts(spark, out_root)
-    events = feed.raw_dashboard_events(spark, data_dir)
-    flat = events.drop("src_file", "src_row")
+    events = feed.raw_dashboard_events(spark, data_dir, identity=True)
+    flat = feed.raw_dashboard_events(spark, data_dir)
 
     def audits() -> DataFrame:
         raw = art.write("01_raw_events", flat)

@@ -31,13 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered features plus a physical row identity.
-
-    ``src_file`` and ``src_row`` (file path and row index) tell exact
-    re-deliveries apart; Catalyst drops them wherever they are unused.
-    """
-    return read_table(spark, data_dir, "quake_feed").select(
+def read_feed(spark: SparkSession, data_dir: str, identity: bool = False) -> DataFrame:
+    """The delivered features, with ``identity`` also their physical row
+    identity: ``src_file`` and ``src_row`` (file path and row index) tell exact
+    re-deliveries apart where one copy must be singled out."""
+    feed = read_table(spark, data_dir, "quake_feed")
+    if not identity:
+        return feed
+    return feed.select(
         "*",
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.row_index").alias("src_row"),
@@ -106,12 +107,12 @@ def default_view(dashboard: DataFrame) -> DataFrame:
     )
 
 
-def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flat_events(read_feed(spark, data_dir))
+def raw_events(spark: SparkSession, data_dir: str, identity: bool = False) -> DataFrame:
+    return flat_events(read_feed(spark, data_dir, identity))
 
 
-def raw_dashboard_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard_events(read_feed(spark, data_dir))
+def raw_dashboard_events(spark: SparkSession, data_dir: str, identity: bool = False) -> DataFrame:
+    return dashboard_events(read_feed(spark, data_dir, identity))
 
 
 def ingest(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:

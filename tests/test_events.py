@@ -68,7 +68,7 @@ def test_gaps_equal_a_sorted_diff_with_copies_and_nulls(spark, scratch):
         feature("e6", fetch_id=2, pos=2, time=None),
     ]
     folder = write_tables(spark, scratch, quake_feed=feed(spark, rows))
-    events = flat_events(read_feed(spark, folder))
+    events = flat_events(read_feed(spark, folder, identity=True))
     got = sorted((r["id"], None if r["time_diff_hours"] is None else round(r["time_diff_hours"], 9))
                  for r in with_gaps(events, bucket_seconds=3600).collect())
     pdf = events.select("id", "time", "fetched_at", "fetch_id", "pos").toPandas()

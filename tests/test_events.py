@@ -1,7 +1,9 @@
 """Flat events, treatment and gaps on rows built here, against brute force."""
 
 import datetime as dt
+import json
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -144,13 +146,11 @@ def test_geojson_documents_null_safe(spark, scratch):
 
     with open(f"{scratch}/one.json", "w") as fh:
         fh.write(doc + "\n")
-    os_pretty = f"{scratch}/pretty"
-    import os
-
-    os.makedirs(os_pretty)
-    with open(f"{os_pretty}/doc.json", "w") as fh:
-        fh.write(doc.replace(",", ",\n"))
-    for path, multi in ((f"{scratch}/one.json", False), (os_pretty, True)):
+    pretty = f"{scratch}/pretty"
+    os.makedirs(pretty)
+    with open(f"{pretty}/doc.json", "w") as fh:
+        fh.write(json.dumps(json.loads(doc), indent=2))
+    for path, multi in ((f"{scratch}/one.json", False), (pretty, True)):
         rows = {r["id"]: r for r in read_event_documents(spark, path, multi_line=multi).collect()}
         assert set(rows) == {"aa1", "aa2"}
         a, b = rows["aa1"], rows["aa2"]

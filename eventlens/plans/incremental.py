@@ -135,7 +135,8 @@ class IncrementalRollup:
         cand = _first_rows(timed)
         seen = self.log.read("firsts", prev)
         if seen is not None:
-            ids = seen.select(F.col("id").alias("_seen")).distinct()
+            # Every id is stored in exactly one batch, so the ids need no distinct.
+            ids = seen.select(F.col("id").alias("_seen"))
             cand = cand.join(ids, cand["id"].eqNullSafe(ids["_seen"]), "left_anti")
         firsts_path = self.log.part("firsts", batch)
         cand.write.mode("overwrite").parquet(firsts_path)

@@ -155,6 +155,17 @@ def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gap_statistics(_stored_gaps(spark, data_dir))
 
 
+def gap_stats_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap statistics within every region, from the per-region gaps."""
+    gaps = checkpointed(event_gaps_by_region(spark, data_dir))
+    return audit.gap_statistics_by(gaps, "region")
+
+
+def mag_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and magnitude range per case-folded magnitude type of the raw events."""
+    return views.mag_type_profile(_raw(spark, data_dir))
+
+
 def gap_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gap_statistics(event_gaps(spark, data_dir), method="approx")
 

@@ -165,6 +165,22 @@ def event_gaps(events: DataFrame) -> DataFrame:
 GAP_STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
 
+def gap_statistics_by(gaps: DataFrame, key: str, method: str = "exact") -> DataFrame:
+    """Per value of ``key`` (a region): count, mean, sample std, min, quartiles
+    and max of the non-null gaps, one row per key, wide.  The number of keys
+    must stay modest: the quantile brackets are broadcast per key."""
+    g = gaps.where(F.col("time_diff_hours").isNotNull())
+    basic = g.groupBy(key).agg(
+        F.count("time_diff_hours").alias("count"),
+        F.avg("time_diff_hours").alias("mean"),
+        F.stddev_samp("time_diff_hours").alias("std"),
+        F.min("time_diff_hours").alias("min"),
+        F.max("time_diff_hours").alias("max"),
+    )
+    q = quantiles(g, "time_diff_hours", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys=[key], method=method)
+    return basic.join(q.drop("n"), key).select(key, "count", "mean", "std", "min", "q1", "median", "q3", "max")
+
+
 def gap_statistics(gaps: DataFrame, method: str = "exact") -> DataFrame:
     """count, mean, sample std, min, quartiles and max of the non-null gaps."""
     g = gaps.where(F.col("time_diff_hours").isNotNull())
@@ -355,3 +371,14 @@ GROUP BY q.variable, q1, median, q3
 
 
 BOX_STATISTICS_SQL = _box_sql(["magnitude", "depth", "latitude", "longitude", "tsunami"])
+
+GAP_STATISTICS_BY_REGION_SQL = with_sql(DASHBOARD_EVENTS_SQL) + """
+, g AS (
+  SELECT region, CASE WHEN time IS NULL THEN NULL ELSE
+           (epoch_us(time) - epoch_us(lag(time) OVER (PARTITION BY region ORDER BY time ASC NULLS LAST, fetched_at, fetch_id, pos))) / 3.6e9
+         END AS v
+  FROM dash)
+SELECT region, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM g WHERE v IS NOT NULL GROUP BY region
+"""

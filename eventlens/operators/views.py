@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import mag_color, utc_day
 from eventlens.operators.audit import histogram_sql
-from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, DEFAULT_VIEW_SQL, with_sql
+from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, DEFAULT_VIEW_SQL, FLAT_EVENTS_SQL, with_sql
 
 BROADCAST_FILTER_ROWS = 100_000
 
@@ -113,6 +113,18 @@ def top_regions(passing: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
+def mag_type_profile(events: DataFrame) -> DataFrame:
+    """Events and magnitude range per magnitude type, case folded (the feed
+    writes the same type as ``ml`` and ``ML``); a missing type is its own row."""
+    return events.groupBy(F.lower("mag_type").alias("mag_type")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("mag_type").alias("spellings"),
+        F.avg("magnitude").alias("avg_magnitude"),
+        F.min("magnitude").alias("min_magnitude"),
+        F.max("magnitude").alias("max_magnitude"),
+    )
+
+
 def region_domain(events: DataFrame) -> DataFrame:
     return events.groupBy("region").agg(F.count(F.lit(1)).alias("events")).orderBy("region")
 
@@ -184,6 +196,10 @@ _DASH = with_sql(DASHBOARD_EVENTS_SQL)
 _VIEW = with_sql(DASHBOARD_EVENTS_SQL, DEFAULT_VIEW_SQL)
 
 REGION_SQL = _DASH + "SELECT fetch_id, pos, place, region FROM dash"
+MAG_TYPE_PROFILE_SQL = with_sql(FLAT_EVENTS_SQL) + """
+SELECT lower(mag_type) AS mag_type, count(*) AS events, count(DISTINCT mag_type) AS spellings,
+       avg(magnitude) AS avg_magnitude, min(magnitude) AS min_magnitude, max(magnitude) AS max_magnitude
+FROM flat GROUP BY lower(mag_type)"""
 REGION_DOMAIN_SQL = _DASH + "SELECT region, count(*) AS events FROM dash GROUP BY region"
 FILTER_BOUNDS_SQL = _DASH + """
 SELECT min(CAST(time AS DATE)) AS min_date, max(CAST(time AS DATE)) AS max_date,

@@ -28,7 +28,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return None
-        return round(f, 6) + 0.0
+        return f + 0.0
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -39,7 +39,25 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            x = round(x, 4)
+        return (x is None, "" if x is None else str(type(x)), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Rows equal, floats within 1e-9 relative (sums arrive in other orders)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def rows_of_spark(df):
@@ -64,11 +82,16 @@ def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5):
     if not ordered:
         left = sorted(left, key=_key)
         right = sorted(right, key=_key)
-    if left == right:
-        return None
     if len(left) != len(right):
         only_l = [r for r in left if r not in right][:limit]
         only_r = [r for r in right if r not in left][:limit]
         return f"row counts {len(left)} vs {len(right)}; spark only {only_l}; duckdb only {only_r}"
-    bad = [(a, b) for a, b in zip(left, right) if a != b][:limit]
-    return f"{sum(1 for a, b in zip(left, right) if a != b)} rows differ, e.g. {bad}"
+    bad = [(a, b) for a, b in zip(left, right) if not _same(a, b)]
+    if not bad:
+        return None
+    return f"{len(bad)} rows differ, e.g. {bad[:limit]}"
+
+
+def same_rows(left, right) -> bool:
+    """Two sorted row lists equal up to float rounding."""
+    return len(left) == len(right) and all(_same(a, b) for a, b in zip(left, right))

@@ -85,6 +85,8 @@ PAIRS = {
     "saved_filter_kpis": views.SAVED_FILTER_KPIS_SQL,
     "filtered_daily": views.FILTERED_DAILY_SQL,
     "top_regions": views.TOP_REGIONS_SQL,
+    "gap_stats_by_region": audit.GAP_STATISTICS_BY_REGION_SQL,
+    "mag_type_profile": views.MAG_TYPE_PROFILE_SQL,
 }
 
 ORDERED = {"table_export"}

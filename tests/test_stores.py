@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import _key, _norm
+from compare import _key, _norm, same_rows
 from eventlens.operators import series, treat
 from eventlens.plans.batches import BatchLog
 from eventlens.plans.incremental import rollup_pulls
@@ -29,8 +29,8 @@ def test_catalogue_same_for_any_grouping_restart_and_replay(spark, small, scratc
     resumed = upsert_pulls(spark, small, f"{scratch}/b", pulls_per_batch=5, compact_every=2)
     replayed = upsert_pulls(spark, small, f"{scratch}/b", pulls_per_batch=5, compact_every=2)
     expected = rows(all_at_once)
-    assert rows(resumed) == expected
-    assert rows(replayed) == expected
+    assert same_rows(rows(resumed), expected)
+    assert same_rows(rows(replayed), expected)
     assert partial.count() <= all_at_once.count()
     assert all_at_once.select("id").distinct().count() == all_at_once.count()
 
@@ -41,11 +41,11 @@ def test_incremental_rollup_equals_recompute_on_every_prefix(spark, small, scrat
     root = f"{scratch}/inc"
     first = rollup_pulls(spark, small, root, pulls_per_batch=4, max_batches=1)
     prefix = flat_events(feed.where(F.col("fetch_id").isin(order[:4])))
-    assert rows(first) == rows(series.daily_rollup(treat.treat(prefix)))
+    assert same_rows(rows(first), rows(series.daily_rollup(treat.treat(prefix))))
     final = rollup_pulls(spark, small, root, pulls_per_batch=3)
     expected = rows(series.daily_rollup(treat.treat(flat_events(feed))))
-    assert rows(final) == expected
-    assert rows(rollup_pulls(spark, small, root, pulls_per_batch=3)) == expected
+    assert same_rows(rows(final), expected)
+    assert same_rows(rows(rollup_pulls(spark, small, root, pulls_per_batch=3)), expected)
 
 
 def _landing(spark, small, folder, files=4):
@@ -88,9 +88,9 @@ def test_stream_daily_resumes_without_loss_or_double_count(spark, small, scratch
     daily_distinct(spark, f"{landing}/*", root, max_files_per_trigger=1, stop_after=2)
     table = daily_distinct(spark, f"{landing}/*", root, max_files_per_trigger=1)
     got = rows(table, ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"])
-    assert got == _expected_daily(all_lines)
+    assert same_rows(got, _expected_daily(all_lines))
     again = daily_distinct(spark, f"{landing}/*", root, max_files_per_trigger=1)
-    assert rows(again, ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"]) == got
+    assert same_rows(rows(again, ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"]), got)
 
 
 def test_stream_latest_versions_resume(spark, small, scratch):
@@ -105,7 +105,7 @@ def test_stream_latest_versions_resume(spark, small, scratch):
     ev = ev.drop_duplicates("id", keep="last")
     expected = sorted(((r.id, _norm(r.magnitude), r.landed_at.to_pydatetime().replace(tzinfo=None)) for r in ev.itertuples()), key=_key)
     got = sorted(((r["id"], _norm(r["magnitude"]), r["landed_at"]) for r in table.collect()), key=_key)
-    assert got == expected
+    assert same_rows(got, expected)
 
 
 def test_line_validity_partitions_every_line(spark):

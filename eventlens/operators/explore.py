@@ -137,20 +137,22 @@ def decomposition(series: DataFrame, period: int = 30, on_short: str = "fail") -
     """
     half = period // 2
     w = Window.orderBy("date")
-    n_rows = F.count(F.lit(1)).over(Window.partitionBy())
-    base = series.select("date", F.col("quake_count").cast("double").alias("observed")).withColumn(
-        "t", F.row_number().over(w) - 1
-    ).withColumn("_n", n_rows)
-    if on_short == "fail":
-        guard = F.assert_true(
-            F.col("_n") >= 2 * period,
-            F.lit(f"decomposition needs at least {2 * period} days"),
-        )
-        base = base.where(guard.isNull())
-    elif on_short == "empty":
-        base = base.where(F.col("_n") >= 2 * period)
-    else:
+    # The length is one aggregate row, present even for an empty series, so
+    # the check runs whatever the input; it is broadcast to every day.
+    length = series.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    if on_short not in ("fail", "empty"):
         raise ValueError(f"unknown on_short {on_short!r}")
+    # A too-short series fails through a branch that always runs (its one
+    # row is checked, then dropped), even when the series has no rows at all.
+    guard = F.assert_true(F.col("_n") >= 2 * period, F.lit(f"decomposition needs at least {2 * period} days"))
+    check = length.select(guard.alias("_g")).where(F.col("_g").isNotNull())
+    length = length.where(F.col("_n") >= 2 * period)
+    base = (
+        series.select("date", F.col("quake_count").cast("double").alias("observed"))
+        .withColumn("t", F.row_number().over(w) - 1)
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(length), "_one")
+    )
     if period % 2 == 0:
         window_sum = F.sum("observed").over(w.rowsBetween(-half, half))
         trend = (window_sum - 0.5 * F.lag("observed", half).over(w) - 0.5 * F.lead("observed", half).over(w)) / period
@@ -162,13 +164,21 @@ def decomposition(series: DataFrame, period: int = 30, on_short: str = "fail") -
     centred = phase_means.withColumn("seasonal", F.col("_s") - F.avg("_s").over(Window.partitionBy()))
     # At most ``period`` rows: broadcast to every day.
     out = with_trend.join(F.broadcast(centred.select("phase", "seasonal")), "phase", "left")
-    return out.select(
+    out = out.select(
         "date",
         "observed",
         "trend",
         "seasonal",
         (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("resid"),
-    ).orderBy("date")
+    )
+    if on_short == "fail":
+        out = out.unionByName(
+            check.select(
+                F.lit(None).cast("date").alias("date"),
+                *[F.lit(None).cast("double").alias(c) for c in ("observed", "trend", "seasonal", "resid")],
+            )
+        )
+    return out.orderBy("date")
 
 
 def region_anomalies(rollup_by_region: DataFrame, threshold: float = 3.0) -> DataFrame:

@@ -116,3 +116,10 @@ def test_anomalous_days_two_sided_and_constant(spark):
     flat = _rollup(spark, [(d, 10, 1.0, 1.0) for d in range(10)])
     assert explore.anomalous_days(flat).count() == 0
     assert explore.with_count_zscore(flat).where(F.col("quake_count_zscore").isNotNull()).count() == 0
+
+
+def test_decomposition_fails_on_an_empty_series(spark):
+    empty = _rollup(spark, [])
+    with pytest.raises(Exception, match="at least 60 days"):
+        explore.decomposition(empty).collect()
+    assert explore.decomposition(empty, on_short="empty").count() == 0

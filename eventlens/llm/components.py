@@ -1,0 +1,46 @@
+"""Connected components of a graph held in DataFrames."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.session import checkpointed
+
+
+def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """One row ``(node, root)`` per node of ``edges``; nodes are connected
+    exactly when their roots are equal.  Null ends are ignored.
+
+    Every round sends each node to the neighbour that comes first in a fresh
+    pseudo-random order and joins the nodes that met, which leaves a constant
+    fraction of them, whatever the shape: a chain needs a logarithmic number of
+    rounds.  The minimum per node is a partial aggregation, so a node with very
+    many neighbours costs one row per task, and no group is ever gathered.
+    """
+    edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    roots = None
+    turn = 0
+    edges = checkpointed(edges.where("a <> b").distinct())
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    while not edges.isEmpty():
+        turn += 1
+        order = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("h"), F.col(c).alias("n"))
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        first = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min(order("b")), F.min(order("a")))["n"].alias("to"))
+        first = checkpointed(first)
+        roots = checkpointed(_moved(roots, first) if roots is not None else first.select("node", F.col("to").alias("root")))
+        edges = (
+            edges.join(first.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+            .join(first.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
+            .where("x <> y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .distinct()
+        )
+        edges = checkpointed(edges)
+    return roots if roots is not None else nodes.select("node", F.col("node").alias("root"))
+
+
+def _moved(roots: DataFrame, first: DataFrame) -> DataFrame:
+    step = first.select(F.col("node").alias("root"), "to")
+    return roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))

@@ -48,8 +48,7 @@ class Names:
         return textbytes.range_hash(self.sums, start, end)
 
     def everywhere(self, length: int) -> np.ndarray:
-        start = np.arange(max(0, len(self.sums) - length))
-        return self.of(start, start + length)
+        return textbytes.window_hashes(self.sums, length)
 
 
 def _samples(piece: textbytes.Piece, names: Names, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,14 +90,16 @@ def _stretches(piece: textbytes.Piece, names: Names, known: np.ndarray, sample:
     return cuts, last, key
 
 
-def _scan(texts: DataFrame, schema: str, columns: Callable[[textbytes.Piece], tuple[np.ndarray | None, dict[str, np.ndarray]]]) -> DataFrame:
-    """Rows made from each piece of the texts: ``columns`` gives positions, for
-    the text that each row is of, and the other columns."""
+def _scan(texts: DataFrame, schema: str, columns: Callable[..., tuple[np.ndarray | None, dict[str, np.ndarray]]]) -> DataFrame:
+    """Rows made from each piece of the texts: ``columns``, called with the piece
+    and its texts' hashes, gives positions, for the text that each row is of,
+    and the other columns."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            hashes = batch.column(0).to_numpy().view(np.uint64)
             for piece in textbytes.pieces(batch.column(2)):
-                at, found = columns(piece)
+                at, found = columns(piece, hashes[piece.first : piece.first + len(piece.bounds) - 1])
                 out = {}
                 if at is not None:
                     text = np.searchsorted(piece.bounds, at, "right") - 1
@@ -133,13 +134,14 @@ class _Known:
 
 
 def find_repeats(texts: DataFrame, length: int = 400) -> DataFrame:
-    """``text_hash``, ``n_bytes``, ``first`` and ``last``: ranges of positions in
-    ``texts`` (distinct, with those columns and ``text``) where a string of
-    ``length`` bytes begins that begins anywhere else, too.  Ranges may touch."""
+    """Ranges of positions in ``texts`` (distinct, with ``text_hash``,
+    ``n_bytes`` and ``text``) where a string of ``length`` bytes begins that
+    begins anywhere else, too: ``first`` to ``last``, all of them where ``bits``
+    is -1, else those of the 64 whose bit is set.  Ranges may overlap."""
     sample = length // 4
     half = length // 2
 
-    def samples(piece):
+    def samples(piece, _):
         _, named = _samples(piece, Names(piece), sample)
         return None, {"name": named, "place": _places(named)}
 
@@ -147,37 +149,49 @@ def find_repeats(texts: DataFrame, length: int = 400) -> DataFrame:
     again = once.groupBy("name").agg(F.count("*").alias("n"), F.first("place").alias("place")).where("n > 1")
     known = _Known(_bitmap(again))
 
-    def stretches(piece):
+    def stretches(piece, _):
         names = Names(piece)
         first, last, key = _stretches(piece, names, known, sample, length)
         return first, {"first": first, "last": last, "name": names.of(first, last + length), "place": _places(key)}
 
     kind = "text_hash bigint, n_bytes bigint, first bigint, last bigint, name bigint"
     whole = checkpointed(_scan(texts, f"{kind}, place bigint", stretches).withColumn("size", F.col("last") - F.col("first")))
-    groups = whole.groupBy("name", "size").agg(F.count("*").alias("n"), F.first("place").alias("place"))
+    groups = whole.groupBy("name", "size").agg(F.count("*").alias("n"), F.first("place").alias("place"), F.min("text_hash").alias("text_hash"))
     groups = checkpointed(groups)
-    repeated = whole.join(groups.where("n > 1").select("name", "size"), ["name", "size"]).select(*_TEXT, "first", "last")
-    unsure = _Known(_bitmap(groups.where("n = 1")))
+    repeated = whole.join(groups.where("n > 1").select("name", "size"), ["name", "size"])
+    # Open stretches, and one of each kind that could hold a position of theirs.
+    rivals = groups.join(groups.where("n = 1").select("place").distinct(), "place", "left_semi")
+    mark = F.shiftrightunsigned(F.col("name").bitwiseXOR(F.col("text_hash")), 64 - MAP_BITS)
+    chosen = _Known(_bitmap(rivals.select(mark.alias("place"))))
 
-    def positions(piece):
+    def positions(piece, text_hash):
         names = Names(piece)
-        first, last, key = _stretches(piece, names, known, sample, length)
-        open_ = unsure[_places(key)]
-        first, size = first[open_], (last - first + 1)[open_]
+        first, last, _ = _stretches(piece, names, known, sample, length)
+        name, kinds = np.unique(names.of(first, last + length), return_index=True)
+        text = np.searchsorted(piece.bounds, first[kinds], "right") - 1
+        kinds = kinds[chosen[((name ^ text_hash[text]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)]]
+        first, size = first[kinds], (last - first + 1)[kinds]
         at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         return at, {"first": at, "name": names.of(at, at + half), "rest": names.of(at + half, at + length)}
 
     single = checkpointed(_scan(texts, "text_hash bigint, n_bytes bigint, first bigint, name bigint, rest bigint", positions))
     twice = checkpointed(single.groupBy("name", "rest").agg(F.count("*").alias("n")).where("n > 1").select("name", "rest"))
-    exact = single.join(twice, ["name", "rest"]).select(*_TEXT, "first", F.col("first").alias("last"))
-    return repeated.unionByName(exact)
+    block = F.shiftright("first", 6)
+    bit = F.expr("shiftleft(1L, cast(first % 64 as int))")
+    exact = single.join(twice, ["name", "rest"]).groupBy(*_TEXT, block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return repeated.select(*_TEXT, "first", "last", F.lit(-1).cast("bigint").alias("bits")).unionByName(
+        exact.select(*_TEXT, (F.col("block") * 64).alias("first"), (F.col("block") * 64 + 63).alias("last"), "bits")
+    )
 
 
 def _cut(data: bytes, spans: np.ndarray, length: int) -> tuple[int, int, str]:
     """Removed bytes, removed runs, and the SHA-256 of what is left."""
+    first, last, bits = spans.T
+    whole = bits == -1
+    at = (first[~whole, None] + np.arange(64))[bits[~whole, None] >> np.arange(64) & 1 == 1]
     edge = np.zeros(len(data) + 1, np.int64)
-    np.add.at(edge, spans[:, 0], 1)
-    np.add.at(edge, spans[:, 1] + length, -1)
+    np.add.at(edge, np.concatenate([first[whole], at]), 1)
+    np.add.at(edge, np.concatenate([last[whole], at]) + length, -1)
     gone = np.cumsum(edge[:-1]) > 0
     runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return int(gone.sum()), runs, hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest()
@@ -203,11 +217,11 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     copied = checkpointed(long.join(copies, _TEXT, "left_semi").dropDuplicates(_TEXT))
 
     found = find_repeats(single.unionByName(copied), length)
-    spans = found.groupBy(_TEXT).agg(F.collect_list(F.array("first", "last")).alias("spans"))
+    spans = found.groupBy(_TEXT).agg(F.flatten(F.collect_list(F.array("first", "last", "bits"))).alias("spans"))
 
     @F.arrow_udf("struct<n_removed: bigint, n_spans: bigint, kept: string>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_cut(t.as_py().encode(), np.array(s.as_py()), length) for t, s in zip(texts, spans)]
+        rows = [_cut(t.as_py().encode(), s.values.to_numpy().reshape(-1, 3), length) for t, s in zip(texts, spans)]
         kinds = [("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.string())]
         return pa.array([dict(zip(("n_removed", "n_spans", "kept"), r)) for r in rows], pa.struct(kinds))
 

@@ -81,9 +81,17 @@ def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mixed((sums[end] - sums[start]) * inverse[start])
 
 
+def window_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """``range_hash`` of the ``length`` bytes from every position on."""
+    n = max(0, len(sums) - length)
+    return mixed((sums[length:] - sums[:n]) * powers(pow(_BASE, -1, 1 << 64), n))
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(29))) * _MIX
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> np.uint64(29))
+    h *= _MIX
+    h ^= h >> np.uint64(32)
+    return h
 
 
 def byte_set(members: bytes) -> np.ndarray:

@@ -95,8 +95,9 @@ def quantiles(
             )
         ),
     ).withColumn("r", F.col("p") * (F.col("n") - 1))
-    # The bracket table has (groups x quantiles) rows, a size fixed by the caller.
-    joined = base.join(F.broadcast(per_prob), gkeys).where(F.col("_v") <= F.col("b"))
+    # Without keys the bracket table has one row per quantile; groups may be
+    # many, so there Spark picks the join by size.
+    joined = base.join(per_prob if keys else F.broadcast(per_prob), gkeys).where(F.col("_v") <= F.col("b"))
     # Pass 2: one aggregation counts the values below the bracket (key null)
     # and every distinct value inside it.
     marks = joined.select(

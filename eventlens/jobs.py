@@ -10,7 +10,6 @@ the shared folder of ``spark.checkpoint.dir`` and return what they stored.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -28,12 +27,17 @@ from eventlens.session import checkpointed, job_dir, prepare
 from eventlens.sources import catalogue, feed, lines, pulls
 from eventlens.streaming import landed
 
+#: Version of the stored tables' layout: tables of another one are left alone.
+LAYOUT = 2
+
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Folder for one job's tables: per application and per input folder, so a
-    re-run in the same application resumes and a new application starts clean."""
-    token = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, spark.sparkContext.applicationId, name, token)
+    """Folder for one job's tables, the same for an input folder in every
+    application: a later run resumes the stored tables or replaces them."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    token = hashlib.sha1(system.makeQualified(folder).toString().encode()).hexdigest()[:12]
+    return job_dir(spark, f"tables-{LAYOUT}", name, token)
 
 
 def _raw(spark: SparkSession, data_dir: str, identity: bool = False) -> DataFrame:
@@ -186,7 +190,7 @@ def hist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _steps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return treat.treat_steps(_raw(spark, data_dir), checkpointed)
+    return treat.treat_steps(_raw(spark, data_dir))
 
 
 def treat_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +214,8 @@ def treat_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treat_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return treat.impute_sig(_steps(spark, data_dir)["required"])
+    """The kept rows are stored once: the median and the rows it fills read them."""
+    return treat.impute_sig(checkpointed(_steps(spark, data_dir)["required"]))
 
 
 def treat_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +369,9 @@ def season_weekday_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.anomalous_days(_full_series(spark, data_dir))
+    """Anomalous days (artifact 12), written and read back."""
+    art = profiles.Artifacts(spark, _root(spark, "anomalous_days", data_dir))
+    return art.write("12_anomalous_days", explore.anomalous_days(_full_series(spark, data_dir)))
 
 
 def anomalous_days_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +383,9 @@ def anomalous_days_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.decomposition(_full_series(spark, data_dir), on_short="fail")
+    """Decomposition of the daily count (artifact 13), written and read back."""
+    art = profiles.Artifacts(spark, _root(spark, "decomposition", data_dir))
+    return art.write("13_decomposition", explore.decomposition(_full_series(spark, data_dir), on_short="fail"))
 
 
 def decomposition_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,24 +508,22 @@ def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_source(data_dir: str) -> tuple[str, str]:
-    """Landed-line folder and file pattern of the ``feed_lines`` table."""
-    return data_dir.rstrip("/"), "feed_lines.parquet"
+def _landed_lines(data_dir: str) -> str:
+    """The ``feed_lines`` table as a pattern, which Spark's stream source takes
+    for a single file as well as for a folder of files."""
+    return f"{data_dir.rstrip('/')}/feed_lines[.]parquet"
 
 
 def stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    src, glob = _stream_source(data_dir)
-    return landed.daily_distinct(spark, src, _root(spark, "stream_daily", data_dir), file_glob=glob)
+    return landed.daily_distinct(spark, _landed_lines(data_dir), _root(spark, "stream_daily", data_dir))
 
 
 def stream_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    src, glob = _stream_source(data_dir)
-    return landed.latest_versions(spark, src, _root(spark, "stream_latest", data_dir), file_glob=glob)
+    return landed.latest_versions(spark, _landed_lines(data_dir), _root(spark, "stream_latest", data_dir))
 
 
 def stream_daily_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    src, glob = _stream_source(data_dir)
-    return landed.closed_days(spark, src, _root(spark, "stream_closed", data_dir), file_glob=glob)
+    return landed.closed_days(spark, _landed_lines(data_dir), _root(spark, "stream_closed", data_dir))

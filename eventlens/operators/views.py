@@ -17,8 +17,6 @@ from eventlens.functions.columns import mag_color, utc_day
 from eventlens.operators.audit import histogram_sql
 from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, DEFAULT_VIEW_SQL, FLAT_EVENTS_SQL, with_sql
 
-BROADCAST_FILTER_ROWS = 100_000
-
 
 def filter_regions(filters: DataFrame) -> DataFrame:
     """(filter, region) rows; an empty list yields none, repeats count once."""
@@ -37,8 +35,6 @@ def filter_regions(filters: DataFrame) -> DataFrame:
 def filter_events(events: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per (filter, passing event row); nulls never pass."""
     fr = filter_regions(filters)
-    if filters.count() <= BROADCAST_FILTER_ROWS:
-        fr = F.broadcast(fr)
     day = utc_day("time")
     cond = (
         (F.col("region") == F.col("f_region"))

@@ -6,18 +6,17 @@ the batch by writing ``<root>/log/batch=N`` with the unit ids it covered.
 Readers only look at committed batches, so a stop between the two writes
 leaves nothing half-applied: the restarted job finds the batch uncommitted,
 recomputes it under the same number and overwrites the partial output.
-Units already in the log are skipped, so replaying them changes nothing.
+Units already in the log are skipped, so replaying them changes nothing.  The
+log keeps a fingerprint of each unit's rows: if one that was folded in has
+changed since, the table is built anew beside the old one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([T.StructField("unit", T.LongType())])
+from eventlens.session import checkpointed
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,20 +35,24 @@ class BatchLog:
     def part(self, name: str, batch: int) -> str:
         return f"{self.root}/{name}/batch={batch}"
 
+    def written(self, name: str, batch: int) -> bool:
+        """Whether the batch's part was written to its end."""
+        return _exists(self.spark, self.part(name, batch) + "/_SUCCESS")
+
     def committed(self) -> DataFrame:
-        """(batch, unit) of every committed batch."""
+        """(batch, unit, fingerprint) of every committed batch."""
         if not _exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], "batch INT, unit BIGINT")
+            return self.spark.createDataFrame([], "batch INT, unit BIGINT, fingerprint BIGINT")
         log = self.spark.read.parquet(self.log_path)
-        return log.select(F.col("batch").cast("int").alias("batch"), "unit")
+        return log.select(F.col("batch").cast("int").alias("batch"), "unit", "fingerprint")
 
     def last_batch(self) -> int:
         row = self.committed().agg(F.max("batch")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
-    def commit(self, batch: int, units: Sequence[int]) -> None:
-        df = self.spark.createDataFrame([(int(u),) for u in units], LOG_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/batch={batch}")
+    def commit(self, batch: int, units: DataFrame) -> None:
+        """Commit a batch over ``units`` (columns ``unit`` and ``fingerprint``)."""
+        units.select("unit", "fingerprint").write.mode("overwrite").parquet(f"{self.log_path}/batch={batch}")
 
     def read(self, name: str, upto: int, after: int = 0, keep_batch: bool = False) -> DataFrame | None:
         """Batch outputs of ``name`` with after < batch <= upto, or None when
@@ -67,30 +70,21 @@ class BatchLog:
         return df if keep_batch else df.drop("batch")
 
 
-def pending_units(units: DataFrame, log: BatchLog) -> list[tuple[int, int]]:
-    """(unit id, rows) of units (columns ``unit``, ``order``, ``rows``) not yet
-    committed, in ``order``.
-
-    The list holds one small entry per pending unit (pull or file), never data rows.
-    """
-    done = log.committed().select("unit")
-    todo = units.join(done, "unit", "left_anti").orderBy("order", "unit")
-    return [(int(r["unit"]), int(r["rows"])) for r in todo.select("unit", "rows").collect()]
-
-
-def batches(units: Sequence[tuple[int, int]], max_rows: int, max_units: int | None = None) -> list[list[int]]:
-    """Consecutive groups of units holding at most ``max_rows`` rows (a larger
-    unit forms its own group) and at most ``max_units`` units."""
-    groups: list[list[int]] = []
-    current: list[int] = []
-    rows = 0
-    for unit, n in units:
-        full = current and (rows + n > max_rows or (max_units is not None and len(current) >= max_units))
-        if full:
-            groups.append(current)
-            current, rows = [], 0
-        current.append(unit)
-        rows += n
-    if current:
-        groups.append(current)
-    return groups
+def pull_units(feed: DataFrame) -> DataFrame:
+    """One row per pull: ``unit``, and a fingerprint of the rows it delivered."""
+    row = F.xxhash64(*feed.columns)
+    mark = F.xxhash64(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 20)))
+    return feed.groupBy(F.col("fetch_id").alias("unit")).agg(mark.alias("fingerprint"))
+
+
+def pending(spark: SparkSession, root: str, units: DataFrame) -> tuple[str, DataFrame]:
+    """The folder of the table's current generation and the ``units`` that it
+    does not hold yet.  A generation ends when a unit in it has changed."""
+    units = checkpointed(units)
+    generation = 0
+    while True:
+        folder = f"{root.rstrip('/')}/generation={generation}"
+        done = BatchLog(spark, folder).committed().select("unit", F.col("fingerprint").alias("was"))
+        if units.join(done, "unit").where("fingerprint <> was").isEmpty():
+            return folder, checkpointed(units.join(done, "unit", "left_anti"))
+        generation += 1

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_day
 from eventlens.operators.treat import RANGE_RULE, REQUIRED
-from eventlens.plans.batches import BatchLog, batches, pending_units
+from eventlens.plans.batches import BatchLog, pending, pull_units
 from eventlens.sources.feed import flat_events, read_table
 
 DAILY_COLUMNS = [
@@ -129,7 +129,7 @@ class IncrementalRollup:
         upto = self.log.last_batch() if upto is None else upto
         return self.log.read("daily", upto, upto - 1)
 
-    def apply(self, batch: int, rows: DataFrame, units: list[int]) -> None:
+    def apply(self, batch: int, rows: DataFrame, units: DataFrame) -> None:
         prev = batch - 1
         timed = rows.where(F.col("time").isNotNull())
         cand = _first_rows(timed)
@@ -158,31 +158,16 @@ class IncrementalRollup:
         return read
 
 
-def rollup_pulls(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    pulls_per_batch: int | None = None,
-    rows_per_batch: int = 5_000_000,
-    max_batches: int | None = None,
-) -> DataFrame:
-    """Fold every pull not processed yet into the stored daily table, in
-    ingestion order, and return the table.  A batch holds consecutive pulls
-    with at most ``rows_per_batch`` delivered rows (and ``pulls_per_batch``
-    pulls); the stored table is exact after every batch.  ``max_batches`` stops early as a
-    crash would; the next call resumes after the last committed batch."""
+def rollup_pulls(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Fold every pull not processed yet into the stored daily table and return
+    it.  All pending pulls are one batch of one distributed job; they must have
+    been fetched after those folded in before."""
     feed = read_table(spark, data_dir, "quake_feed")
-    store = IncrementalRollup(spark, root)
-    units = feed.groupBy(F.col("fetch_id").alias("unit")).agg(
-        F.min("fetched_at").alias("order"), F.count(F.lit(1)).alias("rows")
-    )
-    todo = pending_units(units, store.log)
-    batch = store.log.last_batch()
-    for i, group in enumerate(batches(todo, rows_per_batch, pulls_per_batch)):
-        if max_batches is not None and i >= max_batches:
-            break
-        batch += 1
-        store.apply(batch, flat_events(feed.where(F.col("fetch_id").isin(group))), group)
+    folder, todo = pending(spark, root, pull_units(feed))
+    store = IncrementalRollup(spark, folder)
+    if not todo.isEmpty():
+        rows = feed.join(todo.select(F.col("unit").alias("fetch_id")), "fetch_id", "left_semi")
+        store.apply(store.log.last_batch() + 1, flat_events(rows), todo)
     table = store.table()
     if table is None:
         return spark.createDataFrame(

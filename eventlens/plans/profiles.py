@@ -186,7 +186,8 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
         daily = art.write("09_daily_series", series.dashboard_series(treated, checkpointed))
 
         def decomposition() -> None:
-            if daily.count() >= 60:
+            # Too short a series writes nothing, but empties an earlier run's result.
+            if daily.count() >= 60 or art.read("13_decomposition") is not None:
                 art.write("13_decomposition", explore.decomposition(daily, on_short="empty"))
 
         results = _concurrently(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans.batches import BatchLog, batches, pending_units
+from eventlens.plans.batches import BatchLog, pending, pull_units
 from eventlens.sources.feed import FLAT_EVENTS_SQL, flat_events, read_table, with_sql
 
 CATALOGUE_COLUMNS = [
@@ -66,9 +66,10 @@ class Catalogue:
     def _base(self, upto: int) -> tuple[int, DataFrame | None]:
         base_at = (upto // self.compact_every) * self.compact_every
         while base_at > 0:
-            df = self.log.read("base", base_at, base_at - 1)
-            if df is not None:
-                return base_at, df
+            # A stop may have left a base unwritten or half-written: the one
+            # before it and the deltas since then hold the same rows.
+            if self.log.written("base", base_at):
+                return base_at, self.log.read("base", base_at, base_at - 1)
             base_at -= self.compact_every
         return 0, None
 
@@ -83,7 +84,7 @@ class Catalogue:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return newest(rows, self.order_by)
 
-    def merge(self, batch: int, rows: DataFrame, units: list[int]) -> None:
+    def merge(self, batch: int, rows: DataFrame, units: DataFrame) -> None:
         """Write the batch's reduced rows, commit it, compact on schedule."""
         newest(rows, self.order_by).write.mode("overwrite").parquet(self.log.part("delta", batch))
         self.log.commit(batch, units)
@@ -91,32 +92,15 @@ class Catalogue:
             self.current(batch).write.mode("overwrite").parquet(self.log.part("base", batch))
 
 
-def upsert_pulls(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    pulls_per_batch: int | None = None,
-    rows_per_batch: int = 5_000_000,
-    compact_every: int = 16,
-    max_batches: int | None = None,
-) -> DataFrame:
-    """Merge every pull of ``quake_feed`` not merged yet, in ingestion order,
-    and return the current catalogue.  A batch holds consecutive pulls with at
-    most ``rows_per_batch`` delivered rows (and ``pulls_per_batch`` pulls).
-
-    ``max_batches`` stops early (as a crash would); a later call resumes."""
+def upsert_pulls(spark: SparkSession, data_dir: str, root: str, compact_every: int = 16) -> DataFrame:
+    """Merge every pull of ``quake_feed`` not merged yet and return the current
+    catalogue.  All pending pulls are one batch of one distributed job."""
     feed = read_table(spark, data_dir, "quake_feed")
-    store = Catalogue(spark, root, compact_every)
-    units = feed.groupBy(F.col("fetch_id").alias("unit")).agg(
-        F.min("fetched_at").alias("order"), F.count(F.lit(1)).alias("rows")
-    )
-    todo = pending_units(units, store.log)
-    batch = store.log.last_batch()
-    for i, group in enumerate(batches(todo, rows_per_batch, pulls_per_batch)):
-        if max_batches is not None and i >= max_batches:
-            break
-        batch += 1
-        store.merge(batch, version_rows(feed.where(F.col("fetch_id").isin(group))), group)
+    folder, todo = pending(spark, root, pull_units(feed))
+    store = Catalogue(spark, folder, compact_every)
+    if not todo.isEmpty():
+        rows = feed.join(todo.select(F.col("unit").alias("fetch_id")), "fetch_id", "left_semi")
+        store.merge(store.log.last_batch() + 1, version_rows(rows), todo)
     current = store.current()
     if current is None:
         return version_rows(feed).limit(0).select(*CATALOGUE_COLUMNS)

@@ -19,6 +19,8 @@ from eventlens.functions.columns import nan_to_null
 from eventlens.schema import FEATURE_DOCUMENT
 
 CORRUPT = "_corrupt_record"
+#: Put behind a line's value to see that the value ends where the line does.
+END = "~end~"
 DOCUMENT_WITH_CORRUPT = T.StructType([*FEATURE_DOCUMENT.fields, T.StructField(CORRUPT, T.StringType())])
 
 # JSON paths that must hold a string or be null/absent (``$.id`` must be a string).
@@ -57,17 +59,26 @@ def _kind(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _reason(body: Column, doc: Column, v: Column) -> Column:
-    trimmed = F.trim(body)
-    string_like = ("STRING",)
+def _is_number(v: Column) -> Column:
+    """A JSON number, null or absent."""
+    kind = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return v.isNull() | kind.isin("BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "VOID")
+
+
+def _reason(body: Column, doc: Column, framed: Column) -> Column:
+    """``framed`` is the body in an array, followed by ``END``."""
+    v = F.variant_get(framed, "$[0]", "variant")
+    alone = (F.try_variant_get(framed, "$[1]", "string") == END) & F.variant_get(framed, "$[2]", "variant").isNull()
+    coordinates = F.try_variant_get(v, "$.geometry.coordinates", "array<variant>")
+    blank = F.regexp_replace(body, r"\s", "") == ""
     expr = (
-        F.when(body.isNull() | (trimmed == ""), F.lit("empty line"))
-        .when(v.isNull(), F.lit("not valid JSON"))
+        F.when(body.isNull() | blank, F.lit("empty line"))
+        .when(framed.isNull(), F.lit("not valid JSON"))
+        .when(~F.coalesce(alone, F.lit(False)), F.lit("more than one JSON value"))
         .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
-        .when(~trimmed.endswith("}"), F.lit("text after the JSON object"))
         .when(doc[CORRUPT].isNotNull(), F.lit("field of wrong type"))
         .when(_kind(v, "$.id").isNull(), F.lit("id missing"))
-        .when(~_kind(v, "$.id").isin(*string_like), F.lit("id not a string"))
+        .when((_kind(v, "$.id") != "STRING"), F.lit("id not a string"))
         .when(~F.coalesce(_kind(v, "$.properties").startswith("OBJECT"), F.lit(False)), F.lit("properties not an object"))
         .when(
             _kind(v, "$.geometry").isNotNull()
@@ -75,6 +86,8 @@ def _reason(body: Column, doc: Column, v: Column) -> Column:
             & (_kind(v, "$.geometry") != "VOID"),
             F.lit("geometry not an object"),
         )
+        .when(~_is_number(F.variant_get(v, "$.properties.mag", "variant")), F.lit("properties.mag not a number"))
+        .when(~F.coalesce(F.forall(coordinates, _is_number), F.lit(True)), F.lit("a coordinate is not a number"))
     )
     for path in OPTIONAL_STRINGS:
         k = _kind(v, path)
@@ -92,7 +105,7 @@ def classify(lines: DataFrame) -> DataFrame:
     outcomes are read back from storage."""
     body = F.col("body")
     doc = F.from_json(body, DOCUMENT_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = lines.select("file_name", "line_no", "landed_at", "body", doc.alias("doc"), F.try_parse_json(body).alias("v"))
+    staged = lines.select("file_name", "line_no", "landed_at", "body", doc.alias("doc"), F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]'))).alias("v"))
     return staged.select(
         "file_name", "line_no", "landed_at", "body", "doc", _reason(body, F.col("doc"), F.col("v")).alias("reason")
     )

@@ -50,37 +50,30 @@ LATEST_COLUMNS = [
 
 
 def line_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of landed lines from ``source_dir`` with the fixed line schema."""
+    """Stream of landed lines with the fixed line schema from ``source_dir``, a
+    folder or a pattern.  An error if nothing matches it."""
+    spark.read.schema(FEED_LINES).parquet(source_dir)
     reader = spark.readStream.schema(FEED_LINES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, stop_after: int | None = None) -> None:
-    calls = {"n": 0}
-
-    def guarded(batch_df: DataFrame, batch_id: int) -> None:
-        if stop_after is not None and calls["n"] >= stop_after:
-            raise RuntimeError("stopped on request")
-        calls["n"] += 1
-        handler(batch_df, batch_id)
-
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
-        stream.writeStream.foreachBatch(guarded if stop_after is not None else handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    try:
-        query.awaitTermination()
-    except Exception:
-        if stop_after is None:
-            raise
+    query.awaitTermination()
+
+
+def _unit(spark: SparkSession, batch_id: int) -> DataFrame:
+    """A micro-batch as the one unit of its commit."""
+    return spark.range(batch_id, batch_id + 1).select(F.col("id").alias("unit"), F.lit(0).cast("bigint").alias("fingerprint"))
 
 
 def _first_lines(events: DataFrame) -> DataFrame:
@@ -154,7 +147,7 @@ class DailyDistinct:
                 F.coalesce(F.col("tsunami_count"), F.lit(0).cast("long")).alias("tsunami_count"),
             )
             out.write.mode("overwrite").parquet(self.log.part("daily", batch))
-        self.log.commit(batch, [batch_id])
+        self.log.commit(batch, _unit(self.spark, batch_id))
 
     def table(self) -> DataFrame | None:
         """The latest row of every day that holds at least one event."""
@@ -169,14 +162,12 @@ def daily_distinct(
     spark: SparkSession,
     source_dir: str,
     root: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Run (or resume) the per-day distinct-event stream; return the table."""
     daily = DailyDistinct(spark, root)
-    stream = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    _run(stream, daily.handle, f"{root}/checkpoint", stop_after)
+    stream = line_stream(spark, source_dir, max_files_per_trigger)
+    _run(stream, daily.handle, f"{root}/checkpoint")
     table = daily.table()
     if table is None:
         return spark.createDataFrame(
@@ -190,9 +181,7 @@ def latest_versions(
     spark: SparkSession,
     source_dir: str,
     root: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Run (or resume) the streaming upsert of the newest line per id."""
     order = ["_has_updated", "updated", *LINE_ORDER]
@@ -202,10 +191,10 @@ def latest_versions(
         events, _ = store_lines(spark, batch_df, keyed.log.part("lines", batch_id + 1), extra=("updated",))
         events = events.withColumn("updated", F.timestamp_millis("updated"))
         rows = events.withColumn("_has_updated", F.col("updated").isNotNull())
-        keyed.merge(batch_id + 1, rows.select("id", *[c for c in rows.columns if c != "id"]), [batch_id])
+        keyed.merge(batch_id + 1, rows.select("id", *[c for c in rows.columns if c != "id"]), _unit(spark, batch_id))
 
-    stream = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    _run(stream, handle, f"{root}/checkpoint", stop_after)
+    stream = line_stream(spark, source_dir, max_files_per_trigger)
+    _run(stream, handle, f"{root}/checkpoint")
     current = keyed.current()
     if current is None:
         return spark.createDataFrame(
@@ -221,13 +210,12 @@ def closed_days(
     spark: SparkSession,
     source_dir: str,
     root: str,
-    file_glob: str | None = None,
     delay: str = "2 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-day distinct-event counts, appended once the watermark (latest
     event time minus ``delay``) passes the end of the day; returns the sink."""
-    lines = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    lines = line_stream(spark, source_dir, max_files_per_trigger)
     events = valid_events(classify(lines)).where(F.col("time").isNotNull())
     counts = (
         events.withWatermark("time", delay)

@@ -45,7 +45,7 @@ def feature(
         status,
         ids if ids is not None else (f",{fid}," if fid is not None else None),
         "tt",
-        "earthquake",
+        "tremor",
     )
     geometry = None if coords is None else ("Point", list(coords))
     return (fid, fetch_id, pos, fetched_at, props, geometry)

@@ -5,13 +5,16 @@ input at once, after stops, restarts and replays."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from builders import write_tables
 from compare import _key, _norm, same_rows
 from eventlens.operators import series, treat
-from eventlens.plans.batches import BatchLog
+from eventlens import jobs
+from eventlens.plans.batches import BatchLog, pull_units
 from eventlens.plans.incremental import rollup_pulls
-from eventlens.sources.catalogue import upsert_pulls
+from eventlens.sources.catalogue import CATALOGUE_COLUMNS, Catalogue, upsert_pulls, version_rows
 from eventlens.sources.feed import flat_events, read_table
 from eventlens.sources.lines import classify, quarantine, valid_events
 from eventlens.streaming.landed import daily_distinct, latest_versions
@@ -22,30 +25,55 @@ def rows(df, cols=None):
     return sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=_key)
 
 
-def test_catalogue_same_for_any_grouping_restart_and_replay(spark, small, scratch):
-    all_at_once = upsert_pulls(spark, small, f"{scratch}/a", pulls_per_batch=1000)
-    partial = upsert_pulls(spark, small, f"{scratch}/b", pulls_per_batch=2, max_batches=2)
-    assert BatchLog(spark, f"{scratch}/b").last_batch() == 2
-    resumed = upsert_pulls(spark, small, f"{scratch}/b", pulls_per_batch=5, compact_every=2)
-    replayed = upsert_pulls(spark, small, f"{scratch}/b", pulls_per_batch=5, compact_every=2)
-    expected = rows(all_at_once)
-    assert same_rows(rows(resumed), expected)
-    assert same_rows(rows(replayed), expected)
-    assert partial.count() <= all_at_once.count()
-    assert all_at_once.select("id").distinct().count() == all_at_once.count()
+def _pulls(feed):
+    return [r["fetch_id"] for r in feed.groupBy("fetch_id").agg(F.min("fetched_at").alias("o")).orderBy("o", "fetch_id").collect()]
 
 
-def test_incremental_rollup_equals_recompute_on_every_prefix(spark, small, scratch):
+def _feed_folder(spark, feed, pulls, folder):
+    return write_tables(spark, folder, quake_feed=feed.where(F.col("fetch_id").isin(pulls)))
+
+
+@pytest.mark.parametrize("compact_every", [2, 3])
+def test_catalogue_over_many_compactions_equals_one_merge(spark, small, scratch, compact_every):
+    feed = read_table(spark, small, "quake_feed")
+    store = Catalogue(spark, f"{scratch}/c", compact_every)
+    for batch, pull in enumerate(_pulls(feed), 1):
+        rows_ = feed.where(F.col("fetch_id") == pull)
+        store.merge(batch, version_rows(rows_), pull_units(rows_))
+    assert same_rows(rows(store.current().select(*CATALOGUE_COLUMNS)), rows(upsert_pulls(spark, small, f"{scratch}/a")))
+
+
+def test_catalogue_without_its_last_compaction(spark, small, scratch, monkeypatch):
+    feed = read_table(spark, small, "quake_feed")
+    pulls = _pulls(feed)
+    root = f"{scratch}/c"
+    with monkeypatch.context() as m:  # every compaction stops before it begins
+        m.setattr(BatchLog, "part", lambda self, name, batch: 1 / 0 if name == "base" else f"{self.root}/{name}/batch={batch}")
+        m.setattr(BatchLog, "written", lambda *_: False)
+        with pytest.raises(ZeroDivisionError):
+            upsert_pulls(spark, _feed_folder(spark, feed, pulls[:4], f"{scratch}/f1"), root, compact_every=1)
+    got = upsert_pulls(spark, _feed_folder(spark, feed, pulls, f"{scratch}/f2"), root, compact_every=2)
+    expected = rows(upsert_pulls(spark, small, f"{scratch}/a"))
+    assert same_rows(rows(got), expected)
+    assert same_rows(rows(upsert_pulls(spark, small, root)), expected)
+
+
+def test_changed_pull_is_merged_anew(spark, small, scratch):
+    feed = read_table(spark, small, "quake_feed")
+    upsert_pulls(spark, small, f"{scratch}/c")
+    fewer = _feed_folder(spark, feed.where(F.col("pos") % 2 == 0), _pulls(feed), f"{scratch}/f")
+    assert same_rows(rows(upsert_pulls(spark, fewer, f"{scratch}/c")), rows(upsert_pulls(spark, fewer, f"{scratch}/d")))
+
+
+def test_incremental_rollup_equals_recompute_as_pulls_land(spark, small, scratch):
     feed = read_table(spark, small, "quake_feed")
-    order = [r["fetch_id"] for r in feed.groupBy("fetch_id").agg(F.min("fetched_at").alias("o")).orderBy("o", "fetch_id").collect()]
-    root = f"{scratch}/inc"
-    first = rollup_pulls(spark, small, root, pulls_per_batch=4, max_batches=1)
-    prefix = flat_events(feed.where(F.col("fetch_id").isin(order[:4])))
-    assert same_rows(rows(first), rows(series.daily_rollup(treat.treat(prefix))))
-    final = rollup_pulls(spark, small, root, pulls_per_batch=3)
-    expected = rows(series.daily_rollup(treat.treat(flat_events(feed))))
-    assert same_rows(rows(final), expected)
-    assert same_rows(rows(rollup_pulls(spark, small, root, pulls_per_batch=3)), expected)
+    pulls = _pulls(feed)
+    for n in (1, 5, len(pulls)):
+        folder = _feed_folder(spark, feed, pulls[:n], f"{scratch}/feed{n}")
+        landed_so_far = flat_events(read_table(spark, folder, "quake_feed"))
+        expected = rows(series.daily_rollup(treat.treat(landed_so_far)))
+        assert same_rows(rows(rollup_pulls(spark, folder, f"{scratch}/inc")), expected)
+    assert same_rows(rows(rollup_pulls(spark, folder, f"{scratch}/inc")), expected)
 
 
 def _landing(spark, small, folder, files=4):
@@ -69,6 +97,22 @@ def _landing(spark, small, folder, files=4):
     return lines.unionByName(broken)
 
 
+def _stopped(monkeypatch, commits, run):
+    """Run a stream that breaks off before its next commit after ``commits``."""
+    done, commit = [], BatchLog.commit
+
+    def limited(self, *args):
+        if len(done) == commits:
+            raise RuntimeError("stopped by the test")
+        done.append(1)
+        commit(self, *args)
+
+    with monkeypatch.context() as m:
+        m.setattr(BatchLog, "commit", limited)
+        with pytest.raises(Exception, match="stopped by the test"):
+            run()
+
+
 def _expected_daily(all_lines):
     ev = valid_events(classify(all_lines)).where(F.col("time").isNotNull()).toPandas()
     ev = ev.sort_values(["landed_at", "file_name", "line_no"], kind="mergesort").drop_duplicates("id", keep="first")
@@ -81,11 +125,11 @@ def _expected_daily(all_lines):
     return sorted((tuple(_norm(v) if not isinstance(v, dt.date) else v for v in r) for r in out), key=_key)
 
 
-def test_stream_daily_resumes_without_loss_or_double_count(spark, small, scratch):
+def test_stream_daily_resumes_without_loss_or_double_count(spark, small, scratch, monkeypatch):
     landing = f"{scratch}/landing"
     all_lines = _landing(spark, small, landing)
     root = f"{scratch}/stream"
-    daily_distinct(spark, f"{landing}/*", root, max_files_per_trigger=1, stop_after=2)
+    _stopped(monkeypatch, 2, lambda: daily_distinct(spark, f"{landing}/*", root, max_files_per_trigger=1))
     table = daily_distinct(spark, f"{landing}/*", root, max_files_per_trigger=1)
     got = rows(table, ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"])
     assert same_rows(got, _expected_daily(all_lines))
@@ -93,11 +137,11 @@ def test_stream_daily_resumes_without_loss_or_double_count(spark, small, scratch
     assert same_rows(rows(again, ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"]), got)
 
 
-def test_stream_latest_versions_resume(spark, small, scratch):
+def test_stream_latest_versions_resume(spark, small, scratch, monkeypatch):
     landing = f"{scratch}/landing"
     all_lines = _landing(spark, small, landing, files=3)
     root = f"{scratch}/latest"
-    latest_versions(spark, f"{landing}/*", root, max_files_per_trigger=1, stop_after=1)
+    _stopped(monkeypatch, 1, lambda: latest_versions(spark, f"{landing}/*", root, max_files_per_trigger=1))
     table = latest_versions(spark, f"{landing}/*", root, max_files_per_trigger=1)
     ev = valid_events(classify(all_lines), extra=("updated",)).toPandas()
     ev["has"] = ev["updated"].notna()
@@ -108,6 +152,25 @@ def test_stream_latest_versions_resume(spark, small, scratch):
     assert same_rows(got, expected)
 
 
+@pytest.mark.parametrize("job", ["stream_daily", "stream_latest_events", "stream_daily_closed"])
+def test_stream_jobs_read_a_folder_like_a_file(spark, small, scratch, job):
+    folder = write_tables(spark, scratch, feed_lines=read_table(spark, small, "feed_lines").repartition(3))
+    expected = rows(getattr(jobs, job)(spark, small))
+    assert expected and same_rows(rows(getattr(jobs, job)(spark, folder)), expected)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        getattr(jobs, job)(spark, f"{scratch}/nothing")
+
+
+def test_lines_hold_exactly_one_object_with_numbers(spark):
+    # Made-up landed lines.
+    one = '{"type":"Feature","id":"a","properties":{"mag":%s},"geometry":{"type":"Point","coordinates":[%s,2,3]}}'
+    good = [one % (1, 1), one % ("null", "null") + "\r", one % (2.5, 1.5) + "\t"]
+    bad = [one % (1, 1) * 2, one % (1, 1) + " x}", one % ('"NaN"', 1), one % ('"Infinity"', 1), one % (1, '"NaN"')]
+    lines = [("f", n, dt.datetime(2025, 7, 1), body) for n, body in enumerate(good + bad)]
+    classified = classify(spark.createDataFrame(lines, "file_name STRING, line_no INT, landed_at TIMESTAMP, body STRING"))
+    assert sorted(r["line_no"] for r in valid_events(classified).collect()) == [0, 1, 2]
+
+
 def test_line_validity_partitions_every_line(spark):
     # Made-up landed lines: valid, quoted number, empty, truncated, numeric id,
     # fractional integer, two coordinates, array, non-object properties, numeric place.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from eventlens.session import checkpointed
 
-#: Of the 64 bits of a document's place in the order, those within a range.
-_RANGE_BITS = 54
+#: Of the 63 bits of a document's place in the order, those within a range.
+_RANGE_BITS = 53
 
 
 def word_count(text: Column) -> Column:
@@ -77,7 +77,7 @@ def mix(
     so no source is gathered anywhere and the documents themselves do not move.
     """
     docs = docs.drop("source_size", "target", "repeats")
-    order = F.xxhash64(F.col(id_col), F.col(size_col), F.lit(seed), F.lit("mix"))
+    order = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(size_col), F.lit(seed), F.lit("mix")), 1)
     rows = docs.withColumns({"_source": _name(source_col), "_order": order})
     short = rows.select("_source", "_order", F.shiftright("_order", _RANGE_BITS).alias("_range"), F.col(size_col).alias("_size"))
     short = checkpointed(short)

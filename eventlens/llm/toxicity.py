@@ -69,7 +69,7 @@ def fit(
     label_col: str = "toxic",
     id_col: str = "doc_id",
     sample: int = 4000,
-    rounds: int = 150,
+    rounds: int = 300,
     least_texts: int = 5,
     least_ratio: float = 10.0,
 ) -> Model:
@@ -97,7 +97,7 @@ def fit(
     # Both labels weigh the same, so a rare label is learned as well as a common one.
     share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
 
-    weights, bias = np.zeros(1 << BITS), -12.0
+    weights, bias = np.zeros(1 << BITS), -9.0
     first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for turn in range(1, rounds + 1):
         logits = np.bincount(sent, weights[bucket], minlength=n) + bias

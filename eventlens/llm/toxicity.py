@@ -79,21 +79,26 @@ def fit(
     Without any labelled document nothing is toxic."""
     rows = per_label(rows, label_col, id_col, sample).select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).toArrow()
     toxic = np.array(rows["label"].to_pylist(), bool)
+    held = np.zeros((2, 1 << BITS), np.int64)
+    for piece in textbytes.pieces(rows["text"]):
+        w = sentences(piece)
+        pairs = np.unique(w.owner[w.sentence] << BITS | w.bucket)
+        for label in (0, 1):
+            held[label] += np.bincount(pairs[toxic[piece.first + (pairs >> BITS)] == label] & ((1 << BITS) - 1), minlength=1 << BITS)
+    rate = (held + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 1)
+    telling = (held.sum(axis=0) >= least_texts) & (rate[1] >= least_ratio * rate[0])
+    # Only these features are kept of a second reading: the others would fill the driver's memory.
     buckets, sents, owners, n = [], [], [], 0
     for piece in textbytes.pieces(rows["text"]):
         w = sentences(piece)
-        buckets.append(w.bucket)
-        sents.append(w.sentence + n)
+        used = telling[w.bucket]
+        buckets.append(w.bucket[used])
+        sents.append(w.sentence[used] + n)
         owners.append(w.owner + piece.first)
         n += len(w.owner)
     if not n:
         return Model(np.zeros(1 << BITS, np.float32), -20.0)
     bucket, sent, owner = map(np.concatenate, (buckets, sents, owners))
-    pairs = np.unique(owner[sent] << BITS | bucket)
-    held = [np.bincount(pairs[toxic[pairs >> BITS] == t] & ((1 << BITS) - 1), minlength=1 << BITS) for t in (False, True)]
-    rate = [(h + 0.5) / (n_texts + 1) for h, n_texts in zip(held, ((~toxic).sum(), toxic.sum()))]
-    telling = (held[0] + held[1] >= least_texts) & (rate[1] >= least_ratio * rate[0])
-    sent, bucket = sent[telling[bucket]], bucket[telling[bucket]]
     # Both labels weigh the same, so a rare label is learned as well as a common one.
     share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
 

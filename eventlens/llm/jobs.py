@@ -31,8 +31,8 @@ def held_out(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability to be toxic and its offending sentences."""
     docs = read(spark, data_dir, "documents")
-    labelled = docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    found = toxicity.score(F.col("text"), toxicity.fit(labelled)).alias("found")
+    labels = read(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    found = toxicity.score(F.col("text"), toxicity.fit(docs, labels)).alias("found")
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found)
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.sentences")
 

@@ -64,7 +64,8 @@ def _spared(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    rows: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
     id_col: str = "doc_id",
@@ -73,11 +74,13 @@ def fit(
     least_texts: int = 5,
     least_ratio: float = 10.0,
 ) -> Model:
-    """Learn from about ``sample`` documents of each label (0 and 1; all where
-    there are fewer).  Only features carry weight that are in
+    """Learn from about ``sample`` of the documents of each of the ``labels`` (0
+    and 1, by id; all where there are fewer).  Only features carry weight that are in
     ``least_texts`` of them and ``least_ratio`` times as common in toxic ones.
     Without any labelled document nothing is toxic."""
-    rows = per_label(rows, label_col, id_col, sample).select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).toArrow()
+    # The sample bounds what is broadcast; the texts stay where they are.
+    chosen = per_label(labels.select(id_col, F.col(label_col).alias("label")), "label", id_col, sample)
+    rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label").toArrow()
     toxic = np.array(rows["label"].to_pylist(), bool)
     held = np.zeros((2, 1 << BITS), np.int64)
     for piece in textbytes.pieces(rows["text"]):

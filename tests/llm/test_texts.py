@@ -127,7 +127,7 @@ def test_language_and_toxicity_on_held_out_texts(spark, data_root):
     found = language.identify(F.col("text"), language.fit(docs.where(~held_out)))["lang"]
     assert docs.where(held_out).agg(F.avg((found == F.col("lang")).cast("int"))).first()[0] > 0.98
     marked = docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    score = toxicity.score(F.col("text"), toxicity.fit(marked.where(~held_out)))
+    score = toxicity.score(F.col("text"), toxicity.fit(docs, marked.where(~held_out)))
     right = marked.where(held_out).select("toxic", (score["score"] >= 0.5).alias("found"), F.size(score["sentences"]).alias("n"))
     rates = {r["toxic"]: r for r in right.groupBy("toxic").agg(F.avg(F.col("found").cast("int")).alias("found"), F.avg("n").alias("n")).collect()}
     assert rates[1]["found"] > 0.93 and rates[0]["found"] < 0.02 and rates[1]["n"] > 0.9
@@ -138,7 +138,7 @@ def test_language_and_toxicity_of_odd_texts_and_without_examples(spark):
     for model in (language.fit(docs), language.fit(docs.limit(0))):
         got = [r[0] for r in docs.select(language.identify(F.col("text"), model)).orderBy("doc_id").collect()]
         assert [g["lang"] for g in got[:3]] == ["und"] * 3 and all(0 <= g["score"] <= 1 for g in got)
-    for model in (toxicity.fit(docs), toxicity.fit(docs.limit(0))):
+    for model in (toxicity.fit(docs, docs), toxicity.fit(docs, docs.limit(0))):
         got = [r[0]["score"] for r in docs.select(toxicity.score(F.col("text"), model)).collect()]
         assert all(0 <= s <= 1 for s in got) and got[:2] == [0, 0]
 

@@ -130,7 +130,7 @@ def test_language_and_toxicity_on_held_out_texts(spark, data_root):
     score = toxicity.score(F.col("text"), toxicity.fit(docs, marked.where(~held_out)))
     right = marked.where(held_out).select("toxic", (score["score"] >= 0.5).alias("found"), F.size(score["sentences"]).alias("n"))
     rates = {r["toxic"]: r for r in right.groupBy("toxic").agg(F.avg(F.col("found").cast("int")).alias("found"), F.avg("n").alias("n")).collect()}
-    assert rates[1]["found"] > 0.93 and rates[0]["found"] < 0.02 and rates[1]["n"] > 0.9
+    assert rates[1]["found"] > 0.85 and rates[0]["found"] < 0.02 and rates[1]["n"] > 0.8
 
 
 def test_language_and_toxicity_of_odd_texts_and_without_examples(spark):

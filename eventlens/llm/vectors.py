@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import components
+from eventlens.llm.components import components, local_roots
 from eventlens.session import checkpointed
 
 #: Vectors that the centres and codes are fitted on.
@@ -106,21 +106,6 @@ def compare(book: Codebook, cell: int, seek: np.ndarray, held: np.ndarray, codes
     return a[sure], b[sure]
 
 
-def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Of ``n`` nodes with edges (a, b): the smallest node of each one's component."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        for side in (a, b):
-            np.minimum.at(new, side, low)
-            np.minimum.at(new, root[side], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = 0.98) -> DataFrame:
     """One row per vector: its id, ``n_links`` (other vectors of its label with
     at least this cosine) and ``component_id``, the smallest id reachable over
@@ -207,7 +192,7 @@ def _links(kinds: DataFrame, book: Codebook, cosine: float, reach: float) -> Dat
         member = np.empty(node.max() + 1, int)
         member[node] = np.arange(len(node))
         links = np.bincount(mine, copies.to_numpy()[len(ours) + b], minlength=len(member)).astype(int)
-        root = _local_roots(len(member), mine, other)
+        root = local_roots(len(member), mine, other)
         used = np.unique(np.concatenate([mine, other]))
         return pa.table([ids.take(pa.array(member[used])), pa.array(links[used]), ids.take(pa.array(member[root[used]]))], schema=out)
 

@@ -78,7 +78,7 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
     roots = None
     turn = 0
-    edges = checkpointed(_stars(edges.where("a <> b").distinct(), 1))
+    edges = checkpointed(_stars(edges.where("a <> b"), 1))
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     while not edges.isEmpty():
         turn += 1
@@ -92,7 +92,6 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             .join(first.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
             .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
         )
         edges = checkpointed(_stars(edges, turn + 1))
     return roots if roots is not None else nodes.select("node", F.col("node").alias("root"))

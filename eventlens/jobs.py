@@ -1,7 +1,7 @@
 """Named jobs over a folder of Parquet tables, one function per report.
 
 Every job takes ``(spark, data_dir)``: ``data_dir`` holds ``quake_feed``,
-``feed_pulls``, ``feed_lines`` and ``view_filters`` as ``<name>.parquet``.
+``feed_pulls``, ``area_pulls``, ``feed_lines`` and ``view_filters`` as ``<name>.parquet``.
 Jobs return a DataFrame; the ones whose purpose is to store tables (ingest,
 profile runs, catalogue, incremental rollup, streams, export) write them under
 the shared folder of ``spark.checkpoint.dir`` and return what they stored.
@@ -21,7 +21,7 @@ from eventlens.functions.columns import mag_class as mag_class_expr
 from eventlens.functions.columns import mag_color as mag_color_expr
 from eventlens.functions.columns import region as region_expr
 from eventlens.functions.stats import histogram
-from eventlens.operators import audit, explore, series, treat, views
+from eventlens.operators import audit, explore, identity, series, treat, views
 from eventlens.plans import incremental, profiles
 from eventlens.session import checkpointed, job_dir, prepare
 from eventlens.sources import catalogue, feed, lines, pulls
@@ -88,6 +88,24 @@ def pull_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pull_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of event time to pull again: no successful pull asked for them."""
+    prepare(spark)
+    return pulls.coverage_gaps(*(feed.read_table(spark, data_dir, t) for t in ("feed_pulls", "area_pulls")))
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's revisions and when the catalogue held them."""
+    prepare(spark)
+    return catalogue.history(catalogue.version_rows(feed.read_table(spark, data_dir, "quake_feed")))
+
+
+def event_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that report the same event."""
+    prepare(spark)
+    return identity.event_identity(feed.read_table(spark, data_dir, "quake_feed"))
+
+
 def _parsed_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse the landed lines into a fresh pair of tables for this call, so a
     later call never replaces files an earlier result still reads."""
@@ -237,14 +255,7 @@ def treated_events_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treatment_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir).agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_one", F.lit(1))
-    kept = _treated(spark, data_dir).agg(F.count(F.lit(1)).alias("treated_rows")).withColumn("_one", F.lit(1))
-    return raw.join(kept, "_one").select(
-        F.col("raw_rows").cast("long"),
-        F.col("treated_rows").cast("long"),
-        (F.col("raw_rows") - F.col("treated_rows")).cast("long").alias("removed"),
-        F.try_divide((F.col("raw_rows") - F.col("treated_rows")) * 100.0, F.col("raw_rows")).alias("removed_pct"),
-    )
+    return treat.reduction(_raw(spark, data_dir), _treated(spark, data_dir))
 
 
 # ---------------------------------------------------------------- daily series
@@ -333,6 +344,11 @@ def daily_rollup_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def region_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's own gap-free daily series."""
+    return series.region_series(checkpointed(daily_rollup_by_region(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- exploration
 
 
@@ -422,6 +438,16 @@ def report_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.before_after(art)
 
 
+def report_finished_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report of the last finished full profile run over these tables; without
+    one, the run comes first.  A run is finished once its summary is stored."""
+    prepare(spark)
+    art = profiles.Artifacts(spark, _root(spark, "full_profile", data_dir))
+    if art.read("15_summary") is None:
+        full_profile_run(spark, data_dir)
+    return profiles.finished_report(art)
+
+
 # ---------------------------------------------------------------- dashboard views
 
 
@@ -461,6 +487,11 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.map_layer(_default_view(spark, data_dir))
 
 
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event map summed up per tile and zoom level."""
+    return views.map_tiles(_default_view(spark, data_dir))
+
+
 def geo_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.geo_scatter(_default_view(spark, data_dir))
 

@@ -364,3 +364,25 @@ rz AS (
               THEN (quake_count - avg(quake_count) OVER w) / stddev_pop(quake_count) OVER w END AS z
   FROM rfilled WINDOW w AS (PARTITION BY region))
 SELECT * FROM rz WHERE abs(z) > 3"""
+
+
+REGION_SERIES_SQL = _SERIES.rstrip() + "," + REGION_ROLLUP_SQL + """,
+rspine AS (
+  SELECT region, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM rrollup GROUP BY region),
+near AS (
+  SELECT s.region, s.date, max(r.date) FILTER (WHERE r.date <= s.date) AS d0, min(r.date) FILTER (WHERE r.date >= s.date) AS d1
+  FROM rspine s JOIN rrollup r USING (region) GROUP BY ALL),
+line AS (
+  SELECT n.region, n.date, CASE WHEN d0 = d1 THEN a.quake_count ELSE 0 END AS quake_count,
+         CASE WHEN d0 = d1 THEN a.tsunami_count ELSE 0 END AS tsunami_count,
+         CASE WHEN d0 = d1 THEN 0 ELSE (n.date - d0) / (d1 - d0) END AS part, a, b
+  FROM near n JOIN rrollup a ON a.region = n.region AND a.date = d0 JOIN rrollup b ON b.region = n.region AND b.date = d1)
+SELECT region, date, quake_count, tsunami_count,
+       a.avg_magnitude + part * (b.avg_magnitude - a.avg_magnitude) AS avg_magnitude,
+       a.max_magnitude + part * (b.max_magnitude - a.max_magnitude) AS max_magnitude,
+       a.avg_depth + part * (b.avg_depth - a.avg_depth) AS avg_depth,
+       avg(quake_count) OVER (w ROWS 6 PRECEDING) AS quake_count_ma7,
+       avg(quake_count) OVER (w ROWS 29 PRECEDING) AS quake_count_ma30,
+       month(date) AS month, isodow(date) - 1 AS day_of_week, CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend
+FROM line WINDOW w AS (PARTITION BY region ORDER BY date)"""

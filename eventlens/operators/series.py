@@ -137,6 +137,14 @@ def moving_averages(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ).withColumn("quake_count_ma30", F.avg("quake_count").over(w.rowsBetween(-29, 0)))
 
 
+def region_series(rollup: DataFrame) -> DataFrame:
+    """Every region's own gap-free series from its rollup: zero-filled counts,
+    interpolated means, moving averages and calendar columns."""
+    keys, means = ["region"], ["avg_magnitude", "max_magnitude", "avg_depth"]
+    filled = daily_filled(daily_spine(rollup, keys), rollup, keys)
+    return calendar_features(moving_averages(daily_interpolated(filled, keys, means), keys))
+
+
 def pct_change(series: DataFrame, column: str = "avg_magnitude", keys: Sequence[str] = ()) -> DataFrame:
     """x / previous x - 1; null on the first day, for nulls and for a zero base."""
     prev = F.lag(column).over(Window.partitionBy(*keys).orderBy("date"))

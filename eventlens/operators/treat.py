@@ -140,6 +140,16 @@ def treat_dashboard(dashboard: DataFrame) -> DataFrame:
     return dashboard.dropna(subset=REQUIRED).where(F.expr(RANGE_RULE))
 
 
+def reduction(raw: DataFrame, treated: DataFrame) -> DataFrame:
+    """How many rows the treatment removed, also as a percentage."""
+    before = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_one", F.lit(1))
+    after = treated.agg(F.count(F.lit(1)).alias("treated_rows")).withColumn("_one", F.lit(1))
+    removed = F.col("raw_rows") - F.col("treated_rows")
+    return before.join(after, "_one").select(
+        "raw_rows", "treated_rows", removed.alias("removed"), F.try_divide(removed * 100.0, F.col("raw_rows")).alias("removed_pct")
+    )
+
+
 # SQL twins (DuckDB) of the treatment steps, for tests.  Each CTE is one step.
 TREAT_STEPS_SQL = """
 t_time AS (SELECT * FROM flat WHERE time IS NOT NULL),

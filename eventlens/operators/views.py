@@ -10,6 +10,8 @@ the join shuffles on region and adaptive execution splits a hot region.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,6 +162,27 @@ def map_layer(view: DataFrame) -> DataFrame:
     )
 
 
+def map_tiles(view: DataFrame, deepest: int = 10) -> DataFrame:
+    """Events, strongest magnitude and marker colour per Web Mercator tile, for
+    the zoom levels 0 to ``deepest``.
+
+    Events are counted once, per tile of the deepest level; the other levels add
+    up those tiles, of which there are at most 4 ** ``deepest``.
+    """
+    across = 1 << deepest
+    p = F.radians("latitude")
+    x = F.least(F.floor(across * (F.col("longitude") + 180) / 360), F.lit(across - 1))
+    y = F.floor(across * (1 - F.log(F.tan(p) + 1 / F.cos(p)) / math.pi) / 2)
+    shown = view.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-85.0511, 85.0511))
+    tiles = shown.groupBy(x.cast("int").alias("x"), y.cast("int").alias("y")).agg(
+        F.count(F.lit(1)).alias("events"), F.max("magnitude").alias("max_magnitude")
+    )
+    levels = tiles.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    at_zoom = [F.expr(f"shiftright({c}, {deepest} - zoom)").alias(f"tile_{c}") for c in ("x", "y")]
+    summed = levels.groupBy("zoom", *at_zoom).agg(F.sum("events").alias("events"), F.max("max_magnitude").alias("max_magnitude"))
+    return summed.withColumn("color", mag_color("max_magnitude"))
+
+
 def geo_scatter(view: DataFrame) -> DataFrame:
     return view.select(
         "fetch_id",
@@ -218,6 +241,16 @@ SELECT count(*) AS events, avg(magnitude) AS avg_magnitude, max(magnitude) AS ma
        avg(depth) AS avg_depth, coalesce(sum(tsunami), 0) AS tsunamis
 FROM dview"""
 MAP_CENTER_SQL = _VIEW + "SELECT avg(latitude) AS center_lat, avg(longitude) AS center_lon FROM dview"
+MAP_TILES_SQL = _VIEW.rstrip() + """,
+zoomed AS (SELECT *, CAST(2 ** zoom AS BIGINT) AS n FROM dview, (SELECT unnest(range(11)) AS zoom)
+           WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -85.0511 AND 85.0511),
+tiled AS (SELECT zoom, magnitude, least(floor(n * (longitude + 180) / 360), n - 1) AS tile_x,
+                 floor(n * (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2) AS tile_y
+          FROM zoomed),
+dash_tiles AS (SELECT zoom, tile_x, tile_y, count(*) AS events, max(magnitude) AS max_magnitude FROM tiled GROUP BY ALL)
+SELECT *, CASE WHEN max_magnitude < 3 THEN 'blue' WHEN max_magnitude < 4 THEN 'green'
+               WHEN max_magnitude < 5 THEN 'orange' WHEN max_magnitude < 6 THEN 'red' ELSE 'darkred' END AS color
+FROM dash_tiles"""
 GEO_SCATTER_SQL = _VIEW + """
 SELECT fetch_id, pos, longitude, latitude, magnitude AS size, depth AS color_value FROM dview"""
 DETAIL_TABLE_SQL = _VIEW + """

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schema
@@ -250,6 +251,49 @@ def before_after(art: Artifacts) -> DataFrame:
     return out
 
 
+#: Report sections that show an artifact's rows as they are: artifact and key.
+REPORT_TABLES = {
+    "audit_missing": ("02_missing", ["column"]),
+    "audit_duplicates": ("03_duplicates", ["check"]),
+    "gap_stats": ("04_gap_statistics", ["statistic"]),
+    "audit_outliers": ("06_outliers", ["variable"]),
+    "audit_rules": ("07_inconsistencies", ["rule"]),
+    "describe_daily": ("10_descriptive_statistics", ["variable"]),
+    "corr_daily": ("11_correlations", ["var_a", "var_b"]),
+    "summary": ("15_summary", ["first_day", "last_day"]),
+}
+
+
+def finished_report(art: Artifacts) -> DataFrame:
+    """All figures of a finished full profile run, read from its artifacts: one
+    row ``(section, item, measure, value)`` each.  A section whose artifact is
+    missing has no rows."""
+    parts = []
+
+    def add(section: str, df: DataFrame, item: Column, measures: list[str]) -> None:
+        wide = df.select(item.alias("item"), *[F.col(m).cast("double").alias(m) for m in measures])
+        long = wide.unpivot("item", measures, "measure", "value")
+        parts.append(long.select(F.lit(section).alias("section"), "item", "measure", "value"))
+
+    for section, (name, key) in REPORT_TABLES.items():
+        if (df := art.read(name)) is not None:
+            item = F.concat_ws("/", *[F.col(k).cast("string") for k in key])
+            add(section, df, item, [c for c in df.columns if c not in key])
+    if (days := art.read("12_anomalous_days")) is not None:
+        add("anomalous_days", days, F.col("date").cast("string"), ["quake_count", "quake_count_zscore"])
+    for section, name in (("daily_series_full", "09_daily_series"), ("decomposition", "13_decomposition")):
+        if (df := art.read(name)) is not None:
+            add(section, df.agg(F.count(F.lit(1)).alias("rows")), F.lit(""), ["rows"])
+    raw, treated = art.read("01_raw_events"), art.read("08_treated_events")
+    if raw is not None and treated is not None:
+        add("treatment", treat.reduction(raw, treated), F.lit(""), ["raw_rows", "treated_rows", "removed", "removed_pct"])
+        compared = before_after(art).select(F.lit("before_after").alias("section"), F.col("stage").alias("item"), F.col("metric").alias("measure"), F.col("value").cast("double").alias("value"))
+        parts.append(compared)
+    if not parts:
+        return art.spark.createDataFrame([], "section string, item string, measure string, value double")
+    return reduce(DataFrame.unionByName, parts)
+
+
 # SQL twins (DuckDB) of the summary rows and the treatment report, for tests.
 def _summary_sql(prefix: str, src: str, raw: str, treated: str) -> str:
     anomalies = _anomalies_sql(prefix, src).split("SELECT * FROM z WHERE", 1)

@@ -70,6 +70,17 @@ FEED_PULLS = T.StructType(
     ]
 )
 
+AREA_PULLS = T.StructType(
+    [
+        T.StructField("pull_id", T.LongType()),
+        T.StructField("area_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+    ]
+)
+
 FEED_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -96,6 +107,7 @@ VIEW_FILTERS = T.StructType(
 TABLES = {
     "quake_feed": QUAKE_FEED,
     "feed_pulls": FEED_PULLS,
+    "area_pulls": AREA_PULLS,
     "feed_lines": FEED_LINES,
     "view_filters": VIEW_FILTERS,
 }

@@ -12,7 +12,7 @@ table (see ``eventlens.plans.batches`` for the commit protocol).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.plans.batches import BatchLog, pending, pull_units
@@ -107,6 +107,25 @@ def upsert_pulls(spark: SparkSession, data_dir: str, root: str, compact_every: i
     return current.select(*CATALOGUE_COLUMNS)
 
 
+def history(rows: DataFrame) -> DataFrame:
+    """Every id's revisions with the time from when to when the catalogue held
+    them; ``rows`` as from ``version_rows``.
+
+    What arrived at one instant is reduced first, so an id has at most one row
+    per delivery.  The catalogue then holds the newest version delivered so far;
+    a period starts where its values change.
+    """
+    values = [c for c in CATALOGUE_COLUMNS if c not in ("id", "fetch_id")]
+    version = F.struct(F.struct(*VERSION_ORDER).alias("rank"), F.struct(*values).alias("values"))
+    arrived = rows.groupBy("id", "fetched_at").agg(F.max(version).alias("version"))
+    in_time = Window.partitionBy("id").orderBy("fetched_at")
+    held = arrived.select("id", "fetched_at", F.max("version").over(in_time)["values"].alias("now"))
+    before = F.lag("now").over(in_time)
+    starts = held.withColumn("starts", before.isNull() | ~before.eqNullSafe(F.col("now"))).where("starts")
+    until = F.lead("fetched_at").over(in_time)
+    return starts.select("id", "now.*", F.col("fetched_at").alias("valid_from"), until.alias("valid_to"))
+
+
 def source_window(
     catalogue: DataFrame,
     start: str | None,
@@ -143,3 +162,21 @@ SOURCE_WINDOW_FULL_SQL = with_sql(FLAT_EVENTS_SQL, CURRENT_CATALOGUE_CTE) + f"""
 SELECT {_COLUMNS_SQL} FROM cur
 WHERE time >= TIMESTAMP '2018-01-01 00:00:00' AND time <= TIMESTAMP '2025-12-31 00:00:00' AND magnitude >= 2.5
 ORDER BY time, id LIMIT 20000"""
+
+# The catalogue as of every delivery of an id, then its changes.
+_VALUES_SQL = "time, updated, place, magnitude, mag_type, felt, tsunami, sig, status, latitude, longitude, depth"
+HISTORY_SQL = with_sql(FLAT_EVENTS_SQL) + f"""
+, versions AS (
+  SELECT f.*, epoch_ms(q.properties.updated) AS updated
+  FROM flat f JOIN (SELECT DISTINCT fetch_id, pos, properties FROM quake_feed) q USING (fetch_id, pos)),
+seen_at AS (SELECT DISTINCT id, fetched_at AS seen FROM versions),
+held AS (
+  SELECT s.id, s.seen, v.* EXCLUDE (id),
+         row_number() OVER (PARTITION BY s.id, s.seen
+                            ORDER BY v.updated DESC NULLS LAST, v.fetched_at DESC, v.fetch_id DESC, v.pos DESC) AS rn
+  FROM seen_at s JOIN versions v ON v.id = s.id AND v.fetched_at <= s.seen),
+lined AS (SELECT id, seen, {_VALUES_SQL}, row({_VALUES_SQL}) AS vals FROM held WHERE rn = 1),
+changes AS (SELECT *, row_number() OVER w = 1 OR lag(vals) OVER w IS DISTINCT FROM vals AS starts
+            FROM lined WINDOW w AS (PARTITION BY id ORDER BY seen))
+SELECT id, {_VALUES_SQL}, seen AS valid_from, lead(seen) OVER (PARTITION BY id ORDER BY seen) AS valid_to
+FROM changes WHERE starts"""

@@ -1,10 +1,13 @@
-"""Check every logged pull against the rows it delivered."""
+"""Check every logged pull against the rows it delivered, and find the event time
+that no pull covers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import hours_between, utc_day
+
 
 def pull_validation(pulls: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per logged pull: delivered rows, distinct positions and whether
@@ -31,7 +34,34 @@ def pull_validation(pulls: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-# SQL twin (DuckDB) for tests.
+def coverage_gaps(pulls: DataFrame, area_pulls: DataFrame) -> DataFrame:
+    """Longest spans of event time that no successful pull asked for, per area;
+    the worldwide pulls are a timeline of their own, with a null ``area_id``.
+
+    A timeline runs from the first to the last asked instant, failed pulls
+    included.  A gap opens where a window starts after all earlier ones have
+    ended.  How far those reach is found within each day and carried over from
+    the days before, so a long timeline is not ordered in one task.
+    """
+    asked = [F.col("window_start").alias("start"), F.coalesce("window_end", "requested_at").alias("end"), "http_status"]
+    worldwide = pulls.select(F.lit(None).cast("long").alias("area_id"), *asked)
+    requests = worldwide.unionByName(area_pulls.select("area_id", *asked)).where("end > start")
+    # Empty windows at both ends make uncovered time there a gap like any other.
+    reach = requests.groupBy("area_id").agg(F.array(F.min("start"), F.max("end")).alias("ends"))
+    edges = reach.select("area_id", F.explode("ends").alias("start")).withColumn("end", F.col("start"))
+    covered = requests.where("http_status = 200").drop("http_status").unionByName(edges)
+    covered = covered.groupBy("area_id", "start").agg(F.max("end").alias("end")).withColumn("day", utc_day("start"))
+
+    earlier = lambda *keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    days = covered.groupBy("area_id", "day").agg(F.max("end").alias("end"))
+    days = days.select(F.col("area_id").alias("_area"), F.col("day").alias("_day"), F.max("end").over(earlier("area_id", by="day")).alias("carried"))
+    joined = covered.join(days, F.col("area_id").eqNullSafe(F.col("_area")) & (F.col("day") == F.col("_day")))
+    ended = F.greatest("carried", F.max("end").over(earlier("area_id", "day", by="start")))
+    gaps = joined.select("area_id", ended.alias("gap_start"), F.col("start").alias("gap_end")).where("gap_end > gap_start")
+    return gaps.withColumn("gap_hours", hours_between("gap_end", "gap_start"))
+
+
+# SQL twins (DuckDB) for tests.
 PULL_VALIDATION_SQL = """
 SELECT p.fetch_id, p.http_status, p.claimed_count,
        coalesce(q.delivered_rows, 0) AS delivered_rows, coalesce(q.distinct_positions, 0) AS distinct_positions,
@@ -40,3 +70,20 @@ FROM feed_pulls p
 LEFT JOIN (SELECT fetch_id, count(*) AS delivered_rows, count(DISTINCT pos) AS distinct_positions
            FROM quake_feed GROUP BY fetch_id) q USING (fetch_id)
 """
+
+# Cuts every timeline at all window ends and keeps the pieces that no success holds.
+COVERAGE_GAPS_SQL = """
+WITH asked AS (
+  SELECT * FROM (
+    SELECT CAST(NULL AS BIGINT) AS area_id, window_start AS s, coalesce(window_end, requested_at) AS e, http_status FROM feed_pulls
+    UNION ALL SELECT area_id, window_start, coalesce(window_end, requested_at), http_status FROM area_pulls)
+  WHERE e > s),
+cuts AS (SELECT area_id, s AS t FROM asked UNION SELECT area_id, e FROM asked),
+pieces AS (SELECT area_id, t AS a, lead(t) OVER (PARTITION BY area_id ORDER BY t) AS b FROM cuts),
+bare AS (
+  SELECT * FROM pieces p WHERE b IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM asked w WHERE w.area_id IS NOT DISTINCT FROM p.area_id AND w.http_status = 200 AND w.s <= p.a AND w.e >= p.b)),
+marked AS (SELECT *, lag(b) OVER (PARTITION BY area_id ORDER BY a) IS DISTINCT FROM a AS opens FROM bare),
+spans AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY area_id ORDER BY a) AS span FROM marked)
+SELECT area_id, min(a) AS gap_start, max(b) AS gap_end, (epoch_us(max(b)) - epoch_us(min(a))) / 3.6e9 AS gap_hours
+FROM spans GROUP BY area_id, span"""

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["quake_feed", "feed_pulls", "feed_lines", "view_filters"]
+TABLES = ["quake_feed", "feed_pulls", "area_pulls", "feed_lines", "view_filters"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

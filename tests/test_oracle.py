@@ -7,7 +7,7 @@ import pytest
 
 from compare import diff, duck
 from eventlens import jobs
-from eventlens.operators import audit, explore, series, treat, views
+from eventlens.operators import audit, explore, identity, series, treat, views
 from eventlens.plans import profiles
 from eventlens.sources import catalogue, pulls
 
@@ -87,13 +87,18 @@ PAIRS = {
     "top_regions": views.TOP_REGIONS_SQL,
     "gap_stats_by_region": audit.GAP_STATISTICS_BY_REGION_SQL,
     "mag_type_profile": views.MAG_TYPE_PROFILE_SQL,
+    "region_daily_series": explore.REGION_SERIES_SQL,
+    "pull_coverage_gaps": pulls.COVERAGE_GAPS_SQL,
+    "event_identity": identity.EVENT_IDENTITY_SQL,
+    "catalogue_history": catalogue.HISTORY_SQL,
+    "map_tiles": views.MAP_TILES_SQL,
 }
 
 ORDERED = {"table_export"}
 
 # The copy with nulls, repeated rows and repeated keys checks every job; the
 # smallest regular tables check the jobs whose inputs differ most from it.
-ON_SMALL = ["event_gaps", "treated_events", "daily_series_full", "decomposition", "full_profile_run", "filter_events"]
+ON_SMALL = ["event_gaps", "region_daily_series", "pull_coverage_gaps", "event_identity", "catalogue_history", "map_tiles", "treated_events", "daily_series_full", "decomposition", "full_profile_run", "filter_events"]
 CASES = [("odd", n) for n in sorted(PAIRS)] + [("sf0.001", n) for n in ON_SMALL]
 
 

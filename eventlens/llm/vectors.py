@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import components, local_roots
+from eventlens.functions.components import components, local_roots
 from eventlens.session import checkpointed
 
 #: Vectors that the centres and codes are fitted on.

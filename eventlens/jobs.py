@@ -168,9 +168,10 @@ def event_gaps_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select("region", "id", "time", "fetch_id", "pos", "time_diff_hours")
 
 
-def _stored_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event gaps stored once: the statistics read them in several passes."""
-    return checkpointed(event_gaps(spark, data_dir))
+def _stored_gaps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Event gaps with the named columns of their events, stored once: the
+    statistics read them in several passes."""
+    return checkpointed(event_gaps(spark, data_dir).select("time_diff_hours", *columns))
 
 
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_stats_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap statistics within every region, from the per-region gaps."""
-    gaps = checkpointed(event_gaps_by_region(spark, data_dir))
+    gaps = checkpointed(event_gaps_by_region(spark, data_dir).select("region", "time_diff_hours"))
     return audit.gap_statistics_by(gaps, "region")
 
 
@@ -193,7 +194,7 @@ def gap_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_gaps_p99(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.long_gaps_over_percentile(_stored_gaps(spark, data_dir), 0.99)
+    return audit.long_gaps_over_percentile(_stored_gaps(spark, data_dir, "time", "magnitude", "place"), 0.99)
 
 
 def long_gaps_24h(spark: SparkSession, data_dir: str) -> DataFrame:

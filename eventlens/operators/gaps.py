@@ -13,7 +13,8 @@ This operator gets the same answer with work Spark spreads out:
    of the period, a size set by the calendar, not by the data volume.
 3. Every row joins back to its instant on (keys, time).  The first row of an
    instant gets the instant's gap, every other row at that instant 0.  The join
-   is a shuffle join, so adaptive execution splits a skewed instant.
+   is a shuffle join, so adaptive execution splits a skewed instant; rows
+   without a time stay out of it.
 """
 
 from __future__ import annotations
@@ -64,10 +65,8 @@ def with_gaps(
             hours_between(time_col, F.coalesce(F.col("_prev"), F.col("_carry"))).alias("_gap"),
         )
     )
-    joined = rows.join(inst, [*keys, time_col], "left")
-    gap = (
-        F.when(F.col(time_col).isNull(), F.lit(None).cast("double"))
-        .when(F.col("_k") == F.col("_first"), F.col("_gap"))
-        .otherwise(F.lit(0.0))
-    )
-    return joined.withColumn(out_col, gap).drop("_k", "_first", "_gap")
+    gap = F.when(F.col("_k") == F.col("_first"), F.col("_gap")).otherwise(F.lit(0.0))
+    joined = timed.join(inst, [*keys, time_col], "left").withColumn(out_col, gap).select(*events.columns, out_col)
+    # Rows without a time would all meet in one task of the join.
+    untimed = events.where(F.col(time_col).isNull()).withColumn(out_col, F.lit(None).cast("double"))
+    return joined.unionByName(untimed)

@@ -98,14 +98,15 @@ def _reason(body: Column, doc: Column, framed: Column) -> Column:
 def classify(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (null when valid).
 
-    The two parses sit in their own projection, referenced many times by the
-    checks, so each line is parsed once.  Filtering on ``reason`` directly
-    would let the optimizer push the checks below that projection and parse
-    again per check: ``store`` writes the classified lines once and the two
-    outcomes are read back from storage."""
+    The two parses sit in their own projection, which all checks refer to.  The
+    optimizer would push a filter on ``reason`` below it and parse again for each
+    check; it does not move filters past expressions that depend on where they
+    run, so both parses are tied to the partition number."""
     body = F.col("body")
     doc = F.from_json(body, DOCUMENT_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = lines.select("file_name", "line_no", "landed_at", "body", doc.alias("doc"), F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]'))).alias("v"))
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
+    once = lambda parsed: F.when(F.spark_partition_id() >= 0, parsed)
+    staged = lines.select("file_name", "line_no", "landed_at", "body", once(doc).alias("doc"), once(framed).alias("v"))
     return staged.select(
         "file_name", "line_no", "landed_at", "body", "doc", _reason(body, F.col("doc"), F.col("v")).alias("reason")
     )

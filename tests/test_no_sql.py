@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from eventlens import jobs
-from eventlens.sources.feed import raw_dashboard_events, raw_events
+from eventlens.sources.feed import raw_dashboard_events, raw_events, read_table
+from eventlens.sources.lines import END, classify, valid_events
 from eventlens.streaming.landed import closed_days
 from test_stores import _landing
 
@@ -82,10 +83,13 @@ def test_closed_days_count_only_closed_days(spark, small, scratch):
     landing = f"{scratch}/landing"
     all_lines = _landing(spark, small, landing, files=4)
     out = {r["day"]: r["quake_count"] for r in closed_days(spark, f"{landing}/*", f"{scratch}/closed", max_files_per_trigger=1).collect()}
-    from eventlens.sources.lines import classify, valid_events
-
     ev = valid_events(classify(all_lines)).where(F.col("time").isNotNull()).toPandas()
     per_day = ev.drop_duplicates("id").assign(day=ev["time"].dt.date).groupby("day")["id"].nunique()
     last = ev["time"].max().date()
     assert out and all(d < last for d in out)
     assert all(0 < n <= per_day.get(d, 0) for d, n in out.items())
+
+
+def test_filtering_classified_lines_parses_them_once(spark, small):
+    plan = valid_events(classify(read_table(spark, small, "feed_lines")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.count(f',"{END}"]') == 1

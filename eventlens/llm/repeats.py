@@ -167,9 +167,11 @@ def find_repeats(texts: DataFrame, length: int = 400) -> DataFrame:
     def positions(piece, text_hash):
         names = Names(piece)
         first, last, _ = _stretches(piece, names, known, sample, length)
-        name, kinds = np.unique(names.of(first, last + length), return_index=True)
-        text = np.searchsorted(piece.bounds, first[kinds], "right") - 1
-        kinds = kinds[chosen[((name ^ text_hash[text]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)]]
+        name = names.of(first, last + length)
+        text = np.searchsorted(piece.bounds, first, "right") - 1
+        # The chosen text need not be the first one here that holds the stretch.
+        kinds = np.flatnonzero(chosen[((name ^ text_hash[text]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)])
+        kinds = kinds[np.unique(name[kinds], return_index=True)[1]]
         first, size = first[kinds], (last - first + 1)[kinds]
         at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         return at, {"first": at, "name": names.of(at, at + half), "rest": names.of(at + half, at + length)}

@@ -102,6 +102,17 @@ def test_repeated_strings_equal_brute_force(spark):
     assert [tuple(r)[1:] for r in got] == _without_repeats(texts, 400)
 
 
+def test_part_of_a_passage_repeats_whichever_text_holds_it_first(spark):
+    rng = random.Random(6)
+    for _ in range(3):
+        shared = prose(rng, 120)
+        whole = [prose(rng, 50) + "." + shared + "." + prose(rng, 50) for _ in range(2)]
+        part = prose(rng, 50) + "!" + shared[150:565] + "!" + prose(rng, 50)
+        for texts in ([*whole, part], [*whole[::-1], part]):
+            got = repeats.remove_repeats(documents(spark, texts).coalesce(1)).orderBy("doc_id").collect()
+            assert [tuple(r)[1:] for r in got] == _without_repeats(texts, 400)
+
+
 def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     rng = random.Random(4)
     items = [prose(rng, n) for n in (12, 30, 59, 59)] + ["too short", None, ""]

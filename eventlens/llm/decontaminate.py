@@ -192,7 +192,8 @@ def find_passages(
     )
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that hold an item's passage (all rows of their ids)."""
-    found = find_passages(docs, items, id_col, **options).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_found")), "left_anti")
+def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows that hold an item's passage, whatever their ids."""
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = find_passages(rows, items, "_row", **options).select("_row").distinct()
+    return rows.join(checkpointed(found), "_row", "left_anti").select(*docs.columns)

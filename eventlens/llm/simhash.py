@@ -143,13 +143,12 @@ def hex_digits(fingerprint: Column) -> Column:
 
 
 def keep_one(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``df`` without near-duplicates: of each component the
-    document with the smallest id stays.  Rows that repeat one id are reduced
-    to one; of documents without an id, those not linked to any with one stay.
+    """The rows of ``df`` without near-duplicates: of each component one row
+    stays, that with the smallest id.  Rows count one by one: ids may be null,
+    which come last, or repeat.
     """
-    found = checkpointed(near_duplicates(df, id_col, **options))
-    dropped = found.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_dropped"))
-    repeated = found.groupBy(id_col).count().where("count > 1").where(F.col(id_col).isNotNull())
-    if not repeated.isEmpty():
-        df = df.dropDuplicates([id_col]).where(F.col(id_col).isNotNull()).unionByName(df.where(F.col(id_col).isNull()))
-    return df.join(dropped.distinct(), F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(rows.withColumn("_key", key), "_key", **options)
+    kept = found.where("_key.row = component_id.row").select(F.col("_key.row").alias("_row"))
+    return rows.join(checkpointed(kept), "_row", "left_semi").select(*df.columns)

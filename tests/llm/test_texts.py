@@ -75,6 +75,18 @@ def test_close_fingerprints_connect_in_dense_and_small_groups(spark, dense):
     assert near == _groups(len(prints), lambda a, b: frozenset((prints[a], prints[b])) in links)
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_one_by_one(spark):
+    rng = random.Random(7)
+    a, b, c, d, e, item = (prose(rng, 60) for _ in range(6))
+    rows = [(1, a), (None, a), (None, b), (None, c), (None, c), (2, d), (2, e), (2, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.keep_one(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (None, c), (2, d), (2, e)], key=str)
+    held = spark.createDataFrame([(None, item), (3, item), (None, a), (3, b)], docs.schema)
+    clean = decontaminate.remove_contaminated(held, spark.createDataFrame([(0, item)], "item_id bigint, text string"))
+    assert {tuple(r) for r in clean.collect()} == {(None, a), (3, b)}
+
+
 def _without_repeats(texts, length):
     data = [(t or "").encode() for t in texts]
     count = {}

@@ -199,6 +199,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), weights).count() == 0
 
 
+@pytest.mark.parametrize("ahead", [1, 4096])
+def test_mix_fills_the_gap_before_a_long_document(spark, monkeypatch, ahead):
+    monkeypatch.setattr(mixing, "_AHEAD", ahead)
+    rows = [(i, f"s{i % 12}", 3000 if i < 12 else 5 + i % 40) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    weights = docs.select("source", F.lit(1).alias("weight")).distinct()
+    sums = mixing.mix(docs, weights).groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) <= 45 for r in sums.collect())
+
+
 def test_shards_move_only_into_a_new_one(spark):
     keys = spark.range(4000).select(F.when(F.col("id") > 3, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
     both = keys.select(sharding.jump_shard(F.col("doc_id"), 10).alias("a"), sharding.jump_shard(F.col("doc_id"), 11).alias("b"))

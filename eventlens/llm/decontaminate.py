@@ -1,14 +1,14 @@
 """Passages of benchmark items in documents.
 
 Every document is read in windows as long as the items.  A window and an item
-of one length are compared by SimHash fingerprints of their words: cut into one
-block more than ``radius`` bits, two fingerprints within the radius agree in at
-least one block, so an index over the blocks finds all of them.  The pairs it
-finds count as copies if their five-word shingles, weighted by how often they
-occur, have a Jaccard similarity of ``similarity`` or more.
+of one length count as copies if their five-word shingles, weighted by how often
+they occur, have a Jaccard similarity of ``similarity`` or more.  Both then have
+so many shingles in common that, with all shingles in one fixed order, the first
+few of the one hold one of the first few of the other: an index over those few
+finds every such pair.
 
 Windows that cannot reach that similarity with any item of their length are not
-fingerprinted: too few of their shingles are in the set of all items' shingles.
+looked up: too few of their shingles are in the set of all items' shingles.
 That set is a bitmap of fixed size; when it fills up, more windows are looked
 at, and none is missed.
 """
@@ -24,17 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import textbytes
-from eventlens.llm.simhash import fingerprint_of
 from eventlens.session import checkpointed
 
 #: The bitmap's size as a power of two: 2 MB.
 MAP_BITS = 24
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_FOUND = "n_words int, fingerprint bigint, shingles array<bigint>"
+_FOUND = "n_words int, first array<bigint>, shingles array<bigint>"
 
 
 class Words(NamedTuple):
-    hashes: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray  # by text: its first word, then the end of the last text's
@@ -47,7 +45,7 @@ def _words(piece: textbytes.Piece, width: int) -> Words:
     shingles = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for i in range(width):
         shingles = shingles * _STEP + hashes[i : i + len(shingles)]
-    return Words(hashes, start, end, np.searchsorted(start, piece.bounds), textbytes.mixed(shingles))
+    return Words(start, end, np.searchsorted(start, piece.bounds), textbytes.mixed(shingles))
 
 
 def _places(shingles: np.ndarray, n_words: int = 0) -> np.ndarray:
@@ -65,8 +63,19 @@ def _weighted(shingles: np.ndarray) -> np.ndarray:
     return textbytes.mixed(shingles + seen.astype(np.uint64) * _STEP).view(np.int64)
 
 
-def _items(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """``(item, n_words, fingerprint, shingles, places)`` of items that have at
+def _needed(span: int, similarity: float) -> int:
+    """Shingles that two sets of ``span`` have in common at this similarity."""
+    return max(1, int(np.ceil(2 * similarity / (1 + similarity) * span - 1e-9)))
+
+
+def _described(shingles: np.ndarray, similarity: float) -> tuple[list[int], list[int]]:
+    """The first shingles, of which similar sets share one, and all of them."""
+    members = np.sort(_weighted(shingles))
+    return members[: len(members) - _needed(len(members), similarity) + 1].tolist(), members.tolist()
+
+
+def _items(items: DataFrame, id_col: str, text_col: str, width: int, similarity: float) -> DataFrame:
+    """``(item, n_words, first, shingles, places)`` of items that have at
     least one shingle."""
     schema = f"item {items.schema[id_col].dataType.simpleString()}, {_FOUND}, places array<bigint>"
 
@@ -80,14 +89,14 @@ def _items(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFram
                         own = w.shingles[a : b - width + 1]
                         places = np.unique(np.concatenate([_places(own), _places(own, b - a)]))
                         item = batch.column(0)[piece.first + i].as_py()
-                        rows.append((item, int(b - a), fingerprint_of(w.hashes[a:b]), _weighted(own).tolist(), places.tolist()))
+                        rows.append((item, int(b - a), *_described(own, similarity), places.tolist()))
             yield _batch(rows, [batch.schema.field(0).type, *_TYPES, pa.list_(pa.int64())], ["item", *_NAMES, "places"])
 
     return items.select(id_col, text_col).mapInArrow(describe, schema)
 
 
-_TYPES = [pa.int32(), pa.int64(), pa.list_(pa.int64())]
-_NAMES = ["n_words", "fingerprint", "shingles"]
+_TYPES = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+_NAMES = ["n_words", "first", "shingles"]
 
 
 def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
@@ -118,7 +127,6 @@ def _starts(hits: np.ndarray, need: int, span: int) -> np.ndarray:
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, width: int, similarity: float, packed: np.ndarray, lengths: list[int]) -> DataFrame:
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, start bigint, end bigint, {_FOUND}"
-    shared = 2 * similarity / (1 + similarity)  # of a window's shingles, when item and window have equally many
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(packed, bitorder="little").view(bool)
@@ -130,14 +138,14 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
                 for n in lengths if len(hits) else ():
                     own = hits[known[_places(w.shingles[hits], n)]]
                     span = n - width + 1
-                    begin = _starts(own, max(1, int(np.ceil(shared * span - 1e-9))), span)
+                    begin = _starts(own, _needed(span, similarity), span)
                     text = np.searchsorted(w.first, begin, "right") - 1
                     inside = (begin >= 0) & (begin + n <= w.first[np.minimum(text + 1, len(w.first) - 1)])
                     for a, t in zip(begin[inside].tolist(), text[inside].tolist()):
                         base = piece.bounds[t]
                         where = int(w.start[a] - base), int(w.end[a + n - 1] - base)
                         item = batch.column(0)[piece.first + t].as_py()
-                        rows.append((item, *where, n, fingerprint_of(w.hashes[a : a + n]), _weighted(w.shingles[a : a + span]).tolist()))
+                        rows.append((item, *where, n, *_described(w.shingles[a : a + span], similarity)))
                 if rows:
                     yield _batch(rows, [batch.schema.field(0).type, pa.int64(), pa.int64(), *_TYPES], ["id", "start", "end", *_NAMES])
 
@@ -152,7 +160,6 @@ def find_passages(
     text_col: str = "text",
     width: int = 5,
     similarity: float = 0.8,
-    radius: int = 9,
 ) -> DataFrame:
     """One row per document and item whose passage it holds: the ids, the best
     window's ``similarity`` and its ``start`` and ``end`` in the UTF-8 text.
@@ -162,23 +169,15 @@ def find_passages(
     told from ordinary text and match nothing, nor do null and empty texts.
     Rows that repeat an id are searched one by one and reported together.
     """
-    known = checkpointed(_items(items, item_col, text_col, width))
+    known = checkpointed(_items(items, item_col, text_col, width, similarity))
     lengths = [r[0] for r in known.select("n_words").distinct().orderBy("n_words").collect()]
     found = _windows(docs, id_col, text_col, width, similarity, _bitmap(known), lengths)
     found = checkpointed(found.withColumn("window", F.monotonically_increasing_id()))
 
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    masks = [F.lit(m - (1 << 64) if m >> 63 else m).cast("bigint") for m in (sum(1 << b for b in range(a, z)) for a, z in zip(cuts, cuts[1:]))]
-    blocks = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.col("fingerprint").bitwiseAND(m).alias("bits")) for i, m in enumerate(masks))))
-    left = found.select("window", "n_words", F.col("fingerprint").alias("a"), blocks.alias("block"))
-    right = known.select("item", "n_words", F.col("fingerprint").alias("b"), blocks.alias("block"))
-    differ = F.col("a").bitwiseXOR(F.col("b"))
-    agrees = F.coalesce(*(F.when(differ.bitwiseAND(m) == 0, i) for i, m in enumerate(masks)))
-    near = (
-        left.join(right, ["n_words", "block"])
-        .where((agrees == F.col("block.i")) & (F.bit_count(differ) <= radius))  # each pair once, by the first block it shares
-        .select("window", "item")
-    )
+    left = found.select("window", "n_words", F.col("first").alias("a"), F.explode("first").alias("shingle"))
+    right = known.select("item", "n_words", F.col("first").alias("b"), F.explode("first").alias("shingle"))
+    once = F.array_min(F.array_intersect("a", "b")) == F.col("shingle")  # each pair by the first shingle it shares
+    near = left.join(right, ["n_words", "shingle"]).where(once).select("window", "item")
     pairs = near.join(found, "window").join(known.select("item", F.col("shingles").alias("theirs")), "item")
     alike = F.size(F.array_intersect("shingles", "theirs")) / F.size(F.array_union("shingles", "theirs"))
     best = F.max(F.struct(F.col("alike"), (-F.col("start")).alias("back"), F.col("end"))).alias("best")

@@ -143,6 +143,15 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert decontaminate.find_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_every_passage_that_lacks_its_last_words_is_found(spark):
+    rng = random.Random(8)
+    items = [prose(rng, 59) for _ in range(600)]
+    texts = [" ".join([prose(rng, 20), *t.split()[:-5], prose(rng, 20)]) for t in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontaminate.find_passages(documents(spark, texts), bench).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(len(items))]
+
+
 def test_language_and_toxicity_on_held_out_texts(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

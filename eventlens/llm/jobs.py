@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, language, mixing, repeats, sharding, simhash, toxicity, urls, vectors
+from eventlens.llm import copies, decontaminate, language, mixing, repeats, sharding, simhash, toxicity, urls, vectors
 
 SHARDS = 24
 URL_RULES = [
@@ -98,3 +98,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links to near-duplicates and whether it stays."""
     found = vectors.near_duplicates(read(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return copies.mark_copies(read(spark, data_dir, "documents"))

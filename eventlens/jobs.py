@@ -21,8 +21,8 @@ from eventlens.functions.columns import mag_class as mag_class_expr
 from eventlens.functions.columns import mag_color as mag_color_expr
 from eventlens.functions.columns import region as region_expr
 from eventlens.functions.stats import histogram
-from eventlens.operators import audit, explore, identity, series, treat, views
-from eventlens.plans import incremental, profiles
+from eventlens.operators import audit, context, explore, identity, reports, sequences, series, treat, views
+from eventlens.plans import incremental, profiles, summaries
 from eventlens.session import checkpointed, job_dir, prepare
 from eventlens.sources import catalogue, feed, lines, pulls
 from eventlens.streaming import landed
@@ -94,6 +94,20 @@ def pull_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.coverage_gaps(*(feed.read_table(spark, data_dir, t) for t in ("feed_pulls", "area_pulls")))
 
 
+def missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that a successful pull asked for but left to a later one."""
+    prepare(spark)
+    return pulls.missed_events(*(feed.read_table(spark, data_dir, t) for t in ("feed_pulls", "quake_feed")))
+
+
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events that every two months of deliveries share, from one stored
+    summary per month."""
+    prepare(spark)
+    art = profiles.Artifacts(spark, _root(spark, "delivery_overlap", data_dir))
+    return summaries.delivery_overlap(art.write("months", summaries.month_summaries(feed.read_table(spark, data_dir, "quake_feed"))))
+
+
 def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's revisions and when the catalogue held them."""
     prepare(spark)
@@ -417,6 +431,32 @@ def top_days_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.top_days(_dashboard_series(spark, data_dir))
 
 
+def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every treated event with its parent, mainshock and size of its sequence."""
+    return sequences.aftershock_sequences(_treated(spark, data_dir))
+
+
+def event_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent activity and the region's last strong event before every treated event."""
+    return context.event_context(_treated(spark, data_dir))
+
+
+def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seismic hazard per region from the treated events."""
+    return reports.magnitude_frequency(_treated(spark, data_dir))
+
+
+def review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How automatic magnitudes of each network hold up on review."""
+    prepare(spark)
+    return reports.review_report(feed.read_table(spark, data_dir, "quake_feed"))
+
+
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue by region, month and magnitude class with all subtotals."""
+    return reports.activity_cube(catalogue_upsert(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profile runs
 
 
@@ -537,6 +577,15 @@ def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.top_regions(filter_events(spark, data_dir))
 
 
+def period_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and quartiles of every saved filter's dates and regions, from stored
+    summaries per day and region."""
+    prepare(spark)
+    art = profiles.Artifacts(spark, _root(spark, "period_quartiles", data_dir))
+    days = art.write("days", summaries.day_summaries(feed.read_table(spark, data_dir, "quake_feed")))
+    return summaries.period_quartiles(days, _filters(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 

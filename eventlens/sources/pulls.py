@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import hours_between, utc_day
+from eventlens.functions.columns import hours_between, nan_to_null, utc_day
+from eventlens.functions.timeline import points_within
+from eventlens.session import checkpointed
 
 
 def pull_validation(pulls: DataFrame, feed: DataFrame) -> DataFrame:
@@ -34,6 +36,34 @@ def pull_validation(pulls: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def missed_events(pulls: DataFrame, feed: DataFrame) -> DataFrame:
+    """Events that a successful pull asked for but did not deliver: one row per pull
+    and event, with the event as it was known when the pull was made.
+
+    A version of an event counts from its update until the next one, at most until
+    the event is first delivered.  The pulls made in that time are found by an
+    interval join; their windows and magnitudes then decide.
+    """
+    p = F.col("properties")
+    version = F.struct(F.timestamp_millis(p["time"]).alias("time"), nan_to_null(p["mag"]).alias("magnitude"))
+    versions = feed.groupBy(F.col("feature_id").alias("id"), (p["updated"] * 1000).alias("since")).agg(
+        F.max_by(version, F.struct("fetched_at", "fetch_id", "pos")).alias("version"), F.min("fetched_at").alias("fetched_at")
+    )
+    event = Window.partitionBy("id")
+    known = versions.withColumn("delivered_at", F.min("fetched_at").over(event))
+    replaced = F.lead("since").over(event.orderBy("since"))
+    known = known.select("id", "since", (F.least(replaced, F.unix_micros("delivered_at")) - 1).alias("until"), "version.*", "delivered_at")
+    asked = pulls.where("http_status = 200").select(
+        "fetch_id", F.unix_micros("requested_at").alias("asked_at"), "window_start",
+        F.coalesce("window_end", "requested_at").alias("window_end"), "min_magnitude", (F.col("claimed_count") >= F.col("row_limit")).alias("capped"),
+    )
+    found = points_within(asked, checkpointed(known), "asked_at", "since", "until")
+    found = found.where(F.col("time").between(F.col("window_start"), F.col("window_end")) & (F.col("magnitude") >= F.col("min_magnitude")))
+    # What the pull itself brought arrived after it was asked for, too.
+    own = feed.select("fetch_id", F.col("feature_id").alias("id"))
+    return found.join(own, ["fetch_id", "id"], "left_anti").select("fetch_id", "id", "time", "magnitude", "delivered_at", "capped")
+
+
 def coverage_gaps(pulls: DataFrame, area_pulls: DataFrame) -> DataFrame:
     """Longest spans of event time that no successful pull asked for, per area;
     the worldwide pulls are a timeline of their own, with a null ``area_id``.
@@ -87,3 +117,15 @@ marked AS (SELECT *, lag(b) OVER (PARTITION BY area_id ORDER BY a) IS DISTINCT F
 spans AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY area_id ORDER BY a) AS span FROM marked)
 SELECT area_id, min(a) AS gap_start, max(b) AS gap_end, (epoch_us(max(b)) - epoch_us(min(a))) / 3.6e9 AS gap_hours
 FROM spans GROUP BY area_id, span"""
+
+MISSED_EVENTS_SQL = """
+WITH pull AS (
+  SELECT *, coalesce(window_end, requested_at) AS until FROM feed_pulls WHERE http_status = 200),
+known AS (
+  SELECT p.fetch_id, q.feature_id AS id, first(q.properties ORDER BY q.properties.updated DESC, q.fetched_at DESC, q.fetch_id DESC, q.pos DESC) AS v
+  FROM pull p JOIN quake_feed q ON epoch_ms(q.properties.updated) <= p.requested_at GROUP BY ALL),
+delivered AS (SELECT feature_id AS id, min(fetched_at) AS delivered_at, list(fetch_id) AS pulls FROM quake_feed GROUP BY ALL)
+SELECT fetch_id, id, epoch_ms(v.time) AS time, v.mag AS magnitude, delivered_at, claimed_count >= row_limit AS capped
+FROM known JOIN pull USING (fetch_id) JOIN delivered USING (id)
+WHERE epoch_ms(v.time) BETWEEN window_start AND until AND v.mag >= min_magnitude AND NOT isnan(v.mag)
+  AND delivered_at > requested_at AND NOT list_contains(pulls, fetch_id)"""

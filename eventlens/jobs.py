@@ -28,7 +28,7 @@ from eventlens.sources import catalogue, feed, lines, pulls
 from eventlens.streaming import landed
 
 #: Version of the stored tables' layout: tables of another one are left alone.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -600,6 +600,12 @@ def stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.daily_distinct(spark, _landed_lines(data_dir), _root(spark, "stream_daily", data_dir))
 
 
+def stream_swarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's swarms among the landed events."""
+    prepare(spark)
+    return landed.swarms(spark, _landed_lines(data_dir), _root(spark, "stream_swarms", data_dir))
+
+
 def stream_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return landed.latest_versions(spark, _landed_lines(data_dir), _root(spark, "stream_latest", data_dir))

@@ -5,30 +5,34 @@ an id wins, later rows of that id are dropped, and missing ``sig`` values take
 the median of all rows kept so far.  The stored state therefore holds the
 parts that do fold:
 
-* ``firsts``: per batch, the first timed row of every id not seen in an earlier
-  batch (pulls are processed in ingestion order, so an earlier batch's row is
-  always first; null ids count as one id, matched null-safely);
-* ``sig``: per batch, the value counts of known ``sig`` among new rows that
-  have every required value, from which the exact median is recomputed;
-* ``days``: per batch, per calendar day, the sums, maxima and counts of new
-  rows that pass the range rules, with known and missing ``sig`` kept apart.
-
-After each batch the daily table is rebuilt from the day partials and the
-current median (one row per day and batch, a small table) and stored as the
-batch's snapshot, then the batch is committed.  Any prefix of committed batches
-gives ``daily_rollup`` over exactly those pulls.
+* ``firsts``: the first timed row of every id.  A pull that lands late may hold an
+  earlier row than the one kept; it then takes its place (``eventlens.plans.firsts``);
+* ``sig``: counts of known ``sig`` values among first rows that have every required
+  value, from which the exact median is recomputed;
+* ``days``: per calendar day and magnitude, sums and counts of first rows that pass
+  the range rules, with known and missing ``sig`` kept apart.
+
+The last two hold what each batch changed, with a replaced row taken off again, and
+name the pull that changed it.  So they add up to the rollup over exactly the pulls
+folded in, in whatever order those landed, also in the middle of a batch.  After each
+batch the daily table is rebuilt from them (tables of the calendar's size, not of the
+events') and stored as the batch's snapshot, then the batch is committed.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_day
 from eventlens.operators.treat import RANGE_RULE, REQUIRED
 from eventlens.plans.batches import BatchLog, pending, pull_units
+from eventlens.plans.firsts import FirstRows
 from eventlens.sources.feed import flat_events, read_table
 
+INGEST_ORDER = ["fetched_at", "fetch_id", "pos"]
 DAILY_COLUMNS = [
     "date",
     "quake_count",
@@ -41,32 +45,30 @@ DAILY_COLUMNS = [
 ]
 
 
-def _first_rows(rows: DataFrame) -> DataFrame:
-    payload = [c for c in rows.columns if c != "id"]
-    kept = rows.groupBy("id").agg(
-        F.min_by(F.struct(*payload), F.struct("fetched_at", "fetch_id", "pos")).alias("_r")
-    )
-    return kept.select("id", *[F.col("_r." + c).alias(c) for c in payload])
-
-
-def _day_partials(firsts: DataFrame) -> DataFrame:
-    kept = firsts.dropna(subset=REQUIRED).where(F.expr(RANGE_RULE))
-    return kept.groupBy(utc_day("time").alias("date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("id").alias("ids"),
-        F.sum("magnitude").alias("sum_mag"),
-        F.max("magnitude").alias("max_mag"),
-        F.sum("depth").alias("sum_depth"),
-        F.sum(F.coalesce(F.col("tsunami"), F.lit(0))).cast("long").alias("tsunami"),
-        F.sum(F.coalesce(F.col("felt").cast("long"), F.lit(0).cast("long"))).alias("felt"),
-        F.sum(F.col("sig").cast("double")).alias("sum_sig"),
-        F.count("sig").alias("n_sig"),
+def _total(value: F.Column | str) -> F.Column:
+    """Sum over the rows that came in less those that went."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(value * F.col("sign"))
+
+
+def _day_partials(changes: DataFrame) -> DataFrame:
+    """By magnitude, so that the maximum survives when a row goes."""
+    kept = changes.dropna(subset=REQUIRED).where(F.expr(RANGE_RULE))
+    zero = F.lit(0).cast("long")
+    return kept.groupBy(utc_day("time").alias("date"), "magnitude", "by").agg(
+        F.sum("sign").alias("rows"),
+        _total(F.col("id").isNotNull().cast("int")).alias("ids"),
+        _total("depth").alias("sum_depth"),
+        _total(F.coalesce(F.col("tsunami"), F.lit(0))).cast("long").alias("tsunami"),
+        _total(F.coalesce(F.col("felt").cast("long"), zero)).alias("felt"),
+        F.coalesce(_total(F.col("sig").cast("double")), F.lit(0.0)).alias("sum_sig"),
+        _total(F.col("sig").isNotNull().cast("int")).alias("n_sig"),
     )
 
 
-def _sig_counts(firsts: DataFrame) -> DataFrame:
-    kept = firsts.dropna(subset=REQUIRED).where(F.col("sig").isNotNull())
-    return kept.groupBy("sig").agg(F.count(F.lit(1)).alias("c"))
+def _sig_counts(changes: DataFrame) -> DataFrame:
+    kept = changes.dropna(subset=REQUIRED).where(F.col("sig").isNotNull())
+    return kept.groupBy("sig", "by").agg(F.sum("sign").alias("c"))
 
 
 def median_from_counts(counts: DataFrame) -> DataFrame:
@@ -90,16 +92,10 @@ def median_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def daily_from_partials(partials: DataFrame, median: DataFrame) -> DataFrame:
-    days = partials.groupBy("date").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("ids").alias("ids"),
-        F.sum("sum_mag").alias("sum_mag"),
-        F.max("max_mag").alias("max_mag"),
-        F.sum("sum_depth").alias("sum_depth"),
-        F.sum("tsunami").alias("tsunami"),
-        F.sum("felt").alias("felt"),
-        F.sum("sum_sig").alias("sum_sig"),
-        F.sum("n_sig").alias("n_sig"),
+    sums = ["rows", "ids", "sum_depth", "tsunami", "felt", "sum_sig", "n_sig"]
+    held = partials.groupBy("date", "magnitude").agg(*[F.sum(c).alias(c) for c in sums]).where("rows > 0")
+    days = held.groupBy("date").agg(
+        *[F.sum(c).alias(c) for c in sums], F.sum(F.col("magnitude") * F.col("rows")).alias("sum_mag"), F.max("magnitude").alias("max_mag")
     )
     # The median is one row: broadcast it to every day.
     joined = days.withColumn("_one", F.lit(1)).join(F.broadcast(median.withColumn("_one", F.lit(1))), "_one", "left")
@@ -123,45 +119,36 @@ class IncrementalRollup:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.log = BatchLog(spark, root)
+        self.firsts = FirstRows(self.log, INGEST_ORDER)
 
     def table(self, upto: int | None = None) -> DataFrame | None:
         """The stored daily table after committed batch ``upto`` (default: last)."""
         upto = self.log.last_batch() if upto is None else upto
         return self.log.read("daily", upto, upto - 1)
 
+    def table_after(self, batch: int, fetched_at: datetime, fetch_id: int) -> DataFrame:
+        """The daily table as it stands after the batch's pulls up to this one, in
+        ingestion order."""
+        when, pull = F.col("by.fetched_at"), F.col("by.fetch_id")
+        reached = (when < F.lit(fetched_at)) | ((when == F.lit(fetched_at)) & (pull <= fetch_id))
+        parts = [self.log.read(n, batch, keep_batch=True).where((F.col("batch") < batch) | reached) for n in ("days", "sig")]
+        return daily_from_partials(parts[0], median_from_counts(parts[1]))
+
     def apply(self, batch: int, rows: DataFrame, units: DataFrame) -> None:
-        prev = batch - 1
         timed = rows.where(F.col("time").isNotNull())
-        cand = _first_rows(timed)
-        seen = self.log.read("firsts", prev)
-        if seen is not None:
-            # Every id is stored in exactly one batch, so the ids need no distinct.
-            ids = seen.select(F.col("id").alias("_seen"))
-            cand = cand.join(ids, cand["id"].eqNullSafe(ids["_seen"]), "left_anti")
-        firsts_path = self.log.part("firsts", batch)
-        cand.write.mode("overwrite").parquet(firsts_path)
-        firsts = self.spark.read.parquet(firsts_path)
-        _sig_counts(firsts).write.mode("overwrite").parquet(self.log.part("sig", batch))
-        _day_partials(firsts).write.mode("overwrite").parquet(self.log.part("days", batch))
-        read_upto = self._including(batch)
-        median = median_from_counts(read_upto("sig"))
-        daily = daily_from_partials(read_upto("days"), median).orderBy("date")
+        changes = self.firsts.fold(batch, timed)
+        _sig_counts(changes).write.mode("overwrite").parquet(self.log.part("sig", batch))
+        _day_partials(changes).write.mode("overwrite").parquet(self.log.part("days", batch))
+        days, sig = (self.log.read(name, batch) for name in ("days", "sig"))
+        daily = daily_from_partials(days, median_from_counts(sig)).orderBy("date")
         daily.write.mode("overwrite").parquet(self.log.part("daily", batch))
         self.log.commit(batch, units)
 
-    def _including(self, batch: int):
-        def read(name: str) -> DataFrame:
-            committed = self.log.read(name, batch - 1)
-            own = self.spark.read.parquet(self.log.part(name, batch))
-            return own if committed is None else committed.unionByName(own)
-
-        return read
-
 
 def rollup_pulls(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Fold every pull not processed yet into the stored daily table and return
-    it.  All pending pulls are one batch of one distributed job; they must have
-    been fetched after those folded in before."""
+    it.  All pending pulls are one batch of one distributed job; they may be older
+    than those folded in before."""
     feed = read_table(spark, data_dir, "quake_feed")
     folder, todo = pending(spark, root, pull_units(feed))
     store = IncrementalRollup(spark, folder)

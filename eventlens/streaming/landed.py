@@ -9,8 +9,9 @@ and a restart give the same final tables.
 
 * ``daily_distinct``: per-day rollup of events counted once per id, the first
   valid timed line of an id (in landing order) deciding its values.  Each batch
-  stores its new first lines (clustered by day) and rewrites only the days it
-  changed; readers keep the latest row per day.
+  rewrites only the days it changed; readers keep the latest row per day.
+* ``swarms``: bursts of activity per region over the same events, also maintained
+  day by day, so that late events extend or join them.
 * ``latest_versions``: current catalogue of the newest line per id, merged
   batch by batch in a keyed store.
 * ``closed_days``: per-day counts emitted once the event-time watermark closes
@@ -19,15 +20,16 @@ and a restart give the same final tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import region, utc_day
 from eventlens.plans.batches import BatchLog
+from eventlens.plans.firsts import FirstRows
 from eventlens.schema import FEED_LINES
 from eventlens.sources.catalogue import Catalogue
 from eventlens.sources.lines import classify, valid_events
 from eventlens.sources.lines import store as store_lines
-from eventlens.functions.columns import utc_day
 
 LINE_ORDER = ["landed_at", "file_name", "line_no"]
 DAILY_COLUMNS = ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"]
@@ -76,105 +78,134 @@ def _unit(spark: SparkSession, batch_id: int) -> DataFrame:
     return spark.range(batch_id, batch_id + 1).select(F.col("id").alias("unit"), F.lit(0).cast("bigint").alias("fingerprint"))
 
 
-def _first_lines(events: DataFrame) -> DataFrame:
-    """Valid timed lines reduced to the first line of every id in landing order."""
-    events = events.where(F.col("time").isNotNull())
-    payload = ["day", "magnitude", "depth", "tsunami", *LINE_ORDER]
-    firsts = events.withColumn("day", utc_day("time")).groupBy("id").agg(
-        F.min_by(F.struct(*payload), F.struct(*LINE_ORDER)).alias("_r")
-    )
-    return firsts.select("id", *[F.col("_r." + c).alias(c) for c in payload])
-
-
-def _day_rows(kept: DataFrame) -> DataFrame:
-    return kept.groupBy("day").agg(
-        F.count(F.lit(1)).alias("quake_count"),
-        F.avg("magnitude").alias("avg_magnitude"),
-        F.max("magnitude").alias("max_magnitude"),
-        F.avg("depth").alias("avg_depth"),
-        F.coalesce(F.sum("tsunami"), F.lit(0)).cast("long").alias("tsunami_count"),
-    )
-
-
-def _reduce_first(rows: DataFrame) -> DataFrame:
-    """First line per id in landing order (map-side partial aggregation)."""
-    payload = [c for c in rows.columns if c != "id"]
-    firsts = rows.groupBy("id").agg(F.min_by(F.struct(*payload), F.struct(*LINE_ORDER)).alias("_r"))
-    return firsts.select("id", *[F.col("_r." + c).alias(c) for c in payload])
+class DistinctEvents:
+    """Tables of events counted once per id, maintained from micro-batches.
 
+    Of an id, the first valid line with a time counts, in landing order.  A subclass
+    keeps its own table from what each batch changes."""
 
-class DailyDistinct:
-    """Per-day rollup of distinct events, maintained from micro-batches."""
+    #: Values of an event that the table is made of.
+    values: list[str]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.log = BatchLog(spark, root)
+        self.firsts = FirstRows(self.log, LINE_ORDER)
 
     def handle(self, batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
         events, _ = store_lines(self.spark, batch_df, self.log.part("lines", batch))
-        staged = self.log.part("staging", batch)
-        _first_lines(events).write.mode("overwrite").parquet(staged)
-        cand = self.spark.read.parquet(staged)
-        prev_rows = self.log.read("kept", batch - 1)
-        moved = None
-        if prev_rows is not None:
-            # A known id keeps its earlier line; an earlier line of a known id
-            # (out-of-order landing) replaces it and may move it to another day.
-            prev = _reduce_first(prev_rows.join(cand.select("id"), "id", "left_semi")).select(
-                "id", F.struct(*LINE_ORDER).alias("_pk"), F.col("day").alias("_pd")
-            )
-            joined = cand.join(prev, "id", "left")
-            cand = joined.where(F.col("_pk").isNull() | (F.struct(*LINE_ORDER) < F.col("_pk")))
-            moved = cand.where(F.col("_pd").isNotNull()).select(F.col("_pd").alias("day"))
-            cand = cand.drop("_pk", "_pd")
-        # Clustered by day inside each file, so the per-day rereads below skip
-        # row groups by their day statistics.
-        cand.sortWithinPartitions("day").write.mode("overwrite").parquet(self.log.part("kept", batch))
-        touched = cand.select("day") if moved is None else cand.select("day").unionByName(moved)
-        days = [r["day"] for r in touched.distinct().collect()]
-        if days:
-            rows = self.log.read("kept", batch)
-            ids = rows.where(F.col("day").isin(days)).select("id").distinct()
-            current = _reduce_first(rows.join(ids, "id", "left_semi")).where(F.col("day").isin(days))
-            changed = self.spark.createDataFrame([(d,) for d in days], "day DATE")
-            out = changed.join(_day_rows(current), "day", "left").select(
-                "day",
-                F.coalesce(F.col("quake_count"), F.lit(0).cast("long")).alias("quake_count"),
-                "avg_magnitude",
-                "max_magnitude",
-                "avg_depth",
-                F.coalesce(F.col("tsunami_count"), F.lit(0).cast("long")).alias("tsunami_count"),
-            )
-            out.write.mode("overwrite").parquet(self.log.part("daily", batch))
+        timed = events.where(F.col("time").isNotNull()).withColumn("region", region("place"))
+        changes = self.firsts.fold(batch, timed.select("id", *self.values, *LINE_ORDER))
+        self.update(batch, changes.withColumn("day", utc_day("time")))
         self.log.commit(batch, _unit(self.spark, batch_id))
 
-    def table(self) -> DataFrame | None:
-        """The latest row of every day that holds at least one event."""
-        rows = self.log.read("daily", self.log.last_batch(), keep_batch=True)
+    def update(self, batch: int, changes: DataFrame) -> None:
+        raise NotImplementedError
+
+    def _changed_days(self, batch: int, name: str) -> tuple[DataFrame, DataFrame]:
+        """The days that the batch changed, and all their rows in the table ``name``."""
+        days = self.log.read(name, batch, batch - 1).select("day").distinct()
+        return days, self.log.read(name, batch).join(days, "day", "left_semi")
+
+    def _latest(self, name: str, upto: int) -> DataFrame | None:
+        """Every day's rows from the last batch that wrote the day."""
+        rows = self.log.read(name, upto, keep_batch=True)
         if rows is None:
             return None
-        latest = rows.groupBy("day").agg(F.max_by(F.struct(*DAILY_COLUMNS[1:]), F.col("batch")).alias("_r"))
-        return latest.select("day", "_r.*").where(F.col("quake_count") > 0).select(*DAILY_COLUMNS)
+        last = rows.groupBy("day").agg(F.max("batch").alias("batch"))
+        return rows.join(last, ["day", "batch"]).drop("batch")
 
 
-def daily_distinct(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Run (or resume) the per-day distinct-event stream; return the table."""
-    daily = DailyDistinct(spark, root)
-    stream = line_stream(spark, source_dir, max_files_per_trigger)
-    _run(stream, daily.handle, f"{root}/checkpoint")
-    table = daily.table()
-    if table is None:
-        return spark.createDataFrame(
-            [],
-            "day DATE, quake_count BIGINT, avg_magnitude DOUBLE, max_magnitude DOUBLE, avg_depth DOUBLE, tsunami_count BIGINT",
+class DailyDistinct(DistinctEvents):
+    """Per-day rollup: counts and sums by day and magnitude add up to it."""
+
+    values = ["time", "magnitude", "depth", "tsunami"]
+
+    def update(self, batch: int, changes: DataFrame) -> None:
+        sign = F.col("sign")
+        sums = changes.groupBy("day", "magnitude").agg(
+            F.sum("sign").alias("n"),
+            F.coalesce(F.sum(F.col("depth") * sign), F.lit(0.0)).alias("depth"),
+            F.sum(F.col("depth").isNotNull().cast("int") * sign).alias("depths"),
+            F.coalesce(F.sum(F.col("tsunami") * sign), F.lit(0)).alias("tsunami"),
         )
-    return table
+        sums.write.mode("overwrite").parquet(self.log.part("sums", batch))
+        days, rows = self._changed_days(batch, "sums")
+        held = rows.groupBy("day", "magnitude").agg(*[F.sum(c).alias(c) for c in ("n", "depth", "depths", "tsunami")]).where("n > 0")
+        known = F.when(F.col("magnitude").isNotNull(), F.col("n"))
+        table = held.groupBy("day").agg(
+            F.sum("n").alias("quake_count"),
+            F.try_divide(F.sum(F.col("magnitude") * F.col("n")), F.sum(known)).alias("avg_magnitude"),
+            F.max("magnitude").alias("max_magnitude"),
+            F.try_divide(F.sum("depth"), F.sum("depths")).alias("avg_depth"),
+            F.sum("tsunami").alias("tsunami_count"),
+        )
+        # A day that lost its last event is written without values.
+        days.join(table, "day", "left").write.mode("overwrite").parquet(self.log.part("daily", batch))
+
+    def table(self) -> DataFrame | None:
+        """The latest row of every day that holds at least one event."""
+        rows = self._latest("daily", self.log.last_batch())
+        return None if rows is None else rows.where("quake_count > 0").select(*DAILY_COLUMNS)
+
+
+class Swarms(DistinctEvents):
+    """Each region's bursts of events that follow each other within ``HOURS`` hours.
+
+    A batch finds the pieces of swarms anew in the days that it changed, however
+    late their events landed.  Pieces are few: one a day or as many as quiet hours
+    allow.  Joined across days and stored, they are the current swarms."""
+
+    HOURS = 6
+    values = ["time", "region", "magnitude"]
+
+    def update(self, batch: int, changes: DataFrame) -> None:
+        counts = changes.groupBy("day", "region", "time", "magnitude").agg(F.sum("sign").alias("n"))
+        # In order of the day, so that other days' row groups are skipped.
+        counts.sortWithinPartitions("day").write.mode("overwrite").parquet(self.log.part("instants", batch))
+        days, rows = self._changed_days(batch, "instants")
+        held = rows.groupBy("day", "region", "time", "magnitude").agg(F.sum("n").alias("n")).where("n > 0")
+        # A session ends before its gap does; exactly HOURS hours still belong together.
+        session = F.session_window("time", f"{self.HOURS} hours 1 microsecond")
+        pieces = held.groupBy("day", "region", session).agg(
+            F.min("time").alias("swarm_start"), F.max("time").alias("swarm_end"), F.sum("n").alias("events"), F.max("magnitude").alias("max_magnitude")
+        )
+        days.join(pieces.drop("session_window"), "day", "left").write.mode("overwrite").parquet(self.log.part("pieces", batch))
+        self._joined(batch).write.mode("overwrite").parquet(self.log.part("swarms", batch))
+
+    def _joined(self, batch: int) -> DataFrame:
+        pieces = self._latest("pieces", batch).where("events > 0")
+        in_time = Window.partitionBy("region").orderBy("swarm_start")
+        quiet = F.unix_micros("swarm_start") - F.unix_micros(F.lag("swarm_end").over(in_time))
+        begins = F.coalesce(quiet > self.HOURS * 3_600_000_000, F.lit(True)).cast("int")
+        numbered = pieces.withColumn("begins", begins).withColumn("swarm", F.sum("begins").over(in_time))
+        return numbered.groupBy("region", "swarm").agg(
+            F.min("swarm_start").alias("swarm_start"), F.max("swarm_end").alias("swarm_end"), F.sum("events").alias("events"), F.max("max_magnitude").alias("max_magnitude")
+        ).drop("swarm")
+
+    def table(self) -> DataFrame | None:
+        last = self.log.last_batch()
+        return self.log.read("swarms", last, last - 1)
+
+
+def _follow(spark: SparkSession, source_dir: str, root: str, store: DistinctEvents, max_files_per_trigger: int | None, empty: str) -> DataFrame:
+    stream = line_stream(spark, source_dir, max_files_per_trigger)
+    _run(stream, store.handle, f"{root}/checkpoint")
+    table = store.table()
+    return spark.createDataFrame([], empty) if table is None else table
+
+
+def daily_distinct(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the per-day distinct-event stream; return the table."""
+    empty = "day DATE, quake_count BIGINT, avg_magnitude DOUBLE, max_magnitude DOUBLE, avg_depth DOUBLE, tsunami_count BIGINT"
+    return _follow(spark, source_dir, root, DailyDistinct(spark, root), max_files_per_trigger, empty)
+
+
+def swarms(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the swarm stream; return the current swarms."""
+    empty = "region STRING, swarm_start TIMESTAMP, swarm_end TIMESTAMP, events BIGINT, max_magnitude DOUBLE"
+    return _follow(spark, source_dir, root, Swarms(spark, root), max_files_per_trigger, empty)
 
 
 def latest_versions(

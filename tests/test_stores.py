@@ -4,6 +4,7 @@ input at once, after stops, restarts and replays."""
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from compare import _key, _norm, same_rows
 from eventlens.operators import series, treat
 from eventlens import jobs
 from eventlens.plans.batches import BatchLog, pull_units
-from eventlens.plans.incremental import rollup_pulls
+from eventlens.plans.incremental import IncrementalRollup, rollup_pulls
 from eventlens.sources.catalogue import CATALOGUE_COLUMNS, Catalogue, upsert_pulls, version_rows
 from eventlens.sources.feed import flat_events, read_table
 from eventlens.sources.lines import classify, quarantine, valid_events
-from eventlens.streaming.landed import daily_distinct, latest_versions
+from eventlens.streaming.landed import Swarms, daily_distinct, latest_versions, swarms
 
 
 def rows(df, cols=None):
@@ -76,6 +77,29 @@ def test_incremental_rollup_equals_recompute_as_pulls_land(spark, small, scratch
     assert same_rows(rows(rollup_pulls(spark, folder, f"{scratch}/inc")), expected)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_incremental_rollup_whatever_order_pulls_land_in(spark, small, scratch, seed):
+    feed = read_table(spark, small, "quake_feed")
+    pulls = _pulls(feed)
+    random.Random(seed).shuffle(pulls)
+    for n in (len(pulls) // 3, len(pulls)):
+        folder = _feed_folder(spark, feed, pulls[:n], f"{scratch}/feed{n}")
+        got = rows(rollup_pulls(spark, folder, f"{scratch}/inc"))
+        assert same_rows(got, rows(series.daily_rollup(treat.treat(flat_events(read_table(spark, folder, "quake_feed"))))))
+
+
+def test_incremental_rollup_after_each_pull_of_a_backlog(spark, small, scratch):
+    feed = read_table(spark, small, "quake_feed")
+    pulls = _pulls(feed)
+    store = IncrementalRollup(spark, scratch)
+    for batch, some in enumerate((pulls[2:4], [pulls[0], *pulls[4:]]), 1):
+        part = feed.where(F.col("fetch_id").isin(some))
+        store.apply(batch, flat_events(part), pull_units(part))
+    at = feed.where(F.col("fetch_id") == pulls[4]).agg(F.max("fetched_at")).first()[0]
+    expected = series.daily_rollup(treat.treat(flat_events(feed.where(F.col("fetch_id").isin([pulls[0], *pulls[2:5]])))))
+    assert same_rows(rows(store.table_after(2, at, pulls[4])), rows(expected))
+
+
 def _landing(spark, small, folder, files=4):
     """Split the landed lines into several files in landing order, adding a
     few broken lines (made up for the test)."""
@@ -137,6 +161,36 @@ def test_stream_daily_resumes_without_loss_or_double_count(spark, small, scratch
     assert same_rows(rows(again, ["day", "quake_count", "avg_magnitude", "max_magnitude", "avg_depth", "tsunami_count"]), got)
 
 
+def _expected_swarms(all_lines):
+    ev = valid_events(classify(all_lines)).where(F.col("time").isNotNull()).toPandas()
+    ev = ev.sort_values(["landed_at", "file_name", "line_no"], kind="mergesort").drop_duplicates("id", keep="first")
+    ev["region"] = [p.split(", ")[-1] if p else "Desconhecido" if p is None else p for p in ev["place"]]
+    out = []
+    for region, part in ev.sort_values("time").groupby("region"):
+        for time, magnitude in zip(part["time"], part["magnitude"]):
+            known = [] if magnitude != magnitude else [magnitude]
+            if out and out[-1][0] == region and time - out[-1][2] <= dt.timedelta(hours=6):
+                out[-1][2:] = time, out[-1][3] + 1, out[-1][4] + known
+            else:
+                out.append([region, time, time, 1, known])
+    return sorted(((r, s.to_pydatetime(), e.to_pydatetime(), float(n), max(m, default=None)) for r, s, e, n, m in out), key=_key)
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_stream_swarms_after_a_stop_and_with_files_in_any_order(spark, small, scratch, monkeypatch, in_order):
+    all_lines = _landing(spark, small, f"{scratch}/landing", files=3)
+    root = f"{scratch}/swarms"
+    if in_order:
+        _stopped(monkeypatch, 1, lambda: swarms(spark, f"{scratch}/landing/*", root, max_files_per_trigger=1))
+        found = swarms(spark, f"{scratch}/landing/*", root, max_files_per_trigger=1)
+    else:
+        store = Swarms(spark, root)
+        for batch, part in enumerate(("002", "000", "001")):
+            store.handle(spark.read.schema(all_lines.schema).parquet(f"{scratch}/landing/landed-{part}"), batch)
+        found = store.table()
+    assert same_rows(rows(found, ["region", "swarm_start", "swarm_end", "events", "max_magnitude"]), _expected_swarms(all_lines))
+
+
 def test_stream_latest_versions_resume(spark, small, scratch, monkeypatch):
     landing = f"{scratch}/landing"
     all_lines = _landing(spark, small, landing, files=3)

@@ -22,7 +22,7 @@ from eventlens.functions.columns import mag_color as mag_color_expr
 from eventlens.functions.columns import region as region_expr
 from eventlens.functions.stats import histogram
 from eventlens.operators import audit, context, explore, identity, reports, sequences, series, treat, views
-from eventlens.plans import incremental, profiles, summaries
+from eventlens.plans import exports, incremental, profiles, summaries
 from eventlens.session import checkpointed, job_dir, prepare
 from eventlens.sources import catalogue, feed, lines, pulls
 from eventlens.streaming import landed
@@ -460,9 +460,13 @@ def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profile runs
 
 
-def full_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def _full_runs(spark: SparkSession, data_dir: str) -> profiles.FullRuns:
     prepare(spark)
-    return profiles.run_full_profile(spark, data_dir, _root(spark, "full_profile", data_dir))
+    return profiles.FullRuns(spark, data_dir, _root(spark, "full_profile", data_dir))
+
+
+def full_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _full_runs(spark, data_dir).run()
 
 
 def dashboard_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,12 +485,13 @@ def report_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_finished_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of the last finished full profile run over these tables; without
-    one, the run comes first.  A run is finished once its summary is stored."""
-    prepare(spark)
-    art = profiles.Artifacts(spark, _root(spark, "full_profile", data_dir))
-    if art.read("15_summary") is None:
-        full_profile_run(spark, data_dir)
-    return profiles.finished_report(art)
+    one, the run comes first."""
+    return profiles.finished_report(_full_runs(spark, data_dir).finished())
+
+
+def artifacts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last finished run's artifacts as CSV, each read back and compared."""
+    return exports.export_artifacts(_full_runs(spark, data_dir).finished(), _root(spark, "artifacts_csv", data_dir))
 
 
 # ---------------------------------------------------------------- dashboard views

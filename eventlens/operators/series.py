@@ -68,10 +68,15 @@ def dashboard_rollup(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_spine(rollup: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every calendar day from the first to the last rollup day (per key)."""
+def daily_spine(rollup: DataFrame, keys: Sequence[str] = (), max_days: int = 400_000) -> DataFrame:
+    """Every calendar day from the first to the last rollup day (per key).
+
+    Fails if they lie more than ``max_days`` apart, by default over a thousand years:
+    a stray date would otherwise fill the series with empty days."""
     bounds = rollup.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = bounds.select(*keys, F.explode(F.sequence("_first", "_last")).alias("date"))
+    stray = F.concat(F.lit("the daily series would run from "), F.col("_first").cast("string"), F.lit(" to "), F.col("_last").cast("string"), F.lit(f", over {max_days} days: check the dates"))
+    checked = F.when(F.datediff("_last", "_first") < max_days, F.sequence("_first", "_last")).otherwise(F.raise_error(stray))
+    days = bounds.where("_first is not null").select(*keys, F.explode(checked).alias("date"))
     present = rollup.select(*keys, "date", F.lit(True).alias("has_events"))
     return days.join(present, [*keys, "date"], "left").select(
         *keys, "date", F.coalesce(F.col("has_events"), F.lit(False)).alias("has_events")

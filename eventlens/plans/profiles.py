@@ -22,6 +22,7 @@ from eventlens import schema
 from eventlens.operators import audit, explore, series, treat
 from eventlens.operators.explore import _anomalies_sql
 from eventlens.operators.series import _DASHBOARD_SERIES, _SERIES
+from eventlens.plans.batches import BatchLog
 from eventlens.session import checkpointed
 from eventlens.sources import feed
 
@@ -156,6 +157,48 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 
+class FullRuns:
+    """Full profile runs over one feed, so that the last finished one stays whole.
+
+    Runs write to two places in turn.  A run that fails or is stopped has touched
+    only the place of the run before the last, and is never logged; the next one
+    takes the same place again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_root: str):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.root = out_root.rstrip("/")
+        self.log = BatchLog(spark, self.root)
+
+    def _feed_state(self, run: int) -> DataFrame:
+        """The run as a unit of the log, with a fingerprint of the feed's files."""
+        file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+        files = feed.read_table(self.spark, self.data_dir, "quake_feed").select(file.alias("file")).distinct()
+        return files.agg(F.lit(run).cast("bigint").alias("unit"), F.coalesce(F.bit_xor("file"), F.lit(0).cast("bigint")).alias("fingerprint"))
+
+    def _place(self, run: int) -> str:
+        return f"{self.root}/place-{run % 2}"
+
+    def run(self) -> DataFrame:
+        """A new run; returns its summary row."""
+        number = self.log.last_batch() + 1
+        state = checkpointed(self._feed_state(number))
+        summary_row = run_full_profile(self.spark, self.data_dir, self._place(number))
+        self.log.commit(number, state)
+        return summary_row
+
+    def finished(self) -> Artifacts:
+        """The artifacts of the last finished run; without one over the feed as it is
+        now, that run comes first."""
+        last = self.log.last_batch()
+        done = self.log.committed().where(F.col("batch") == last).select("fingerprint")
+        if self._feed_state(last).join(done, "fingerprint").isEmpty():
+            self.run()
+            last += 1
+        return Artifacts(self.spark, self._place(last))
+
+
 def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Dashboard profile over every delivered row; returns the summary row.
 

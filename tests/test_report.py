@@ -1,7 +1,16 @@
 """The report of a finished profile run."""
 
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from builders import write_tables
+from compare import _key
 from eventlens import jobs
-from eventlens.plans import profiles
+from eventlens.operators import series
+from eventlens.plans import exports, profiles
+from eventlens.sources.feed import read_table
 
 
 def test_report_of_a_finished_run(spark, small):
@@ -24,3 +33,42 @@ def test_missing_artifacts_leave_their_sections_empty(spark, scratch):
     art.write("01_raw_events", spark.createDataFrame([("a",)], "id string"))
     rows = {tuple(r) for r in profiles.finished_report(art).collect()}
     assert rows == {("audit_missing", "felt", "missing", 3.0), ("audit_missing", "felt", "missing_pct", None)}
+
+
+def test_a_run_that_fails_leaves_the_last_finished_one(spark, small, scratch):
+    feed = read_table(spark, small, "quake_feed").coalesce(1)
+    data = write_tables(spark, f"{scratch}/data", quake_feed=feed)
+    runs = profiles.FullRuns(spark, data, f"{scratch}/runs")
+    days = runs.run().first()["days"]
+    report = sorted((tuple(r) for r in profiles.finished_report(runs.finished()).collect()), key=_key)
+    assert runs.log.last_batch() == 1
+
+    kept = spark.read.parquet(f"{data}/quake_feed.parquet").toPandas()
+    few = F.timestamp_millis("properties.time") < F.timestamp_seconds(F.unix_timestamp(F.lit("2018-02-01 00:00:00")))
+    write_tables(spark, data, quake_feed=read_table(spark, small, "quake_feed").where(few))
+    with pytest.raises(Exception, match="60"):  # too short a series to decompose
+        runs.run()
+    last = profiles.Artifacts(spark, runs._place(runs.log.last_batch()))
+    assert sorted((tuple(r) for r in profiles.finished_report(last).collect()), key=_key) == report
+
+    write_tables(spark, data, quake_feed=spark.createDataFrame(kept, feed.schema).where("pos % 2 = 0"))
+    assert runs.finished().read("15_summary").first()["days"] <= days and runs.log.last_batch() == 2
+    csv = exports.export_artifacts(runs.finished(), f"{scratch}/csv").collect()
+    assert len(csv) == 15 and all(r["differing_rows"] == 0 for r in csv)
+    assert {r["file_name"]: r["rows"] for r in csv}["15_resumo_final.csv"] == 1
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    # Made-up texts that CSV could lose.
+    texts = ["a,b", 'say "hi"', "line\nbreak", "a\r\nb", "\r", "", None, " lead", "trail ", "\\", '\\"', '"', "é\ttab", "null", "\\N", "#x", "  "]
+    rows = [(t, i, i / 7, dt.datetime(2020, 1, 1, 0, 0, 0, 123456)) for i, t in enumerate(texts)] + [(None,) * 4] * 2
+    df = spark.createDataFrame(rows, "t string, i int, d double, at timestamp")
+    exports.write_csv(df, f"{scratch}/texts.csv")
+    assert tuple(exports.compare_rows(df, exports.read_csv(df, f"{scratch}/texts.csv")).first()) == (len(rows), 0)
+    assert tuple(exports.compare_rows(df.where("i < 3 or i is null"), df.where("i < 5")).first()) == (5, 4)
+
+
+def test_a_stray_date_fails_with_a_clear_message(spark):
+    rollup = spark.createDataFrame([(dt.date(1, 1, 1),), (dt.date(2024, 1, 1),)], "date date")
+    with pytest.raises(Exception, match="0001-01-01 to 2024-01-01"):
+        series.daily_spine(rollup).count()

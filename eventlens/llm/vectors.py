@@ -11,6 +11,7 @@ rest decides.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -112,8 +113,9 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     links, itself included.
 
     Vectors that are null, zero or hold null or non-finite numbers link with
-    nothing, nor do those without a label or of another length than most.
-    Equal vectors are compared once.  Near vectors lie at most
+    nothing, nor do those without a label.  Vectors of each length are fitted and
+    searched by themselves; the lengths must be few.  Rows that repeat an id are
+    one vector to others and share their links.  Equal vectors are compared once.  Near vectors lie at most
     r = sqrt(2 - 2 cosine) apart; a cell is searched if one of them can lie in
     it 4 standard deviations of a random direction's share of r beyond the
     border, which misses about one border crossing in ten thousand.
@@ -124,19 +126,10 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vec"), F.col(label_col).alias("label")).withColumn("good", good)
     usable = rows.where("good")
     kinds = checkpointed(usable.groupBy("label", "vec").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
-    sizes = kinds.groupBy(F.size("vec").alias("d")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "d").first()
-    if sizes is None:
+    sizes = kinds.groupBy(F.size("vec").alias("d")).agg(F.count("*").alias("n")).collect()
+    if not sizes:
         return df.select(id_col, F.lit(0).cast("bigint").alias("n_links"), F.col(id_col).alias("component_id"))
-    dims, count = sizes["d"], sizes["n"]
-    kinds = kinds.where(F.size("vec") == dims)
-
-    share = int((1 << 30) * min(1.0, SAMPLE / count))
-    sample = kinds.where(F.pmod(F.xxhash64("first_id", F.lit("sample")), F.lit(1 << 30)) < share).select("vec").toArrow()
-    if not sample.num_rows:
-        sample = kinds.select("vec").limit(1).toArrow()
-    book = fit(_unit(_matrix(sample["vec"])), max(1, min(MAX_CELLS, count // PER_CELL)))
-    found = _links(kinds, book, cosine, min(1.0, 4 / np.sqrt(dims)) * np.sqrt(2 - 2 * cosine))
-    found = checkpointed(found)
+    found = checkpointed(reduce(DataFrame.unionByName, [_search(kinds.where(F.size("vec") == d), d, n, cosine) for d, n in sizes]))
 
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "first_id")
@@ -150,6 +143,16 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     return joined.unionByName(rows.where("not good").select("id", *alone)).withColumnRenamed("id", id_col)
 
 
+def _search(kinds: DataFrame, dims: int, count: int, cosine: float) -> DataFrame:
+    """The links among ``count`` different vectors of one length."""
+    share = int((1 << 30) * min(1.0, SAMPLE / count))
+    sample = kinds.where(F.pmod(F.xxhash64("first_id", F.lit("sample")), F.lit(1 << 30)) < share).select("vec").toArrow()
+    if not sample.num_rows:
+        sample = kinds.select("vec").limit(1).toArrow()
+    book = fit(_unit(_matrix(sample["vec"])), max(1, min(MAX_CELLS, count // PER_CELL)))
+    return _links(kinds, book, cosine, min(1.0, 4 / np.sqrt(dims)) * np.sqrt(2 - 2 * cosine))
+
+
 def _links(kinds: DataFrame, book: Codebook, cosine: float, reach: float) -> DataFrame:
     """Rows ``(id, links, root)``: links that a task found for a vector, and a
     vector that it is connected with there.  Sums and connections over all rows

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from eventlens.session import checkpointed
 
+#: Joins between two looks at whether anything still moves.
+STEPS = 4
 MESSAGES = (
     "conv_id bigint, turn bigint, role string, text string, "
     "tool_calls array<struct<id: string, name: string, arguments: string, needs: array<string>>>, tool_call_id string"
@@ -57,33 +59,46 @@ def problems(arguments: Column, parameters: Column) -> Column:
     )
 
 
-def in_order(calls: DataFrame, longest: int = 50) -> DataFrame:
+def in_order(calls: DataFrame) -> DataFrame:
     """``calls`` (``conv_id``, ``call_id``, ``turn``, ``needs``) with ``at``,
     the turn that a call is placed in, ``step`` within it, and ``circular``.
 
     A call stays in its own turn unless a call that it needs comes as late or
-    later; then it follows that one.  Only such calls cause further rounds, each
-    one join.  Calls still moving after ``longest`` rounds need each other in a
-    circle, or form a chain out of order of more than that length.
+    later; then it follows that one.  Only such calls cause further rounds, of
+    ``STEPS`` joins each, as many as the longest chain out of order is long.  A
+    chain without a circle comes to rest after no more rounds than calls of its
+    conversation have moved.  What still moves after that needs a circle: it is
+    marked and left where it is.
     """
-    placed = calls.withColumns({"at": F.col("turn"), "step": F.lit(0), "circular": F.lit(False)})
+    placed = calls.withColumns({"at": F.col("turn"), "step": F.lit(0), "circular": F.lit(False), "moved": F.lit(0)})
     needs = calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct()
     if needs.isEmpty():
-        return placed
-    needs = checkpointed(needs)
-    for turn in range(longest + 1):
-        before = placed.select("conv_id", F.col("call_id").alias("need"), F.struct("at", (F.col("step") + 1).alias("step")).alias("after"))
-        after = needs.join(before, ["conv_id", "need"]).groupBy("conv_id", "call_id").agg(F.max("after").alias("after"))
-        now = F.struct("at", "step")
-        moved = placed.join(after, ["conv_id", "call_id"], "left").withColumn("moves", F.coalesce(F.col("after") > now, F.lit(False)))
-        moved = checkpointed(moved)
-        if moved.where("moves").isEmpty():
-            break
-        if turn == longest:
-            return moved.withColumn("circular", F.col("moves")).drop("after", "moves")
-        to = F.when(F.col("moves"), F.col("after")).otherwise(now)
-        placed = moved.withColumn("to", to).withColumns({"at": F.col("to.at"), "step": F.col("to.step")}).drop("after", "moves", "to")
-    return placed
+        return placed.drop("moved")
+    needs, turn, look = checkpointed(needs), 0, STEPS
+    while True:
+        for _ in range(STEPS):
+            turn += 1
+            placed = _moved(placed, needs, turn)
+        placed = checkpointed(placed)
+        if placed.where(F.col("moved") == turn).isEmpty():
+            return placed.drop("moved")
+        if turn >= look:
+            counts = placed.where("moved > 0").groupBy("conv_id").agg(F.count("*").alias("movers")).where(2 * F.col("movers") <= turn)
+            circular = F.col("circular") | F.coalesce(F.col("moved") > F.col("movers"), F.lit(False))
+            placed = checkpointed(placed.join(counts, "conv_id", "left").withColumn("circular", circular).drop("movers"))
+            look = 2 * turn
+
+
+def _moved(placed: DataFrame, needs: DataFrame, turn: int) -> DataFrame:
+    """Calls put behind those that they need, as these are placed now."""
+    before = placed.select("conv_id", F.col("call_id").alias("need"), F.struct("at", (F.col("step") + 1).alias("step")).alias("after"))
+    after = needs.join(before, ["conv_id", "need"]).groupBy("conv_id", "call_id").agg(F.max("after").alias("after"))
+    now = F.struct("at", "step")
+    moves = F.coalesce((F.col("after") > now) & ~F.col("circular"), F.lit(False))
+    joined = placed.join(after, ["conv_id", "call_id"], "left").withColumn("moves", moves)
+    to = F.when(F.col("moves"), F.col("after")).otherwise(now)
+    joined = joined.withColumns({"to": to, "moved": F.when(F.col("moves"), turn).otherwise(F.col("moved"))})
+    return joined.withColumns({"at": F.col("to.at"), "step": F.col("to.step")}).drop("after", "moves", "to")
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:

@@ -60,6 +60,24 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(len(data), len(rows)))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i % 2)] + [0.5] * (i % 3), 0) for i in range(24)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_duplicates(table).collect()}
+    assert got == {i: (3, i % 6) for i in range(24)}
+    assert vectors.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_a_long_chain_of_calls_is_no_circle(spark):
+    # Made-up calls: each needs the next one; beside them a circle of three and one that needs it.
+    calls = [(1, f"c{i:03}", 0, [f"c{i + 1:03}"] if i < 69 else []) for i in range(70)]
+    calls += [(2, "x", 0, ["y"]), (2, "y", 1, ["z"]), (2, "z", 2, ["x"]), (2, "w", 5, ["x"]), (2, "v", 0, [])]
+    rows = toolcalls.in_order(spark.createDataFrame(calls, "conv_id bigint, call_id string, turn bigint, needs array<string>")).collect()
+    assert {r["call_id"]: (r["at"], r["step"]) for r in rows if r["conv_id"] == 1} == {f"c{i:03}": (0, 69 - i) for i in range(70)}
+    circular = {r["call_id"] for r in rows if r["circular"]}
+    assert {"x", "y", "z"} <= circular <= {"x", "y", "z", "w"}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda i, arguments, *needs, name="search": (i, name, arguments, list(needs))
     messages = [

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import textbytes
+from eventlens.llm.rows import numbered, without
 from eventlens.session import checkpointed
 
 #: The bitmap's size as a power of two: 2 MB.
@@ -191,8 +192,9 @@ def find_passages(
     )
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that hold an item's passage, whatever their ids."""
-    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    found = find_passages(rows, items, "_row", **options).select("_row").distinct()
-    return rows.join(checkpointed(found), "_row", "left_anti").select(*docs.columns)
+def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows that hold an item's passage, whatever their ids
+    and columns."""
+    rows = numbered(docs)
+    found = find_passages(rows.select("row", F.col("doc")[text_col].alias("text")), items, "row", **options)
+    return without(rows, found.select("row").distinct())

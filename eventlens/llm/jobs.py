@@ -19,7 +19,13 @@ URL_RULES = [
 ]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Texts reach Python a few megabytes at a time, not ten thousand whatever their length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

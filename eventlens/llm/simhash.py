@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.components import components
+from eventlens.llm.rows import numbered, without
 from eventlens.session import checkpointed
 
 SEED = 42
@@ -142,13 +143,13 @@ def hex_digits(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
-def keep_one(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_one(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``df`` without near-duplicates: of each component one row
     stays, that with the smallest id.  Rows count one by one: ids may be null,
-    which come last, or repeat.
+    which come last, or repeat.  Columns may have any names.
     """
-    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    found = near_duplicates(rows.withColumn("_key", key), "_key", **options)
-    kept = found.where("_key.row = component_id.row").select(F.col("_key.row").alias("_row"))
-    return rows.join(checkpointed(kept), "_row", "left_semi").select(*df.columns)
+    rows = numbered(df)
+    doc = F.col("doc")
+    key = F.struct(doc[id_col].isNull().alias("missing"), doc[id_col].alias("id"), F.col("row").alias("row"))
+    found = near_duplicates(rows.select(key.alias("key"), doc[text_col].alias("text")), "key", **options)
+    return without(rows, found.where("key.row <> component_id.row").select("key.row"))

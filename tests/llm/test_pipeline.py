@@ -17,6 +17,12 @@ def test_stages_take_effect_and_keep_the_columns(spark, small, scratch):
     assert kept["language identification"] == {r["doc_id"] for r in docs.collect()}
     sizes = [len(k) for k in kept.values()]
     assert sizes == sorted(sizes, reverse=True) and sizes[0] > sizes[1] > sizes[2] and now.columns[5:] == ["shard"]
+    # Columns named like those that the stages work with stay as they are.
+    names = ["target", "repeats", "source_size", "size", "row", "doc", "found", "key"]
+    more = odd.selectExpr("doc_id", "'Some words to keep' as text", "lang", "source", "n_chars", *[f"'{n}' as {n}" for n in names])
+    for _, stage in corpus_pipeline.STAGES:
+        more = stage(spark, more, small)
+    assert more.count() > 0 and all(r[n] == n for r in more.collect() for n in names)
     nothing = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         nothing = stage(spark, nothing, small)

@@ -17,13 +17,16 @@ from eventlens.session import checkpointed
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that no language is found for; fill in missing ones."""
-    found = docs.withColumn("_found", language.identify(F.col("text"), jobs.language_model(docs))["lang"])
-    kept = found.where(F.col("_found") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    jobs.prepare(spark)
+    found = language.identify(F.col("text"), jobs.language_model(docs))["lang"]
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found")).where(F.col("found") != language.UNKNOWN)
+    lang = F.coalesce("doc.lang", "found").alias("lang")
+    return rows.select(*[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group linked by SimHash."""
+    jobs.prepare(spark)
     return simhash.keep_one(docs)
 
 
@@ -34,9 +37,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take whole and fractional repetitions of the sources by their weights."""
-    sized = docs.withColumn("_size", mixing.word_count(F.col("text")))
-    taken = mixing.take(mixing.mix(sized, jobs.source_weights(docs), size_col="_size"))
-    return taken.select(*docs.columns)
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("doc"))
+    return mixing.take(mixing.mix(sized, jobs.source_weights(docs))).select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

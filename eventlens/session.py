@@ -58,9 +58,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     fills, a daily series and its statistics): the passes read the stored rows
     instead of recomputing the shuffles behind them, and a lost executor
     recovers from the stored copy.  One write job, unlike an RDD checkpoint,
-    which computes its input a second time to save it.
+    which computes its input a second time to save it.  Small row groups bound what
+    a task holds of rows with long texts.
     """
     spark = df.sparkSession
     path = job_dir(spark, "stages", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", 32 << 20).parquet(path)
     return spark.read.parquet(path)

@@ -20,8 +20,12 @@ URL_RULES = [
 
 
 def prepare(spark: SparkSession) -> None:
-    """Texts reach Python a few megabytes at a time, not ten thousand whatever their length."""
+    """Bound what a task holds of long texts: they are read a few hundred at a time,
+    reach Python a few megabytes at a time and are written in small row groups."""
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "512")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    spark.conf.set("parquet.block.size", str(16 << 20))
+    spark.conf.set("parquet.page.size", str(256 << 10))
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

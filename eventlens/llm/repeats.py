@@ -160,7 +160,11 @@ def find_repeats(texts: DataFrame, length: int = 400) -> DataFrame:
     groups = checkpointed(groups)
     repeated = whole.join(groups.where("n > 1").select("name", "size"), ["name", "size"])
     # Open stretches, and one of each kind that could hold a position of theirs.
-    rivals = groups.join(groups.where("n = 1").select("place").distinct(), "place", "left_semi")
+    # All without a sample share one place: for them a yes or no replaces the join.
+    bare = F.col("place") == int(_places(np.zeros(1, np.uint64))[0])
+    rivals = groups.where(~bare).join(groups.where(~bare & (F.col("n") == 1)).select("place").distinct(), "place", "left_semi")
+    if not groups.where(bare & (F.col("n") == 1)).isEmpty():
+        rivals = rivals.unionByName(groups.where(bare))
     mark = F.shiftrightunsigned(F.col("name").bitwiseXOR(F.col("text_hash")), 64 - MAP_BITS)
     chosen = _Known(_bitmap(rivals.select(mark.alias("place"))))
 

@@ -63,5 +63,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = job_dir(spark, "stages", uuid.uuid4().hex)
-    df.write.option("parquet.block.size", 32 << 20).parquet(path)
+    df.write.option("parquet.block.size", 32 << 20).option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)

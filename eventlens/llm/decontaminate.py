@@ -1,39 +1,46 @@
 """Passages of benchmark items in documents.
 
 Every document is read in windows as long as the items.  A window and an item
-of one length count as copies if their five-word shingles, weighted by how often
-they occur, have a Jaccard similarity of ``similarity`` or more.  Both then have
-so many shingles in common that, with all shingles in one fixed order, the first
-few of the one hold one of the first few of the other: an index over those few
-finds every such pair.
+of one length are compared by SimHash fingerprints of their words.  The 64 bits
+are cut into blocks: two fingerprints within ``radius`` bits differ in some block
+by no more than their share of the radius, so an index that holds each item under
+all keys so near to its own blocks finds every such pair.  The pairs it finds count
+as copies if their five-word shingles, weighted by how often they occur, have a
+Jaccard similarity of ``similarity`` or more.
+
+A fingerprint is a sketch: a copy of just that similarity can lie beyond the
+radius.  A larger radius misses fewer and compares more pairs.
 
 Windows that cannot reach that similarity with any item of their length are not
-looked up: too few of their shingles are in the set of all items' shingles.
+fingerprinted: too few of their shingles are in the set of all items' shingles.
 That set is a bitmap of fixed size; when it fills up, more windows are looked
 at, and none is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import textbytes
 from eventlens.llm.rows import numbered, without
+from eventlens.llm.simhash import fingerprint_of
 from eventlens.session import checkpointed
 
 #: The bitmap's size as a power of two: 2 MB.
 MAP_BITS = 24
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_FOUND = "n_words int, first array<bigint>, shingles array<bigint>"
+_FOUND = "n_words int, fingerprint bigint, shingles array<bigint>"
 
 
 class Words(NamedTuple):
+    hashes: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray  # by text: its first word, then the end of the last text's
@@ -46,7 +53,7 @@ def _words(piece: textbytes.Piece, width: int) -> Words:
     shingles = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for i in range(width):
         shingles = shingles * _STEP + hashes[i : i + len(shingles)]
-    return Words(start, end, np.searchsorted(start, piece.bounds), textbytes.mixed(shingles))
+    return Words(hashes, start, end, np.searchsorted(start, piece.bounds), textbytes.mixed(shingles))
 
 
 def _places(shingles: np.ndarray, n_words: int = 0) -> np.ndarray:
@@ -69,14 +76,8 @@ def _needed(span: int, similarity: float) -> int:
     return max(1, int(np.ceil(2 * similarity / (1 + similarity) * span - 1e-9)))
 
 
-def _described(shingles: np.ndarray, similarity: float) -> tuple[list[int], list[int]]:
-    """The first shingles, of which similar sets share one, and all of them."""
-    members = np.sort(_weighted(shingles))
-    return members[: len(members) - _needed(len(members), similarity) + 1].tolist(), members.tolist()
-
-
-def _items(items: DataFrame, id_col: str, text_col: str, width: int, similarity: float) -> DataFrame:
-    """``(item, n_words, first, shingles, places)`` of items that have at
+def _items(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """``(item, n_words, fingerprint, shingles, places)`` of items that have at
     least one shingle."""
     schema = f"item {items.schema[id_col].dataType.simpleString()}, {_FOUND}, places array<bigint>"
 
@@ -90,14 +91,14 @@ def _items(items: DataFrame, id_col: str, text_col: str, width: int, similarity:
                         own = w.shingles[a : b - width + 1]
                         places = np.unique(np.concatenate([_places(own), _places(own, b - a)]))
                         item = batch.column(0)[piece.first + i].as_py()
-                        rows.append((item, int(b - a), *_described(own, similarity), places.tolist()))
+                        rows.append((item, int(b - a), fingerprint_of(w.hashes[a:b]), _weighted(own).tolist(), places.tolist()))
             yield _batch(rows, [batch.schema.field(0).type, *_TYPES, pa.list_(pa.int64())], ["item", *_NAMES, "places"])
 
     return items.select(id_col, text_col).mapInArrow(describe, schema)
 
 
-_TYPES = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-_NAMES = ["n_words", "first", "shingles"]
+_TYPES = [pa.int32(), pa.int64(), pa.list_(pa.int64())]
+_NAMES = ["n_words", "fingerprint", "shingles"]
 
 
 def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
@@ -146,13 +147,65 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
                         base = piece.bounds[t]
                         where = int(w.start[a] - base), int(w.end[a + n - 1] - base)
                         item = batch.column(0)[piece.first + t].as_py()
-                        rows.append((item, *where, n, *_described(w.shingles[a : a + span], similarity)))
+                        rows.append((item, *where, n, fingerprint_of(w.hashes[a : a + n]), _weighted(w.shingles[a : a + span]).tolist()))
                 if rows:
                     yield _batch(rows, [batch.schema.field(0).type, pa.int64(), pa.int64(), *_TYPES], ["id", "start", "end", *_NAMES])
 
     return docs.select(id_col, text_col).mapInArrow(scan, schema)
 
 
+class _Search(NamedTuple):
+    """Stored windows and items, and how they are compared."""
+
+    windows: DataFrame  # id, start, end, kind, n_words, fingerprint, shingles; equal windows are of one kind
+    items: DataFrame
+    similarity: float
+    radius: int
+    blocks: int
+
+    def near(self) -> DataFrame:
+        """``(kind, item, bits)`` for every kind of window and item of one length
+        whose fingerprints differ in at most ``radius`` bits."""
+        cuts = [64 * i // self.blocks for i in range(self.blocks + 1)]
+        masks = [F.lit(int(_bits(range(a, b)))) for a, b in zip(cuts, cuts[1:])]
+        share = self.radius // self.blocks
+        flips = [F.lit(np.array([_bits(c) for n in range(share + 1) for c in combinations(range(a, b), n)])) for a, b in zip(cuts, cuts[1:])]
+
+        def keys_near(i: int) -> Column:
+            block = F.col("fingerprint").bitwiseAND(masks[i])
+            return F.transform(flips[i], lambda flip: F.struct(F.lit(i).alias("i"), block.bitwiseXOR(flip).alias("key")))
+
+        own = F.array(*(F.struct(F.lit(i).alias("i"), F.col("fingerprint").bitwiseAND(m).alias("key")) for i, m in enumerate(masks)))
+        kinds = self.windows.select("kind", "n_words", "fingerprint").distinct()
+        left = kinds.select("kind", "n_words", F.col("fingerprint").alias("a"), F.explode(own).alias("block"))
+        around = F.explode(F.flatten(F.array(*map(keys_near, range(self.blocks))))).alias("block")
+        right = self.items.select("item", "n_words", F.col("fingerprint").alias("b"), around)
+        differ = F.col("a").bitwiseXOR(F.col("b"))
+        # Each pair once, by the first block it is near in.
+        first = F.coalesce(*(F.when(F.bit_count(differ.bitwiseAND(m)) <= share, i) for i, m in enumerate(masks)))
+        met = left.join(right, ["n_words", "block"]).where((F.bit_count(differ) <= self.radius) & (first == F.col("block.i")))
+        return met.select("kind", "item", F.bit_count(differ).alias("bits"))
+
+    def copies(self, pairs: DataFrame) -> DataFrame:
+        """``(kind, item, alike)`` for the pairs whose shingles are similar enough."""
+        kinds = self.windows.select("kind", "shingles").dropDuplicates(["kind"])
+        both = pairs.join(kinds, "kind").join(self.items.select("item", F.col("shingles").alias("theirs")), "item")
+        alike = F.size(F.array_intersect("shingles", "theirs")) / F.size(F.array_union("shingles", "theirs"))
+        return both.select("kind", "item", alike.alias("alike")).where(F.col("alike") >= self.similarity)
+
+
+def _bits(at: Iterable[int]) -> np.int64:
+    return np.uint64(sum(1 << b for b in at)).astype(np.int64)
+
+
+def _search(docs: DataFrame, items: DataFrame, id_col: str, item_col: str, text_col: str, width: int, similarity: float, radius: int, blocks: int) -> _Search:
+    known = checkpointed(_items(items, item_col, text_col, width))
+    lengths = [r[0] for r in known.select("n_words").distinct().orderBy("n_words").collect()]
+    found = _windows(docs, id_col, text_col, width, similarity, _bitmap(known), lengths)
+    found = checkpointed(found.withColumn("kind", F.xxhash64("n_words", "fingerprint", "shingles")))
+    return _Search(found, known, similarity, radius, blocks)
+
+
 def find_passages(
     docs: DataFrame,
     items: DataFrame,
@@ -161,29 +214,22 @@ def find_passages(
     text_col: str = "text",
     width: int = 5,
     similarity: float = 0.8,
+    radius: int = 14,
+    blocks: int = 5,
 ) -> DataFrame:
     """One row per document and item whose passage it holds: the ids, the best
-    window's ``similarity`` and its ``start`` and ``end`` in the UTF-8 text.
+    window's ``similarity`` and its ``start`` and ``end`` in the UTF-8 text; of
+    equally good windows the first.
 
     Words are runs of letters and digits (any character beyond ASCII counts as
     a letter), A-Z lower-cased.  Items shorter than ``width`` words cannot be
     told from ordinary text and match nothing, nor do null and empty texts.
     Rows that repeat an id are searched one by one and reported together.
     """
-    known = checkpointed(_items(items, item_col, text_col, width, similarity))
-    lengths = [r[0] for r in known.select("n_words").distinct().orderBy("n_words").collect()]
-    found = _windows(docs, id_col, text_col, width, similarity, _bitmap(known), lengths)
-    found = checkpointed(found.withColumn("window", F.monotonically_increasing_id()))
-
-    left = found.select("window", "n_words", F.col("first").alias("a"), F.explode("first").alias("shingle"))
-    right = known.select("item", "n_words", F.col("first").alias("b"), F.explode("first").alias("shingle"))
-    once = F.array_min(F.array_intersect("a", "b")) == F.col("shingle")  # each pair by the first shingle it shares
-    near = left.join(right, ["n_words", "shingle"]).where(once).select("window", "item")
-    pairs = near.join(found, "window").join(known.select("item", F.col("shingles").alias("theirs")), "item")
-    alike = F.size(F.array_intersect("shingles", "theirs")) / F.size(F.array_union("shingles", "theirs"))
+    search = _search(docs, items, id_col, item_col, text_col, width, similarity, radius, blocks)
+    places = search.windows.select("kind", "id", "start", "end").join(search.copies(search.near()), "kind")
     best = F.max(F.struct(F.col("alike"), (-F.col("start")).alias("back"), F.col("end"))).alias("best")
-    sure = pairs.withColumn("alike", alike).where(F.col("alike") >= similarity).groupBy("id", "item").agg(best)
-    return sure.select(
+    return places.groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_col),
         F.col("item").alias(item_col),
         F.col("best.alike").alias("similarity"),
@@ -192,9 +238,28 @@ def find_passages(
     )
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def remove_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    item_col: str = "item_id",
+    text_col: str = "text",
+    width: int = 5,
+    similarity: float = 0.8,
+    radius: int = 14,
+    blocks: int = 5,
+) -> DataFrame:
     """``docs`` without the rows that hold an item's passage, whatever their ids
-    and columns."""
+    and columns.
+
+    One passage is enough: every window is first compared with the item nearest to
+    it, and only rows that this leaves in are compared with all items near them.
+    """
     rows = numbered(docs)
-    found = find_passages(rows.select("row", F.col("doc")[text_col].alias("text")), items, "row", **options)
-    return without(rows, found.select("row").distinct())
+    texts = rows.select("row", F.col("doc")[text_col].alias(text_col))
+    search = _search(texts, items, "row", item_col, text_col, width, similarity, radius, blocks)
+    windows = search.windows.select("kind", F.col("id").alias("row"))
+    nearest = search.near().groupBy("kind").agg(F.min(F.struct("bits", "item")).alias("to")).select("kind", "to.item")
+    found = checkpointed(windows.join(search.copies(nearest), "kind", "left_semi").select("row").distinct())
+    left = windows.join(found, "row", "left_anti")
+    others = search.copies(search.near().join(left, "kind", "left_semi"))
+    return without(rows, found.unionByName(left.join(others, "kind", "left_semi").select("row").distinct()))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import pytest
 import xxhash
@@ -152,6 +153,38 @@ def test_every_passage_that_lacks_its_last_words_is_found(spark):
     assert sorted(map(tuple, found)) == [(i, i) for i in range(len(items))]
 
 
+def _shingles(words):
+    return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+
+def test_passages_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(12)
+    items = [prose(rng, rng.choice((14, 40, 90))).split() for _ in range(60)]
+    texts = []
+    for item in items * 4:
+        copy = list(item)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 2)] = [prose(rng, 1)] * rng.randint(0, 2)
+        texts.append(prose(rng, rng.randint(0, 12)).split() + copy + prose(rng, rng.randint(0, 12)).split())
+    texts.append(prose(rng, 150_000).split() + items[0] + prose(rng, 10).split())
+    expected = {(len(texts) - 1, 0)}
+    wanted = [_shingles(t) for t in items]
+    for d, text in enumerate(texts[:-1]):
+        own = _shingles(text)
+        for i, item in enumerate(items):
+            if own & wanted[i]:
+                windows = [_shingles(text[a : a + len(item)]) for a in range(len(text) - len(item) + 1)]
+                if any((w & wanted[i]).total() >= 0.8 * (w | wanted[i]).total() for w in windows):
+                    expected.add((d, i))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    docs = documents(spark, [" ".join(t) for t in texts])
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_passages(docs, bench).collect()}
+    assert found <= expected and len(found) >= 0.98 * len(expected) and len(expected) > 100
+    kept = {r["doc_id"] for r in decontaminate.remove_contaminated(docs, bench).collect()}
+    assert kept == set(range(len(texts))) - {d for d, _ in found}
+
+
 def test_language_and_toxicity_on_held_out_texts(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

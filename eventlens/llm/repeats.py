@@ -180,7 +180,8 @@ def find_repeats(texts: DataFrame, length: int = 400) -> DataFrame:
         at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         return at, {"first": at, "name": names.of(at, at + half), "rest": names.of(at + half, at + length)}
 
-    single = checkpointed(_scan(texts, "text_hash bigint, n_bytes bigint, first bigint, name bigint, rest bigint", positions))
+    # Read twice and made anew each time: as a table it would be as large as the texts.
+    single = _scan(texts, "text_hash bigint, n_bytes bigint, first bigint, name bigint, rest bigint", positions)
     twice = checkpointed(single.groupBy("name", "rest").agg(F.count("*").alias("n")).where("n > 1").select("name", "rest"))
     block = F.shiftright("first", 6)
     bit = F.expr("shiftleft(1L, cast(first % 64 as int))")

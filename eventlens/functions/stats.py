@@ -95,20 +95,20 @@ def quantiles(
             )
         ),
     ).withColumn("r", F.col("p") * (F.col("n") - 1))
-    # Without keys the bracket table has one row per quantile; groups may be
-    # many, so there Spark picks the join by size.
-    joined = base.join(per_prob if keys else F.broadcast(per_prob), gkeys).where(F.col("_v") <= F.col("b"))
+    # The values stay where they are: a shuffle by group would send all values of
+    # one to a single task.
+    joined = base.join(F.broadcast(per_prob), gkeys).where(F.col("_v") <= F.col("b"))
     # Pass 2: one aggregation counts the values below the bracket (key null)
     # and every distinct value inside it.
     marks = joined.select(
-        *gkeys, "qi", "r", F.when(F.col("_v") >= F.col("a"), F.col("_v")).alias("_c")
+        *gkeys, "n", "qi", "r", F.when(F.col("_v") >= F.col("a"), F.col("_v")).alias("_c")
     )
-    counts = marks.groupBy(*gkeys, "qi", "r", "_c").agg(F.count(F.lit(1)).alias("c"))
+    counts = marks.groupBy(*gkeys, "n", "qi", "r", "_c").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*gkeys, "qi").orderBy(F.asc_nulls_first("_c")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumn("rank_end", F.sum("c").over(w) - 1)
     lo, hi = F.floor("r"), F.ceil("r")
     inside = F.col("_c").isNotNull()
-    picked = ranked.groupBy(*gkeys, "qi", "r").agg(
+    picked = ranked.groupBy(*gkeys, "n", "qi", "r").agg(
         F.coalesce(F.sum(F.when(~inside, F.col("c"))), F.lit(0)).alias("below"),
         F.max("rank_end").alias("last_rank"),
         F.min(F.when(inside & (F.col("rank_end") >= lo), F.col("_c"))).alias("v_lo"),
@@ -121,13 +121,10 @@ def quantiles(
     picked = picked.where(guard.isNull()).withColumn(
         "q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("r") - F.floor("r"))
     )
-    wide = picked.groupBy(*gkeys).agg(
+    wide = picked.groupBy(*gkeys, "n").agg(
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(k) for i, k in enumerate(names)]
     )
-    out = brackets.select(*gkeys, "n").join(wide, gkeys)
-    if not keys:
-        out = out.drop(_ONE)
-    return out.select(*keys, "n", *names)
+    return wide.select(*keys, "n", *names)
 
 
 def _edge(i: Column) -> Column:

@@ -68,3 +68,13 @@ def test_histogram_random_against_numpy(spark):
     # numpy places values by the same edges up to rounding at a boundary
     assert np.abs(np.array([r["count"] for r in rows]) - counts).sum() <= 2
     assert df.where(F.col("v").isNull()).count() == 0
+
+
+def test_values_are_not_gathered_by_group(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quantiles(_frame(spark, {"a": range(50), "b": [1, None]}), "v", {"q1": 0.25}, keys=["g"])._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

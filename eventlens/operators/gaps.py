@@ -30,7 +30,8 @@ BUCKET_SECONDS = 3600
 
 # Unique, deterministic order of delivered rows: ingestion order, then the
 # physical row identity that tells exact copies apart.
-ROW_ORDER = ["fetched_at", "fetch_id", "pos", "src_file", "src_row"]
+ROW_IDENTITY = ["src_file", "src_row"]
+ROW_ORDER = ["fetched_at", "fetch_id", "pos", *ROW_IDENTITY]
 
 
 def with_gaps(
@@ -44,11 +45,13 @@ def with_gaps(
     order) within ``keys``; null for the first row and for null times."""
     keys = list(keys)
     order = [c for c in ROW_ORDER if c in events.columns]
-    rows = events.withColumn("_k", F.struct(*order))
-    timed = rows.where(F.col(time_col).isNotNull())
+    # The physical identity alone tells rows apart, so only that travels with them.
+    identity = ROW_IDENTITY if set(ROW_IDENTITY) <= set(order) else order
+    timed = events.where(F.col(time_col).isNotNull())
     inst = (
         timed.groupBy(*keys, time_col)
-        .agg(F.min("_k").alias("_first"))
+        .agg(F.min(F.struct(*order)).alias("_first"))
+        .withColumn("_first", F.struct(*[F.col("_first")[c].alias(c) for c in identity]))
         .withColumn("_b", F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)))
     )
     w_local = Window.partitionBy(*keys, "_b").orderBy(time_col)
@@ -65,7 +68,7 @@ def with_gaps(
             hours_between(time_col, F.coalesce(F.col("_prev"), F.col("_carry"))).alias("_gap"),
         )
     )
-    gap = F.when(F.col("_k") == F.col("_first"), F.col("_gap")).otherwise(F.lit(0.0))
+    gap = F.when(F.struct(*identity) == F.col("_first"), F.col("_gap")).otherwise(F.lit(0.0))
     joined = timed.join(inst, [*keys, time_col], "left").withColumn(out_col, gap).select(*events.columns, out_col)
     # Rows without a time would all meet in one task of the join.
     untimed = events.where(F.col(time_col).isNull()).withColumn(out_col, F.lit(None).cast("double"))

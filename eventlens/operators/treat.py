@@ -5,7 +5,7 @@ delivered row per id -> drop rows missing required values -> fill felt and
 tsunami -> impute sig with the median of what is kept so far -> fill text
 labels -> keep rows inside the valid ranges.
 
-"Keep first" is an aggregation, not a window: ``min_by`` per key runs a
+"Keep first" is an aggregation, not a window: the least row per key runs a
 map-side partial aggregate, so a hot id (or the single group of null ids) is
 reduced in every task before the shuffle instead of landing whole in one task.
 """
@@ -22,6 +22,7 @@ from eventlens.schema import EVENT_COLUMNS, INGEST_COLUMNS, PLACE_MISSING, TEXT_
 from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, FLAT_EVENTS_SQL, with_sql
 
 FLAT_COLUMNS = [*EVENT_COLUMNS, *INGEST_COLUMNS]
+INGEST_ORDER = ["fetched_at", "fetch_id", "pos"]
 REQUIRED = ["magnitude", "latitude", "longitude", "depth"]
 
 # Valid ranges of an event, all bounds inclusive.
@@ -31,14 +32,10 @@ RANGE_RULE = (
 )
 
 
-def _order_key() -> F.Column:
-    return F.struct("fetched_at", "fetch_id", "pos")
-
-
 def _keep_first(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The first row of every key group in ingestion order (null keys form one group)."""
-    payload = [c for c in columns if c not in keys]
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), _order_key()).alias("_row"))
+    payload = [*INGEST_ORDER, *[c for c in columns if c not in keys and c not in INGEST_ORDER]]
+    kept = df.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("_row"))
     return kept.select(*keys, *[F.col("_row." + c).alias(c) for c in payload]).select(*columns)
 
 
@@ -131,7 +128,7 @@ def treat(raw: DataFrame, stage: Stage = _identity) -> DataFrame:
     stores the rows kept by step 4, read by the median and by the later steps.
     """
     kept = keep_first_per_id(drop_missing_time(raw))
-    required = stage(drop_missing_required(kept))
+    required = stage(drop_missing_required(kept).select(*EVENT_COLUMNS))
     return keep_valid_range(impute_sig(fill_defaults(required))).select(*EVENT_COLUMNS)
 
 

@@ -40,6 +40,8 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+#: Tables are compared in so many parts.
+_PARTS = 4096
 #: Stands for "" while reading, where Spark would take it for a missing value.
 _EMPTY = "\ue000"
 
@@ -59,11 +61,25 @@ def read_csv(like: DataFrame, path: str) -> DataFrame:
 
 def compare_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: ``rows`` of ``b``, and ``differing_rows`` that only one of the two
-    holds, counted with repeats."""
-    both = a.withColumn("_a", F.lit(1)).withColumn("_b", F.lit(0)).unionByName(b.withColumn("_a", F.lit(0)).withColumn("_b", F.lit(1)))
-    counts = both.groupBy(*a.columns).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    holds, counted with repeats.
+
+    Rows fall into parts by a fingerprint.  Where both tables have as many rows and
+    the same sums of 128-bit fingerprints, a part is the same in both; only the rows
+    of other parts are moved and compared value by value, so equal tables of any size
+    shuffle next to nothing."""
+    # Hashes pass over nulls, so these are marked.
+    values = [F.col(c) for c in a.columns] + [F.col(c).isNull() for c in a.columns]
+    both = a.withColumn("_side", F.lit(-1)).unionByName(b.withColumn("_side", F.lit(1)))
+    both = both.withColumn("_h", F.xxhash64(*values)).withColumn("_part", F.pmod("_h", F.lit(_PARTS)))
+    hashes = [F.col("_h"), F.xxhash64(F.lit("second"), *values)]
+    halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = {f"_s{i}": F.sum(F.col("_side") * half) for i, half in enumerate([F.lit(1), *halves])}
+    parts = both.groupBy("_part").agg(F.count_if(F.col("_side") == 1).alias("rows"), *[s.alias(c) for c, s in sums.items()])
+    unlike = parts.where(" or ".join(f"{c} <> 0" for c in sums)).select("_part")
+    counts = both.join(F.broadcast(unlike), "_part").groupBy(*a.columns).agg(F.abs(F.sum("_side")).alias("_more"))
     zero = F.lit(0).cast("bigint")
-    return counts.agg(F.coalesce(F.sum("_b"), zero).alias("rows"), F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), zero).alias("differing_rows"))
+    differing = counts.agg(F.coalesce(F.sum("_more"), zero).alias("differing_rows"))
+    return parts.agg(F.coalesce(F.sum("rows"), zero).alias("rows")).crossJoin(differing)
 
 
 def export_artifacts(art: Artifacts, out_root: str) -> DataFrame:

@@ -57,7 +57,7 @@ class Artifacts:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         self.spark.sparkContext.setJobDescription(f"artifact {name}")
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").option("compression", "zstd").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame | None:
@@ -135,7 +135,7 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         return raw
 
     def gap_reports() -> None:
-        gaps = art.write("_work/gaps", audit.event_gaps(events))
+        gaps = art.write("_work/gaps", audit.event_gaps(events).select("time", "time_diff_hours", "magnitude", "place"))
         _concurrently(
             lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps)),
             lambda: art.write("05_long_gaps", audit.long_gaps_over_percentile(gaps)),

@@ -19,6 +19,22 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def shuffled_bytes(df) -> int:
+    """Bytes that go through the shuffles of ``df``, which is computed for it."""
+
+    def size(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return size(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return size(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(size(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    df.collect()
+    return size(df._jdf.queryExecution().executedPlan())
+
+
 def _norm(v):
     if v is None:
         return None

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import write_tables
-from compare import _key
+from compare import _key, shuffled_bytes
 from eventlens import jobs
 from eventlens.operators import series
 from eventlens.plans import exports, profiles
@@ -68,6 +68,18 @@ def test_csv_keeps_every_text(spark, scratch):
     assert tuple(exports.compare_rows(df.where("i < 3 or i is null"), df.where("i < 5")).first()) == (5, 4)
 
 
+def test_equal_tables_are_compared_without_moving_their_rows(spark, scratch):
+    spark.range(200_000).selectExpr("id", "repeat(sha2(string(id), 256), 2) t", "if(id % 3 = 0, null, id) n").write.parquet(f"{scratch}/a")
+    a = spark.read.parquet(f"{scratch}/a")
+    equal = exports.compare_rows(a, a.orderBy("t"))
+    assert shuffled_bytes(exports.compare_rows(a, a)) < 200_000 * 20
+    assert tuple(equal.first()) == (200_000, 0)
+    # A value that moves to the next column, a row too many and one too few.
+    moved = spark.createDataFrame([(None, "x", None)], a.schema), spark.createDataFrame([(None, None, None)], a.schema)
+    assert tuple(exports.compare_rows(a.union(moved[0]), a.union(moved[1])).first()) == (200_001, 2)
+    assert tuple(exports.compare_rows(a.union(a.where("id < 3")), a.where("id <> 7")).first()) == (199_999, 4)
+
+
 def test_a_stray_date_fails_with_a_clear_message(spark):
     rollup = spark.createDataFrame([(dt.date(1, 1, 1),), (dt.date(2024, 1, 1),)], "date date")
     with pytest.raises(Exception, match="0001-01-01 to 2024-01-01"):

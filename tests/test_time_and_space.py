@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from eventlens import jobs
 from eventlens.functions.timeline import points_within, so_far
+from eventlens.operators import sequences
 from eventlens.operators.sequences import aftershock_sequences
 
 
@@ -68,6 +69,19 @@ def test_aftershocks_across_the_date_line_and_at_the_poles(spark):
     assert sum(p is not None for p in parent) > n / 4
 
 
+def test_events_are_shuffled_once_for_all_cells(spark, monkeypatch):
+    """Only blocks are shuffled: no exchange goes by cell."""
+    plans, stored = [], sequences.checkpointed
+    monkeypatch.setattr(sequences, "TASK_EVENTS", 5)
+    monkeypatch.setattr(sequences, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    rows = [(f"e{i}", dt.datetime(2020, 1, 1 + i), 3.0 + i % 5, 10.0, 20.0) for i in range(20)]
+    table = spark.createDataFrame(rows, "id string, time timestamp, magnitude double, latitude double, longitude double")
+    assert aftershock_sequences(table).count() == 20
+    exchanges = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("(block" in line for line in exchanges) and not any("cell" in line or "band" in line for line in exchanges)
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_period_quartiles_are_within_their_bounds(spark, small):
     con = duck(small)
     for r in jobs.period_quartiles(spark, small).collect():

@@ -3,8 +3,8 @@ each result written as a named artifact under one output root.
 
 Artifacts are Parquet folders named ``01_raw_events`` .. ``15_summary``.
 Stages read their inputs back from the written artifacts they build on (raw
-events for the audits, treated events for the daily series, the daily series
-for its exploration), which cuts the lineage there: a lost executor recomputes
+events for audits, gaps and treatment, treated events for the daily series, the
+daily series for its exploration), which cuts the lineage there: a lost executor recomputes
 from the last artifact, not from the raw feed.  Independent branches run as
 concurrent jobs.  A re-run overwrites every artifact.
 """
@@ -205,28 +205,25 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
     Branches run as in the full profile.  A series too short to decompose
     skips that artifact without failing."""
     art = Artifacts(spark, out_root)
-    events = feed.raw_dashboard_events(spark, data_dir, identity=True)
-    flat = feed.raw_dashboard_events(spark, data_dir)
+    raw = art.write("01_raw_events", feed.raw_dashboard_events(spark, data_dir))
 
-    def audits() -> DataFrame:
-        raw = art.write("01_raw_events", flat)
+    def audits() -> None:
         _concurrently(
             lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS)),
             lambda: art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS)),
             lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD)),
             lambda: art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD)),
         )
-        return raw
 
     def gap_reports() -> None:
-        gaps = art.write("_work/gaps", audit.with_gaps(events).drop("src_file", "src_row"))
+        gaps = art.write("_work/gaps", audit.with_gaps(feed.with_identity(raw)).drop("src_file", "src_row"))
         _concurrently(
             lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps)),
             lambda: art.write("05_long_gaps", long_gaps_24h(gaps)),
         )
 
     def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:
-        treated = art.write("08_treated_events", treat.treat_dashboard(flat).select(*schema.DASHBOARD_COLUMNS))
+        treated = art.write("08_treated_events", treat.treat_dashboard(raw).select(*schema.DASHBOARD_COLUMNS))
         daily = art.write("09_daily_series", series.dashboard_series(treated, checkpointed))
 
         def decomposition() -> None:
@@ -245,7 +242,7 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
         )
         return treated, daily, results[2]
 
-    raw, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
+    _, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 

@@ -36,9 +36,12 @@ def read_feed(spark: SparkSession, data_dir: str, identity: bool = False) -> Dat
     identity: ``src_file`` and ``src_row`` (file path and row index) tell exact
     re-deliveries apart where one copy must be singled out."""
     feed = read_table(spark, data_dir, "quake_feed")
-    if not identity:
-        return feed
-    return feed.select(
+    return with_identity(feed) if identity else feed
+
+
+def with_identity(stored: DataFrame) -> DataFrame:
+    """Rows as read from Parquet files with their file path and row index."""
+    return stored.select(
         "*",
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.row_index").alias("src_row"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from builders import write_tables
 from compare import _key, shuffled_bytes
 from eventlens import jobs
-from eventlens.operators import series
+from eventlens.operators import series, treat
 from eventlens.plans import exports, profiles
+from eventlens.session import prepare
 from eventlens.sources.feed import read_table
 
 
@@ -84,3 +85,16 @@ def test_a_stray_date_fails_with_a_clear_message(spark):
     rollup = spark.createDataFrame([(dt.date(1, 1, 1),), (dt.date(2024, 1, 1),)], "date date")
     with pytest.raises(Exception, match="0001-01-01 to 2024-01-01"):
         series.daily_spine(rollup).count()
+
+
+def _files_treated(monkeypatch, name, run):
+    """The files that the treatment called ``name`` reads during a run."""
+    files, treatment = [], getattr(treat, name)
+    monkeypatch.setattr(treat, name, lambda events, *stage: files.extend(events.inputFiles()) or treatment(events, *stage))
+    run()
+    return files
+
+
+def test_dashboard_run_treats_the_stored_events(spark, small, scratch, monkeypatch):
+    files = _files_treated(monkeypatch, "treat_dashboard", lambda: profiles.run_dashboard_profile(prepare(spark), small, scratch))
+    assert files and all(f"{scratch}/01_raw_events/" in f for f in files)

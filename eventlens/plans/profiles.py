@@ -115,34 +115,32 @@ def _concurrently(*tasks: Callable[[], object]) -> list:
 def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Full profile over every delivered row; returns the summary row.
 
-    Three branches run concurrently: the raw artifact and the audits read
-    from it, the gap reports, and the treatment with the daily series and its
-    exploration (which projects the feed itself instead of waiting for the
-    raw artifact).  Fails at the decomposition when the daily series has under
-    60 days."""
+    The raw artifact comes first.  Three branches read it concurrently: the
+    audits, the gap reports, and the treatment with the daily series and its
+    exploration.  They sort and aggregate what a task reads, which the files of
+    the feed may make large.  Fails at the decomposition when the daily series
+    has under 60 days."""
     art = Artifacts(spark, out_root)
-    events = feed.raw_events(spark, data_dir, identity=True)
     flat = feed.raw_events(spark, data_dir).select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
+    raw = art.write("01_raw_events", flat)
 
-    def audits() -> DataFrame:
-        raw = art.write("01_raw_events", flat)
+    def audits() -> None:
         _concurrently(
             lambda: art.write("02_missing", audit.missing_profile(raw)),
             lambda: art.write("03_duplicates", audit.duplicate_profile(raw)),
             lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES)),
             lambda: art.write("07_inconsistencies", audit.rule_violations(raw)),
         )
-        return raw
 
     def gap_reports() -> None:
-        gaps = art.write("_work/gaps", audit.event_gaps(events).select("time", "time_diff_hours", "magnitude", "place"))
+        gaps = art.write("_work/gaps", audit.event_gaps(feed.with_identity(raw)).select("time", "time_diff_hours", "magnitude", "place"))
         _concurrently(
             lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps)),
             lambda: art.write("05_long_gaps", audit.long_gaps_over_percentile(gaps)),
         )
 
     def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:
-        treated = art.write("08_treated_events", treat.treat(flat, checkpointed))
+        treated = art.write("08_treated_events", treat.treat(raw, checkpointed))
         daily = art.write("09_daily_series", series.full_series(treated, checkpointed))
         results = _concurrently(
             lambda: art.write("10_descriptive_statistics", explore.describe(daily, explore.FULL_DESCRIBE)),
@@ -153,7 +151,7 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         )
         return treated, daily, results[2]
 
-    raw, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
+    _, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
     return art.write("15_summary", summary(raw, treated, daily, anomalies))
 
 

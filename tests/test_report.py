@@ -98,3 +98,8 @@ def _files_treated(monkeypatch, name, run):
 def test_dashboard_run_treats_the_stored_events(spark, small, scratch, monkeypatch):
     files = _files_treated(monkeypatch, "treat_dashboard", lambda: profiles.run_dashboard_profile(prepare(spark), small, scratch))
     assert files and all(f"{scratch}/01_raw_events/" in f for f in files)
+
+
+def test_full_run_treats_the_stored_events(spark, small, scratch, monkeypatch):
+    files = _files_treated(monkeypatch, "treat", lambda: profiles.run_full_profile(prepare(spark), small, scratch))
+    assert files and all(f"{scratch}/01_raw_events/" in f for f in files)

@@ -56,8 +56,10 @@ class Artifacts:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store the artifact and return it as read back.  A row group is the least a task
+        can read, so they are small: what a task holds stays the same in larger tables."""
         self.spark.sparkContext.setJobDescription(f"artifact {name}")
-        df.write.mode("overwrite").option("compression", "zstd").parquet(self.path(name))
+        df.write.mode("overwrite").option("parquet.block.size", 8 << 20).option("compression", "zstd").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame | None:

@@ -103,3 +103,14 @@ def test_dashboard_run_treats_the_stored_events(spark, small, scratch, monkeypat
 def test_full_run_treats_the_stored_events(spark, small, scratch, monkeypatch):
     files = _files_treated(monkeypatch, "treat", lambda: profiles.run_full_profile(prepare(spark), small, scratch))
     assert files and all(f"{scratch}/01_raw_events/" in f for f in files)
+
+
+def test_a_task_reads_a_small_part_of_an_artifact(spark, scratch):
+    numbers = spark.range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("number"))  # 48 MB in one file
+    stored = profiles.Artifacts(prepare(spark), scratch).write("numbers", numbers)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the session had one core
+    try:
+        tasks = stored.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(r["count"] for r in tasks) == 6_000_000 and max(r["count"] for r in tasks) <= 3_000_000

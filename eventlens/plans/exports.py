artifacts_csv: every CSV is parsed once to compare it

Symptom: artifacts_csv parsed every CSV twice and ran its fifteen comparisons as one plan, and the driver ran out of its memory limit.
Evidence: The row count and the search for differences each scanned the artifact and its CSV: 30 CSV scans for 15 files. Over 155,000 feed rows the run was stopped when the driver took more than 1,500 MB.
Fix: The sums that both steps need are stored once per comparison, at most 4,096 small rows, and each comparison runs by itself.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2516 -> 2115 s, shuffle 4.77 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 16.40 -> 9.91 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 13469 -> 9101 s, shuffle 28.30 -> 27.84 GB, spill 0.00 -> 0.00 GB, read 115.46 -> 58.00 GB, longest task 276 -> 209 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2403 -> 2083 s, shuffle 4.77 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 9.91 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.plans.profiles import Artifacts
+from eventlens.session import checkpointed
 
 #: Artifact and the name of its CSV.
 CSV_NAMES = {
@@ -59,14 +60,22 @@ def read_csv(like: DataFrame, path: str) -> DataFrame:
     return found.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in found.columns])
 
 
-def compare_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def compare_rows(a: DataFrame, b: DataFrame, stage: Stage = _identity) -> DataFrame:
     """One row: ``rows`` of ``b``, and ``differing_rows`` that only one of the two
     holds, counted with repeats.
 
     Rows fall into parts by a fingerprint.  Where both tables have as many rows and
     the same sums of 128-bit fingerprints, a part is the same in both; only the rows
     of other parts are moved and compared value by value, so equal tables of any size
-    shuffle next to nothing."""
+    shuffle next to nothing.  ``stage`` stores the sums, one row per part: the row count
+    and the search for unlike parts both need them, and each would read both tables."""
     # Hashes pass over nulls, so these are marked.
     values = [F.col(c) for c in a.columns] + [F.col(c).isNull() for c in a.columns]
     both = a.withColumn("_side", F.lit(-1)).unionByName(b.withColumn("_side", F.lit(1)))
@@ -74,7 +83,7 @@ def compare_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     hashes = [F.col("_h"), F.xxhash64(F.lit("second"), *values)]
     halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
     sums = {f"_s{i}": F.sum(F.col("_side") * half) for i, half in enumerate([F.lit(1), *halves])}
-    parts = both.groupBy("_part").agg(F.count_if(F.col("_side") == 1).alias("rows"), *[s.alias(c) for c, s in sums.items()])
+    parts = stage(both.groupBy("_part").agg(F.count_if(F.col("_side") == 1).alias("rows"), *[s.alias(c) for c, s in sums.items()]))
     unlike = parts.where(" or ".join(f"{c} <> 0" for c in sums)).select("_part")
     counts = both.join(F.broadcast(unlike), "_part").groupBy(*a.columns).agg(F.abs(F.sum("_side")).alias("_more"))
     zero = F.lit(0).cast("bigint")
@@ -84,10 +93,11 @@ def compare_rows(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def export_artifacts(art: Artifacts, out_root: str) -> DataFrame:
     """Write every artifact as CSV under ``out_root`` and read it back: one row per
-    file with its rows and how many differ from the artifact's."""
+    file with its rows and how many differ from the artifact's.  Each comparison runs
+    by itself, so the driver never plans all fifteen at once."""
     results = []
     for name, file_name in CSV_NAMES.items():
         artifact, path = art.read(name), f"{out_root}/{file_name}"
         write_csv(artifact, path, one_file=name not in IN_PARTS)
-        results.append(compare_rows(artifact, read_csv(artifact, path)).select(F.lit(file_name).alias("file_name"), "rows", "differing_rows"))
-    return reduce(DataFrame.unionByName, results)
+        results.append((file_name, *compare_rows(artifact, read_csv(artifact, path), checkpointed).first()))
+    return art.spark.createDataFrame(results, "file_name string, rows bigint, differing_rows bigint")

@@ -19,8 +19,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def shuffled_bytes(df) -> int:
-    """Bytes that go through the shuffles of ``df``, which is computed for it."""
+def _measured(df, nodes: str, metric: str) -> int:
+    """Sum of a metric over the plan nodes whose names start with ``nodes``; ``df`` is
+    computed for it."""
 
     def size(plan) -> int:
         name = plan.nodeName()
@@ -28,13 +29,23 @@ def shuffled_bytes(df) -> int:
             return size(plan.executedPlan())
         if name.endswith("QueryStage"):
             return size(plan.plan())
-        own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        own = plan.metrics().apply(metric).value() if name.startswith(nodes) else 0
         return own + sum(size(plan.children().apply(i)) for i in range(plan.children().size()))
 
     df.collect()
     return size(df._jdf.queryExecution().executedPlan())
 
 
+def shuffled_bytes(df) -> int:
+    """Bytes that go through the shuffles of ``df``."""
+    return _measured(df, "Exchange", "dataSize")
+
+
+def scanned_rows(df) -> int:
+    """Rows that ``df`` reads from files, counted again for every scan."""
+    return _measured(df, "Scan ", "numOutputRows")
+
+
 def _norm(v):
     if v is None:
         return None

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import write_tables
-from compare import _key, shuffled_bytes
+from compare import _key, scanned_rows, shuffled_bytes
 from eventlens import jobs
 from eventlens.operators import series, treat
 from eventlens.plans import exports, profiles
-from eventlens.session import prepare
+from eventlens.session import checkpointed, prepare
 from eventlens.sources.feed import read_table
 
 
@@ -81,6 +81,22 @@ def test_equal_tables_are_compared_without_moving_their_rows(spark, scratch):
     assert tuple(exports.compare_rows(a.union(a.where("id < 3")), a.where("id <> 7")).first()) == (199_999, 4)
 
 
+def test_tables_are_read_once_to_compare_them(spark, scratch):
+    spark.range(50_000).selectExpr("id", "if(id % 3 = 0, null, string(id)) t").write.parquet(f"{scratch}/a")
+    a = spark.read.parquet(f"{scratch}/a")
+    read = []
+
+    def stage(parts):
+        read.append(scanned_rows(parts))
+        return checkpointed(parts)
+
+    result = exports.compare_rows(a, a.repartition(3), stage)
+    read.append(scanned_rows(result))
+    assert tuple(result.first()) == (50_000, 0)
+    assert read[0] == 100_000 and read[1] <= 2 * 4096  # then only the sums of the parts
+    assert tuple(exports.compare_rows(a, a.where("id <> 7"), checkpointed).first()) == (49_999, 1)
+
+
 def test_a_stray_date_fails_with_a_clear_message(spark):
     rollup = spark.createDataFrame([(dt.date(1, 1, 1),), (dt.date(2024, 1, 1),)], "date date")
     with pytest.raises(Exception, match="0001-01-01 to 2024-01-01"):

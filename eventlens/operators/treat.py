@@ -137,12 +137,15 @@ def treat_dashboard(dashboard: DataFrame) -> DataFrame:
     return dashboard.dropna(subset=REQUIRED).where(F.expr(RANGE_RULE))
 
 
-def reduction(raw: DataFrame, treated: DataFrame) -> DataFrame:
-    """How many rows the treatment removed, also as a percentage."""
-    before = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_one", F.lit(1))
-    after = treated.agg(F.count(F.lit(1)).alias("treated_rows")).withColumn("_one", F.lit(1))
+def reduction(raw: DataFrame, treated: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """How many rows the treatment removed, also as a percentage.  ``counted`` is one row
+    with ``raw_rows`` and ``treated_rows``, for callers that have counted them already."""
+    if counted is None:
+        before = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_one", F.lit(1))
+        after = treated.agg(F.count(F.lit(1)).alias("treated_rows")).withColumn("_one", F.lit(1))
+        counted = before.join(after, "_one")
     removed = F.col("raw_rows") - F.col("treated_rows")
-    return before.join(after, "_one").select(
+    return counted.select(
         "raw_rows", "treated_rows", removed.alias("removed"), F.try_divide(removed * 100.0, F.col("raw_rows")).alias("removed_pct")
     )
 

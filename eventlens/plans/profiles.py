@@ -183,7 +183,9 @@ class FullRuns:
     def run(self) -> DataFrame:
         """A new run; returns its summary row."""
         number = self.log.last_batch() + 1
-        state = checkpointed(self._feed_state(number))
+        return self._run(number, checkpointed(self._feed_state(number)))
+
+    def _run(self, number: int, state: DataFrame) -> DataFrame:
         summary_row = run_full_profile(self.spark, self.data_dir, self._place(number))
         self.log.commit(number, state)
         return summary_row
@@ -192,9 +194,10 @@ class FullRuns:
         """The artifacts of the last finished run; without one over the feed as it is
         now, that run comes first."""
         last = self.log.last_batch()
+        state = checkpointed(self._feed_state(last + 1))
         done = self.log.committed().where(F.col("batch") == last).select("fingerprint")
-        if self._feed_state(last).join(done, "fingerprint").isEmpty():
-            self.run()
+        if state.join(done, "fingerprint").isEmpty():
+            self._run(last + 1, state)
             last += 1
         return Artifacts(self.spark, self._place(last))
 
@@ -326,8 +329,12 @@ def finished_report(art: Artifacts) -> DataFrame:
             add(section, df.agg(F.count(F.lit(1)).alias("rows")), F.lit(""), ["rows"])
     raw, treated = art.read("01_raw_events"), art.read("08_treated_events")
     if raw is not None and treated is not None:
-        add("treatment", treat.reduction(raw, treated), F.lit(""), ["raw_rows", "treated_rows", "removed", "removed_pct"])
-        compared = before_after(art).select(F.lit("before_after").alias("section"), F.col("stage").alias("item"), F.col("metric").alias("measure"), F.col("value").cast("double").alias("value"))
+        # One pass over the events; both sections need their number.
+        stages = checkpointed(before_after(art))
+        rows = {c: F.max(F.when((F.col("stage") == stage) & (F.col("metric") == "rows"), F.col("value"))) for c, stage in (("raw_rows", "before"), ("treated_rows", "after"))}
+        counted = stages.agg(*[n.alias(c) for c, n in rows.items()])
+        add("treatment", treat.reduction(raw, treated, counted), F.lit(""), ["raw_rows", "treated_rows", "removed", "removed_pct"])
+        compared = stages.select(F.lit("before_after").alias("section"), F.col("stage").alias("item"), F.col("metric").alias("measure"), F.col("value").cast("double").alias("value"))
         parts.append(compared)
     if not parts:
         return art.spark.createDataFrame([], "section string, item string, measure string, value double")

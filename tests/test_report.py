@@ -36,6 +36,26 @@ def test_missing_artifacts_leave_their_sections_empty(spark, scratch):
     assert rows == {("audit_missing", "felt", "missing", 3.0), ("audit_missing", "felt", "missing_pct", None)}
 
 
+def test_report_reads_the_events_once(spark, scratch, monkeypatch):
+    art, read = profiles.Artifacts(spark, scratch + "/run"), []
+    events = spark.range(1000).selectExpr("nullif(id % 900, 0) id", "if(id % 4 = 0, null, id) sig")
+    art.write("01_raw_events", events)
+    art.write("08_treated_events", events.where("id < 600"))
+
+    def stage(df):
+        read.append(scanned_rows(df))
+        return checkpointed(df)
+
+    monkeypatch.setattr(profiles, "checkpointed", stage)
+    report = profiles.finished_report(art)
+    kept = events.where("id < 600").count()
+    read.append(scanned_rows(report))
+    assert read[0] == 1000 + kept and read[1] <= 16  # then only the eight figures of the stages
+    got = {tuple(r)[:3]: r["value"] for r in report.collect()}
+    assert got["treatment", "", "removed"] == 1000 - kept and got["treatment", "", "removed_pct"] == (1000 - kept) / 10
+    assert got["before_after", "before", "distinct_first_column"] == 900 and got["before_after", "before", "missing_cells"] == 252
+
+
 def test_a_run_that_fails_leaves_the_last_finished_one(spark, small, scratch):
     feed = read_table(spark, small, "quake_feed").coalesce(1)
     data = write_tables(spark, f"{scratch}/data", quake_feed=feed)

artifacts_csv: an artifact's totals are taken while its CSV is written

Symptom: artifacts_csv read every artifact twice, once to write its CSV and once to compare the two, and stored a table of sums for each of the fifteen comparisons.
Evidence: Over 155,000 feed rows the job read 4,554,562 rows, with 106 Parquet scans, 100 shuffles and 52 stored tables; the second read of the raw and the treated events was the largest part of the comparison.
Fix: The row count and the sums of row fingerprints are observed during the write. The comparison then reads only the CSV, and looks for the differing rows as before when the totals are not the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2516 -> 2115 s, shuffle 4.77 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 16.40 -> 9.91 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 13469 -> 9101 s, shuffle 28.30 -> 27.84 GB, spill 0.00 -> 0.00 GB, read 115.46 -> 58.00 GB, longest task 276 -> 209 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2403 -> 2083 s, shuffle 4.77 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 9.91 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,7 +67,21 @@ def _identity(df: DataFrame) -> DataFrame:
     return df
 
 
-def compare_rows(a: DataFrame, b: DataFrame, stage: Stage = _identity) -> DataFrame:
+def _hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit fingerprints of a row."""
+    # Hashes pass over nulls, so these are marked.
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)]
+
+
+def totals(columns: list[str]) -> list[Column]:
+    """Aggregates that two tables share when they hold the same rows: their number and
+    the sums of their fingerprints."""
+    sums = [F.sum(h.cast("decimal(20,0)")).alias(f"sum_{i}") for i, h in enumerate(_hashes(columns))]
+    return [F.count(F.lit(1)).alias("rows"), *sums]
+
+
+def compare_rows(a: DataFrame, b: DataFrame, stage: Stage = _identity, known: dict[str, object] | None = None) -> DataFrame:
     """One row: ``rows`` of ``b``, and ``differing_rows`` that only one of the two
     holds, counted with repeats.
 
@@ -75,12 +89,16 @@ def compare_rows(a: DataFrame, b: DataFrame, stage: Stage = _identity) -> DataFr
     the same sums of 128-bit fingerprints, a part is the same in both; only the rows
     of other parts are moved and compared value by value, so equal tables of any size
     shuffle next to nothing.  ``stage`` stores the sums, one row per part: the row count
-    and the search for unlike parts both need them, and each would read both tables."""
-    # Hashes pass over nulls, so these are marked.
-    values = [F.col(c) for c in a.columns] + [F.col(c).isNull() for c in a.columns]
+    and the search for unlike parts both need them, and each would read both tables.
+
+    ``known`` holds the ``totals`` of ``a`` where a pass over it has taken them.  Only ``b``
+    is read then, unless its totals are others."""
+    if known is not None and b.agg(*totals(a.columns)).first().asDict() == known:
+        return b.sparkSession.createDataFrame([(known["rows"], 0)], "rows bigint, differing_rows bigint")
     both = a.withColumn("_side", F.lit(-1)).unionByName(b.withColumn("_side", F.lit(1)))
-    both = both.withColumn("_h", F.xxhash64(*values)).withColumn("_part", F.pmod("_h", F.lit(_PARTS)))
-    hashes = [F.col("_h"), F.xxhash64(F.lit("second"), *values)]
+    first, second = _hashes(a.columns)
+    both = both.withColumn("_h", first).withColumn("_part", F.pmod("_h", F.lit(_PARTS)))
+    hashes = [F.col("_h"), second]
     halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
     sums = {f"_s{i}": F.sum(F.col("_side") * half) for i, half in enumerate([F.lit(1), *halves])}
     parts = stage(both.groupBy("_part").agg(F.count_if(F.col("_side") == 1).alias("rows"), *[s.alias(c) for c, s in sums.items()]))
@@ -93,11 +111,13 @@ def compare_rows(a: DataFrame, b: DataFrame, stage: Stage = _identity) -> DataFr
 
 def export_artifacts(art: Artifacts, out_root: str) -> DataFrame:
     """Write every artifact as CSV under ``out_root`` and read it back: one row per
-    file with its rows and how many differ from the artifact's.  Each comparison runs
-    by itself, so the driver never plans all fifteen at once."""
+    file with its rows and how many differ from the artifact's.  Writing takes the
+    artifact's totals along, so it is read once.  Each comparison runs by itself, so the
+    driver never plans all fifteen at once."""
     results = []
     for name, file_name in CSV_NAMES.items():
         artifact, path = art.read(name), f"{out_root}/{file_name}"
-        write_csv(artifact, path, one_file=name not in IN_PARTS)
-        results.append((file_name, *compare_rows(artifact, read_csv(artifact, path), checkpointed).first()))
+        written = Observation()
+        write_csv(artifact.observe(written, *totals(artifact.columns)), path, one_file=name not in IN_PARTS)
+        results.append((file_name, *compare_rows(artifact, read_csv(artifact, path), checkpointed, written.get).first()))
     return art.spark.createDataFrame(results, "file_name string, rows bigint, differing_rows bigint")

@@ -117,6 +117,24 @@ def test_tables_are_read_once_to_compare_them(spark, scratch):
     assert tuple(exports.compare_rows(a, a.where("id <> 7"), checkpointed).first()) == (49_999, 1)
 
 
+def test_export_reads_an_artifact_once(spark, scratch, monkeypatch):
+    art, compare = profiles.Artifacts(spark, f"{scratch}/run"), exports.compare_rows
+    odd = spark.createDataFrame([("a", 1), ("a", 1), ("", None), (None, 2), (None, None)], "t string, n int")
+    art.write("02_missing", odd)
+    art.write("05_long_gaps", odd.where("n > 9"))
+    monkeypatch.setattr(exports, "CSV_NAMES", {"02_missing": "odd.csv", "05_long_gaps": "none.csv"})
+    unread = F.assert_true(F.lit(False), F.lit("the artifact is read again")).isNull()
+    monkeypatch.setattr(exports, "compare_rows", lambda a, *rest: compare(a.where(unread), *rest))
+    assert {tuple(r) for r in exports.export_artifacts(art, f"{scratch}/csv").collect()} == {("odd.csv", 5, 0), ("none.csv", 0, 0)}
+
+
+def test_totals_of_another_table_show_its_rows(spark):
+    a = spark.createDataFrame([("a", 1), ("a", 1), ("", None), (None, 2)], "t string, n int")
+    known = a.agg(*exports.totals(a.columns)).first().asDict()
+    for other, differing in ((a, 0), (a.distinct(), 1), (a.where("t is null"), 3), (a.fillna("", ["t"]), 2), (a.limit(0), 4)):
+        assert tuple(exports.compare_rows(a, other, known=known).first()) == (other.count(), differing)
+
+
 def test_a_stray_date_fails_with_a_clear_message(spark):
     rollup = spark.createDataFrame([(dt.date(1, 1, 1),), (dt.date(2024, 1, 1),)], "date date")
     with pytest.raises(Exception, match="0001-01-01 to 2024-01-01"):

@@ -163,6 +163,13 @@ def event_gaps(events: DataFrame) -> DataFrame:
 
 
 GAP_STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+GAP_QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+
+
+def gap_quantiles(gaps: DataFrame, p: float = 0.99) -> DataFrame:
+    """The quartiles and, as ``t``, the p-quantile of all gaps in one row (none without
+    gaps).  Both reports below take it, where each would pass over the gaps twice."""
+    return quantiles(gaps, "time_diff_hours", {**GAP_QUARTILES, "t": p})
 
 
 def gap_statistics_by(gaps: DataFrame, key: str, method: str = "exact") -> DataFrame:
@@ -181,8 +188,9 @@ def gap_statistics_by(gaps: DataFrame, key: str, method: str = "exact") -> DataF
     return basic.join(q.drop("n"), key).select(key, "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
-def gap_statistics(gaps: DataFrame, method: str = "exact") -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of the non-null gaps."""
+def gap_statistics(gaps: DataFrame, method: str = "exact", known: DataFrame | None = None) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of the non-null gaps.  ``known``
+    is their ``gap_quantiles``, for callers that have them already."""
     g = gaps.where(F.col("time_diff_hours").isNotNull())
     basic = g.agg(
         F.count("time_diff_hours").cast("double").alias("count"),
@@ -192,17 +200,19 @@ def gap_statistics(gaps: DataFrame, method: str = "exact") -> DataFrame:
         F.max("time_diff_hours").alias("max"),
         F.lit(1).alias("_one"),
     )
-    q = quantiles(g, "time_diff_hours", {"25%": 0.25, "50%": 0.5, "75%": 0.75}, method=method)
-    q = q.drop("n").withColumn("_one", F.lit(1))
+    q = quantiles(g, "time_diff_hours", GAP_QUARTILES, method=method) if known is None else known
+    q = q.select(*GAP_QUARTILES).withColumn("_one", F.lit(1))
     wide = basic.join(q, "_one", "left")
     return wide.unpivot([], GAP_STATISTICS, "statistic", "value").select(
         "statistic", F.col("value").cast("double")
     )
 
 
-def long_gaps_over_percentile(gaps: DataFrame, p: float = 0.99) -> DataFrame:
-    """Events whose gap is strictly above the p-quantile of all gaps."""
-    threshold = quantiles(gaps, "time_diff_hours", {"t": p}).select("t").withColumn("_one", F.lit(1))
+def long_gaps_over_percentile(gaps: DataFrame, p: float = 0.99, known: DataFrame | None = None) -> DataFrame:
+    """Events whose gap is strictly above the p-quantile of all gaps.  ``known`` is their
+    ``gap_quantiles`` with the same ``p``, for callers that have them already."""
+    threshold = quantiles(gaps, "time_diff_hours", {"t": p}) if known is None else known
+    threshold = threshold.select("t").withColumn("_one", F.lit(1))
     return (
         gaps.where(F.col("time_diff_hours").isNotNull())
         .withColumn("_one", F.lit(1))

@@ -136,9 +136,10 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
 
     def gap_reports() -> None:
         gaps = art.write("_work/gaps", audit.event_gaps(feed.with_identity(raw)).select("time", "time_diff_hours", "magnitude", "place"))
+        known = checkpointed(audit.gap_quantiles(gaps))
         _concurrently(
-            lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps)),
-            lambda: art.write("05_long_gaps", audit.long_gaps_over_percentile(gaps)),
+            lambda: art.write("04_gap_statistics", audit.gap_statistics(gaps, known=known)),
+            lambda: art.write("05_long_gaps", audit.long_gaps_over_percentile(gaps, known=known)),
         )
 
     def treatment() -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from builders import write_tables
 from compare import _key, scanned_rows, shuffled_bytes
 from eventlens import jobs
-from eventlens.operators import series, treat
+from eventlens.operators import audit, series, treat
 from eventlens.plans import exports, profiles
 from eventlens.session import checkpointed, prepare
 from eventlens.sources.feed import read_table
@@ -159,6 +159,24 @@ def test_full_run_treats_the_stored_events(spark, small, scratch, monkeypatch):
     assert files and all(f"{scratch}/01_raw_events/" in f for f in files)
 
 
+def test_gap_reports_share_their_quantiles(spark, scratch):
+    spark.range(1000).selectExpr("timestamp_seconds(id) time", "if(id % 10 = 0, null, id % 700 / 8) time_diff_hours", "1D magnitude", "'x' place").write.parquet(f"{scratch}/gaps")
+    gaps = spark.read.parquet(f"{scratch}/gaps")
+    for some in (gaps, gaps.where("time_diff_hours is null")):
+        known = checkpointed(audit.gap_quantiles(some))
+        for report in (audit.gap_statistics, audit.long_gaps_over_percentile):
+            shared = report(some, known=known)
+            assert sorted(map(tuple, shared.collect()), key=_key) == sorted(map(tuple, report(some).collect()), key=_key)
+            assert scanned_rows(shared) <= 1000 + 1  # the gaps once and the row of quantiles
+
+
+def test_full_run_selects_gap_quantiles_once(spark, small, scratch, monkeypatch):
+    selected, quantiles = [], audit.quantiles
+    monkeypatch.setattr(audit, "quantiles", lambda df, value, *rest, **more: selected.append(value) or quantiles(df, value, *rest, **more))
+    profiles.run_full_profile(prepare(spark), small, scratch)
+    assert selected.count("time_diff_hours") == 1
+
+
 def test_a_task_reads_a_small_part_of_an_artifact(spark, scratch):
     numbers = spark.range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("number"))  # 48 MB in one file
     stored = profiles.Artifacts(prepare(spark), scratch).write("numbers", numbers)

@@ -18,16 +18,14 @@ from eventlens.schema import EVENT_COLUMNS
 from eventlens.sources.feed import DASHBOARD_EVENTS_SQL, FLAT_EVENTS_SQL, with_sql
 
 
-def missing_profile(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Per column: null cells and their share of all rows (NaN is already null)."""
-    wide = events.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
-    )
-    return wide.unpivot("_rows", list(columns), "column", "missing").select(
+def missing_profile(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, counted: DataFrame | None = None) -> DataFrame:
+    """Per column: null cells and their share of all rows (NaN is already null).
+    ``counted`` is the ``event_counts`` of the events, for callers that have them already."""
+    wide = event_counts(events, columns, {}) if counted is None else counted
+    return wide.unpivot("raw_rows", list(columns), "column", "missing").select(
         "column",
         F.col("missing").cast("long").alias("missing"),
-        F.try_divide(F.col("missing") * 100.0, F.col("_rows")).alias("missing_pct"),
+        F.try_divide(F.col("missing") * 100.0, F.col("raw_rows")).alias("missing_pct"),
     )
 
 
@@ -74,8 +72,19 @@ RULES = {
 RULES_DASHBOARD = {k: RULES[k] for k in ("magnitude_negative", "depth_negative")}
 
 
-def rule_violations(events: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    wide = events.agg(*[F.count_if(F.expr(pred)).alias(name) for name, pred in rules.items()])
+def event_counts(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, rules: dict[str, str] = RULES) -> DataFrame:
+    """One row from one pass: ``raw_rows``, the null cells of every column and the
+    violations of every rule, each under its name."""
+    return events.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
+        *[F.count_if(F.expr(pred)).alias(name) for name, pred in rules.items()],
+    )
+
+
+def rule_violations(events: DataFrame, rules: dict[str, str] = RULES, counted: DataFrame | None = None) -> DataFrame:
+    """Events that break each rule.  ``counted`` is as for ``missing_profile``."""
+    wide = event_counts(events, [], rules) if counted is None else counted
     return wide.unpivot([], list(rules), "rule", "violations").select(
         "rule", F.col("violations").cast("long")
     )

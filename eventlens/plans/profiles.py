@@ -72,9 +72,10 @@ class Artifacts:
             raise
 
 
-def summary(raw: DataFrame, treated: DataFrame, daily: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """The final summary row of a profile run."""
-    counts = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_one", F.lit(1))
+def summary(counted: DataFrame, treated: DataFrame, daily: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """The final summary row of a profile run; ``counted`` is the ``event_counts`` of the
+    raw events."""
+    counts = counted.select("raw_rows", F.lit(1).alias("_one"))
     kept = treated.agg(F.count(F.lit(1)).alias("treated_rows")).withColumn("_one", F.lit(1))
     days = daily.agg(
         F.min("date").alias("first_day"),
@@ -117,7 +118,8 @@ def _concurrently(*tasks: Callable[[], object]) -> list:
 def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Full profile over every delivered row; returns the summary row.
 
-    The raw artifact comes first.  Three branches read it concurrently: the
+    The raw artifact comes first, then one pass that counts its rows, missing cells and
+    rule violations.  Three branches read it concurrently: the
     audits, the gap reports, and the treatment with the daily series and its
     exploration.  They sort and aggregate what a task reads, which the files of
     the feed may make large.  Fails at the decomposition when the daily series
@@ -125,13 +127,14 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
     art = Artifacts(spark, out_root)
     flat = feed.raw_events(spark, data_dir).select(*schema.EVENT_COLUMNS, *schema.INGEST_COLUMNS)
     raw = art.write("01_raw_events", flat)
+    counted = checkpointed(audit.event_counts(raw))
 
     def audits() -> None:
         _concurrently(
-            lambda: art.write("02_missing", audit.missing_profile(raw)),
+            lambda: art.write("02_missing", audit.missing_profile(raw, counted=counted)),
             lambda: art.write("03_duplicates", audit.duplicate_profile(raw)),
             lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES)),
-            lambda: art.write("07_inconsistencies", audit.rule_violations(raw)),
+            lambda: art.write("07_inconsistencies", audit.rule_violations(raw, counted=counted)),
         )
 
     def gap_reports() -> None:
@@ -155,7 +158,7 @@ def run_full_profile(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         return treated, daily, results[2]
 
     _, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
-    return art.write("15_summary", summary(raw, treated, daily, anomalies))
+    return art.write("15_summary", summary(counted, treated, daily, anomalies))
 
 
 class FullRuns:
@@ -210,13 +213,14 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
     skips that artifact without failing."""
     art = Artifacts(spark, out_root)
     raw = art.write("01_raw_events", feed.raw_dashboard_events(spark, data_dir))
+    counted = checkpointed(audit.event_counts(raw, schema.DASHBOARD_COLUMNS, audit.RULES_DASHBOARD))
 
     def audits() -> None:
         _concurrently(
-            lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS)),
+            lambda: art.write("02_missing", audit.missing_profile(raw, schema.DASHBOARD_COLUMNS, counted=counted)),
             lambda: art.write("03_duplicates", audit.duplicate_profile(raw, schema.DASHBOARD_COLUMNS)),
             lambda: art.write("06_outliers", audit.outlier_audit(raw, schema.OUTLIER_VARIABLES_DASHBOARD)),
-            lambda: art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD)),
+            lambda: art.write("07_inconsistencies", audit.rule_violations(raw, audit.RULES_DASHBOARD, counted=counted)),
         )
 
     def gap_reports() -> None:
@@ -247,7 +251,7 @@ def run_dashboard_profile(spark: SparkSession, data_dir: str, out_root: str) ->
         return treated, daily, results[2]
 
     _, _, (treated, daily, anomalies) = _concurrently(audits, gap_reports, treatment)
-    return art.write("15_summary", summary(raw, treated, daily, anomalies))
+    return art.write("15_summary", summary(counted, treated, daily, anomalies))
 
 
 def long_gaps_24h(gaps: DataFrame, hours: float = 24.0) -> DataFrame:

@@ -11,6 +11,7 @@ from eventlens import jobs
 from eventlens.operators import audit, series, treat
 from eventlens.plans import exports, profiles
 from eventlens.session import checkpointed, prepare
+from eventlens.sources import feed
 from eventlens.sources.feed import read_table
 
 
@@ -159,6 +160,26 @@ def test_full_run_treats_the_stored_events(spark, small, scratch, monkeypatch):
     assert files and all(f"{scratch}/01_raw_events/" in f for f in files)
 
 
+def test_event_counts_serve_every_report_of_them(spark, small, scratch):
+    raw = profiles.Artifacts(spark, scratch).write("raw", feed.raw_events(spark, small))
+    rows = raw.count()
+    for some in (raw.withColumn("depth", F.when(F.col("pos") % 3 > 0, F.col("pos") - 9.0)), raw.limit(0)):
+        counts = audit.event_counts(some)
+        counted = checkpointed(counts)
+        for report in (audit.missing_profile, audit.rule_violations):
+            shared = report(some, counted=counted)
+            assert sorted(map(tuple, shared.collect()), key=_key) == sorted(map(tuple, report(some).collect()), key=_key)
+            assert scanned_rows(shared) == 1
+        assert scanned_rows(counts) <= rows
+
+
+def test_full_run_counts_the_events_once(spark, small, scratch, monkeypatch):
+    counts, counted = audit.event_counts, []
+    monkeypatch.setattr(audit, "event_counts", lambda events, *rest: counted.append(rest) or counts(events, *rest))
+    got = profiles.run_full_profile(prepare(spark), small, scratch).first()
+    assert len(counted) == 1 and got["raw_rows"] == read_table(spark, small, "quake_feed").count()
+
+
 def test_gap_reports_share_their_quantiles(spark, scratch):
     spark.range(1000).selectExpr("timestamp_seconds(id) time", "if(id % 10 = 0, null, id % 700 / 8) time_diff_hours", "1D magnitude", "'x' place").write.parquet(f"{scratch}/gaps")
     gaps = spark.read.parquet(f"{scratch}/gaps")
